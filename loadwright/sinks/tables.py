@@ -70,3 +70,12 @@ def replace_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) ->
         return
     ordered = df.select(*spark.table(name).columns)
     ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+
+
+def rewrite_table(spark: SparkSession, name: str, transform) -> str | None:
+    """Replace a table by ``transform(current rows)``, reading and writing the same table.
+
+    The new rows are written in full before the table is swapped, so a failed
+    run leaves the former rows in place.
+    """
+    return replace_table(transform(spark.table(name)), name)
