@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.operators import audit
+from loadwright.plans import reference_sql as rs
 from loadwright.session import run_database
 from loadwright.sinks.tables import replace_table
 from loadwright.sources import landing
@@ -104,3 +105,55 @@ def load_many_preflight(spark: SparkSession, folder: str) -> DataFrame:
     return unregistered_files(
         landing.read_table(spark, folder, "landing_lines"), landing.read_table(spark, folder, "table_registry")
     )
+
+
+# --- Reference SQL (DuckDB) stating what each job above returns ---------------
+
+REJECTS_AND_DEFAULTS_BY_COLUMN_SQL = (
+    f"WITH {rs.registered_parsed()}, {rs.cell_issues()} "
+    "SELECT table_name, CAST(NULL AS VARCHAR) AS column_name, reason, count(*) AS n FROM parsed "
+    "WHERE reason IS NOT NULL GROUP BY table_name, reason "
+    "UNION ALL SELECT table_name, column_name, issue AS reason, count(*) AS n FROM cells "
+    "WHERE issue IS NOT NULL GROUP BY table_name, column_name, issue"
+)
+LOAD_COUNTS_PER_FILE_SQL = (
+    f"WITH {rs.registered_parsed()}, {rs.cell_issues()}, "
+    "d AS (SELECT file_name, count(*) AS defaulted FROM cells WHERE issue IN ('empty', 'invalid') GROUP BY file_name) "
+    "SELECT p.file_name, p.table_name, count(*) AS data_lines, count(*) FILTER (WHERE reason IS NULL) AS accepted, "
+    "count(*) FILTER (WHERE reason IS NOT NULL) AS rejected, coalesce(any_value(d.defaulted), 0) AS defaulted "
+    "FROM parsed p LEFT JOIN d ON p.file_name = d.file_name GROUP BY p.file_name, p.table_name"
+)
+REJECTED_LINES_SQL = (
+    f"WITH {rs.registered_parsed()} SELECT file_name, line_no, table_name, reason, line FROM parsed "
+    "WHERE reason IS NOT NULL"
+)
+REGISTRY_COLUMNS_SQL = (
+    "SELECT table_name, CAST(i AS INTEGER) AS position, k[i] AS column_name, "
+    "json_extract_string(columns, '$.\"' || k[i] || '\"') AS declared_type, "
+    f"json_extract_string(columns, '$.\"' || k[i] || '\"') IN {rs.KNOWN} AS known "
+    "FROM (SELECT table_name, columns, json_keys(columns) AS k FROM table_registry), range(1, len(k) + 1) AS r(i)"
+)
+MISNAMED_HEADERS_SQL = (
+    "WITH reg AS (SELECT table_name, array_to_string(json_keys(columns), ',') AS expected FROM table_registry), "
+    f"files AS (SELECT file_name, any_value({rs.ROUTE}) AS table_name, "
+    "max(CASE WHEN line_no = 1 THEN regexp_replace(line, '\\r$', '') END) AS h FROM landing_lines GROUP BY file_name), "
+    "hdr AS (SELECT file_name, table_name, CASE WHEN starts_with(h, chr(65279)) THEN substr(h, 2) ELSE h END AS header "
+    "FROM files) SELECT h.file_name, h.table_name, h.header, r.expected FROM hdr h JOIN reg r USING (table_name) "
+    "WHERE h.header IS NULL OR h.header <> r.expected"
+)
+REDELIVERED_FILES_SQL = (
+    "SELECT file_name, count(DISTINCT arrived_at) AS deliveries, min(arrived_at) AS first_arrival, "
+    "max(arrived_at) AS last_arrival, count(DISTINCT byte_size) AS sizes FROM file_arrivals "
+    "GROUP BY file_name HAVING count(DISTINCT arrived_at) >= 2"
+)
+UNMATCHED_ARRIVALS_AND_LANDINGS_SQL = (
+    "WITH a AS (SELECT file_name, min(arrived_at) AS first_arrival FROM file_arrivals GROUP BY file_name), "
+    "l AS (SELECT DISTINCT file_name FROM landing_lines) "
+    "SELECT a.file_name, 'not_landed' AS side, a.first_arrival FROM a WHERE a.file_name NOT IN (SELECT file_name FROM l) "
+    "UNION ALL SELECT l.file_name, 'not_announced', CAST(NULL AS TIMESTAMPTZ) FROM l "
+    "WHERE l.file_name NOT IN (SELECT file_name FROM a)"
+)
+UNREGISTERED_FILES_SQL = (
+    f"SELECT DISTINCT file_name, {rs.ROUTE} AS table_name FROM landing_lines "
+    f"WHERE {rs.ROUTE} NOT IN (SELECT table_name FROM table_registry)"
+)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from loadwright.functions import csvline
 from loadwright.operators import joins, profile
-from loadwright.plans.layouts import kind_records, name_records
+from loadwright.plans import reference_sql as rs
+from loadwright.plans.layouts import LAYOUTS, kind_records, name_records
 from loadwright.sources import landing
 
 # Rows per block when a co-group list sorted by (file_name, line_no) is built in parallel.
@@ -146,3 +147,80 @@ def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
     """Per routed table, the exact line count and an estimate of its distinct person names."""
     names = name_records(spark, folder, ["contacts", "jobs", "phones", "addresses", "staff", "signups"])
     return profile.approx_distinct(names, "table_name", "name", rsd=0.01)
+
+
+# --- Reference SQL (DuckDB) stating what each job above returns ---------------
+
+_NULL_FIRST_MIN = "CASE WHEN bool_or({v} IS NULL) THEN NULL ELSE min({v}) END"
+
+
+def _kinds_name_value(kinds: list[str]) -> str:
+    return (
+        rs.parsed_lines(kinds, "2")
+        + f", acc AS (SELECT table_name, file_name, line_no, {rs.field(1)} AS name, {rs.field(2)} AS value "
+        + "FROM parsed WHERE reason IS NULL)"
+    )
+
+
+PEOPLE_WITH_FIRST_EMAIL_SQL = (
+    f"WITH {rs.accepted('contacts', ['name', 'email'])}, "
+    f"firsts AS (SELECT name, {_NULL_FIRST_MIN.format(v='email')} AS email FROM acc GROUP BY name) "
+    "SELECT p.name, p.job, f.email FROM person_jobs p LEFT JOIN firsts f ON p.name IS NOT DISTINCT FROM f.name"
+)
+BIRTH_LINES_WITH_REGION_SQL = (
+    f"WITH {rs.accepted('births', list(LAYOUTS['births']))}, "
+    "codes AS (SELECT code, min(full_name) AS full_name FROM region_codes GROUP BY code) "
+    "SELECT a.file_name, a.line_no, a.state, c.full_name AS region_name FROM acc a LEFT JOIN codes c ON a.state = c.code"
+)
+SMALLEST_CONTACT_VALUES_PER_NAME_SQL = (
+    f"WITH {_kinds_name_value(['contacts', 'phones', 'addresses'])} SELECT name, "
+    "min(value) FILTER (WHERE table_name = 'contacts') AS email, "
+    "min(value) FILTER (WHERE table_name = 'phones') AS phone, "
+    "min(value) FILTER (WHERE table_name = 'addresses') AS address FROM acc GROUP BY name"
+)
+CONTACT_AND_PHONE_RECORDS_PER_NAME_SQL = (
+    f"WITH {_kinds_name_value(['contacts', 'phones'])} SELECT name, "
+    "coalesce(list(struct_pack(file_name := file_name, line_no := line_no, email := value) "
+    "ORDER BY file_name, line_no) FILTER (WHERE table_name = 'contacts'), []) AS contacts, "
+    "coalesce(list(struct_pack(file_name := file_name, line_no := line_no, phone := value) "
+    "ORDER BY file_name, line_no) FILTER (WHERE table_name = 'phones'), []) AS phones FROM acc GROUP BY name"
+)
+CONTACT_VALUES_BY_POSITION_SQL = (
+    f"WITH {_kinds_name_value(['contacts', 'phones', 'addresses'])} SELECT name, "
+    "coalesce(list(value ORDER BY value) FILTER (WHERE table_name = 'contacts'), []) AS _0, "
+    "coalesce(list(value ORDER BY value) FILTER (WHERE table_name = 'phones'), []) AS _1, "
+    "coalesce(list(value ORDER BY value) FILTER (WHERE table_name = 'addresses'), []) AS _2 FROM acc GROUP BY name"
+)
+PHONES_WITH_FIRST_JOB_SQL = (
+    f"WITH {rs.accepted('phones', ['name', 'phone'])}, "
+    f"jobs AS (SELECT name, {_NULL_FIRST_MIN.format(v='job')} AS job FROM person_jobs GROUP BY name) "
+    "SELECT a.file_name, a.line_no, a.name, a.phone, j.job FROM acc a LEFT JOIN jobs j ON a.name IS NOT DISTINCT FROM j.name"
+)
+CONSUMPTION_WITH_FIRST_CONTINENT_SQL = (
+    f"WITH {rs.accepted('consumption', list(LAYOUTS['consumption']))}, "
+    f"firsts AS (SELECT country, {_NULL_FIRST_MIN.format(v='continent')} AS continent "
+    "FROM country_continents GROUP BY country) "
+    "SELECT a.file_name, a.line_no, a.country, a.year, a.consumption, f.continent "
+    "FROM acc a LEFT JOIN firsts f ON a.country IS NOT DISTINCT FROM f.country"
+)
+CONTACT_NAME_MATCHES_PER_FILE_SQL = (
+    f"WITH {rs.distinct_lines()}, c AS (SELECT file_name, "
+    "split_part(regexp_replace(replace(line, '\"', ''), '\\r$', ''), ',', 1) AS name FROM lines "
+    "WHERE line_no <> 1 AND table_name = 'contacts'), known AS (SELECT DISTINCT name FROM person_jobs), "
+    "f AS (SELECT c.file_name, c.name, k.name IS NOT NULL AS matched FROM c LEFT JOIN known k ON c.name = k.name) "
+    "SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE matched) AS matched, "
+    "count(*) FILTER (WHERE NOT matched) AS unmatched, "
+    "count(DISTINCT name) FILTER (WHERE NOT matched) AS distinct_unmatched FROM f GROUP BY file_name"
+)
+NAMES_WITH_SEVERAL_JOBS_SQL = (
+    "SELECT name, count(*) AS rows, count(DISTINCT job) + CAST(bool_or(job IS NULL) AS BIGINT) AS jobs, "
+    f"{_NULL_FIRST_MIN.format(v='job')} AS chosen FROM person_jobs GROUP BY name "
+    "HAVING count(DISTINCT job) + CAST(bool_or(job IS NULL) AS BIGINT) >= 2"
+)
+HOT_NAMES_SQL = (
+    f"WITH {rs.parsed_lines(['contacts', 'jobs', 'phones', 'addresses', 'staff'], 'CASE WHEN table_name = ' + chr(39) + 'staff' + chr(39) + ' THEN 3 ELSE 2 END')}, "
+    f"names AS (SELECT CASE WHEN table_name = 'staff' THEN {rs.field(2)} ELSE {rs.field(1)} END AS name "
+    "FROM parsed WHERE reason IS NULL), counts AS (SELECT name, count(*) AS lines FROM names GROUP BY name), "
+    "total AS (SELECT sum(lines) AS n FROM counts) "
+    "SELECT name, lines, CAST(lines AS DOUBLE) / total.n AS share FROM counts, total WHERE lines >= 0.01 * total.n"
+)

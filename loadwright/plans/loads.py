@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from loadwright.functions import coerce, csvline
 from loadwright.operators import audit, joins
 from loadwright.plans import audits
+from loadwright.plans import reference_sql as rs
 from loadwright.plans.layouts import LAYOUTS, kind_lines, kind_records
 from loadwright.plans.typing import load_time, stamp
 from loadwright.session import run_database, run_folder
@@ -293,3 +294,67 @@ def incremental_load_new_arrivals(
     )
     append_table(next_cutoff, f"{database}.load_cutoffs")
     return counts.select("table_name", "files", "rows_appended", "rows_rejected")
+
+
+# --- Reference SQL (DuckDB) stating what each job above returns ---------------
+
+_FIRST_JOB = "SELECT name, CASE WHEN bool_or(job IS NULL) THEN NULL ELSE min(job) END AS job FROM person_jobs GROUP BY name"
+
+JOBS_PLAIN_LOAD_SQL = f"WITH {rs.plain_fields('jobs', True)} SELECT p[1] AS name, p[2] AS job FROM split"
+JOBS_QUOTED_LOAD_SQL = f"WITH {rs.accepted('jobs', ['name', 'job'])} SELECT * FROM acc"
+STAFF_TYPED_SQL = (
+    f"WITH {rs.accepted('staff', ['ID', 'name', 'job'])} "
+    f"SELECT file_name, line_no, {rs.numeric('ID')} AS ID, name, job FROM acc"
+)
+BIRTHS_DATED_SQL = (
+    f"WITH {rs.accepted('births', list(LAYOUTS['births']))} SELECT file_name, line_no, state, gender, "
+    f"{rs.year_date('year')} AS year, name, number, created_date FROM acc"
+)
+CONTACTS_WITH_FIRST_JOB_SQL = (
+    f"WITH {rs.plain_fields('contacts', True)}, jobs AS ({_FIRST_JOB}) "
+    "SELECT s.file_name, s.line_no, s.p[1] AS name, j.job, s.p[2] AS email FROM split s "
+    "LEFT JOIN jobs j ON s.p[1] IS NOT DISTINCT FROM j.name"
+)
+SMALLEST_PHONE_AND_ADDRESS_PER_NAME_SQL = (
+    f"WITH {rs.parsed_lines(['contacts', 'phones', 'addresses'], '2')}, "
+    f"acc AS (SELECT table_name, {rs.field(1)} AS name, {rs.field(2)} AS value FROM parsed WHERE reason IS NULL) "
+    "SELECT name, min(value) FILTER (WHERE table_name = 'phones') AS phone, "
+    "min(value) FILTER (WHERE table_name = 'addresses') AS address FROM acc GROUP BY name"
+)
+JOBS_PER_NAME_FROM_FILES_AND_TABLE_SQL = (
+    f"WITH {rs.accepted('jobs', ['name', 'job'])}, "
+    "both_sides AS (SELECT name, job, 'file' AS side FROM acc UNION ALL SELECT name, job, 'table' FROM person_jobs) "
+    "SELECT name, coalesce(list(job ORDER BY job NULLS FIRST) FILTER (WHERE side = 'file'), []) AS file_jobs, "
+    "coalesce(list(job ORDER BY job NULLS FIRST) FILTER (WHERE side = 'table'), []) AS table_jobs "
+    "FROM both_sides GROUP BY name"
+)
+CONTACTS_PLAIN_SPLIT_SQL = f"WITH {rs.plain_fields('contacts', False)} SELECT p[1] AS name, p[2] AS email FROM split"
+PEOPLE_ROWS_SQL = "SELECT name, job FROM person_jobs"
+
+
+def _csv_quoted(x: str) -> str:
+    return f"""CASE WHEN regexp_matches({x}, '[,"\\r\\n]') THEN '"' || replace({x}, '"', '""') || '"' ELSE coalesce({x}, '') END"""
+
+
+PEOPLE_AS_CSV_LINES_SQL = f"SELECT {_csv_quoted('name')} || ',' || {_csv_quoted('job')} AS line FROM person_jobs"
+LOAD_COUNTS_PER_TABLE_SQL = (
+    f"WITH {rs.registered_parsed()}, "
+    f"files AS (SELECT {rs.ROUTE} AS table_name, count(DISTINCT file_name) AS files FROM landing_lines "
+    f"WHERE {rs.ROUTE} IN (SELECT table_name FROM table_registry) GROUP BY 1), "
+    "counts AS (SELECT table_name, count(*) AS data_lines, count(*) FILTER (WHERE reason IS NULL) AS rows_appended, "
+    "count(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected FROM parsed GROUP BY table_name) "
+    "SELECT f.table_name, f.files, coalesce(c.data_lines, 0) AS data_lines, coalesce(c.rows_appended, 0) AS rows_appended, "
+    "coalesce(c.rows_rejected, 0) AS rows_rejected FROM files f LEFT JOIN counts c USING (table_name)"
+)
+NEW_ARRIVALS_LOAD_COUNTS_SQL = (
+    "WITH new_files AS (SELECT file_name FROM file_arrivals GROUP BY file_name "
+    "HAVING min(arrived_at) > TIMESTAMPTZ '2026-01-01 00:00:00+00'), "
+    f"{rs.registered_parsed()}, "
+    f"files AS (SELECT {rs.ROUTE} AS table_name, count(DISTINCT file_name) AS files FROM landing_lines "
+    f"WHERE {rs.ROUTE} IN (SELECT table_name FROM table_registry) AND file_name IN (SELECT file_name FROM new_files) "
+    "GROUP BY 1), counts AS (SELECT table_name, count(*) FILTER (WHERE reason IS NULL) AS rows_appended, "
+    "count(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected FROM parsed "
+    "WHERE file_name IN (SELECT file_name FROM new_files) GROUP BY table_name) "
+    "SELECT f.table_name, f.files, coalesce(c.rows_appended, 0) AS rows_appended, "
+    "coalesce(c.rows_rejected, 0) AS rows_rejected FROM files f LEFT JOIN counts c USING (table_name)"
+)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions import coerce
-from loadwright.plans.layouts import kind_records
+from loadwright.plans import reference_sql as rs
+from loadwright.plans.layouts import LAYOUTS, kind_records
 from loadwright.sources import landing
 from loadwright.sources.registry import declared_columns
 
@@ -79,3 +80,36 @@ def year_to_date(spark: SparkSession, folder: str) -> DataFrame:
 def add_load_timestamp(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> DataFrame:
     """person_jobs rows stamped with one whole-second load time."""
     return stamp(landing.read_table(spark, folder, "person_jobs"), at)
+
+
+# --- Reference SQL (DuckDB) stating what each job above returns ---------------
+
+_SIGNUPS = rs.accepted("signups", list(LAYOUTS["signups"]))
+
+SIGNUPS_TYPED_SQL = (
+    f"WITH {_SIGNUPS} SELECT file_name, line_no, {rs.integer('user_ref')} AS user_ref, "
+    f"{rs.clean('name')} AS name, {rs.clean('email')} AS email, {rs.double('score')} AS score, "
+    f"{rs.timestamp('signup_ts')} AS signup_ts, {rs.timestamp('last_seen')} AS last_seen, "
+    f"{rs.numeric('balance')} AS balance, {rs.iso_date('birth_date')} AS birth_date, '' AS opted_in FROM acc"
+)
+SIGNUPS_DEFAULT_TEXT_SQL = (
+    f"WITH {_SIGNUPS} SELECT file_name, line_no, "
+    "CASE WHEN user_ref = '' THEN '0' ELSE user_ref END AS user_ref, name, email, "
+    "CASE WHEN score = '' THEN '0.0' ELSE score END AS score, "
+    "CASE WHEN signup_ts = '' THEN '1970-01-01 00:00:00' ELSE signup_ts END AS signup_ts, "
+    "CASE WHEN last_seen = '' THEN '1970-01-01 00:00:00' ELSE last_seen END AS last_seen, "
+    "CASE WHEN balance = '' THEN '0' ELSE balance END AS balance, "
+    "CASE WHEN birth_date = '' THEN '1970-01-01' ELSE birth_date END AS birth_date, opted_in FROM acc"
+)
+USER_REF_INTEGERS_SQL = f"WITH {_SIGNUPS} SELECT file_name, line_no, user_ref AS raw, {rs.integer('user_ref')} AS value FROM acc"
+SCORE_DOUBLES_SQL = f"WITH {_SIGNUPS} SELECT file_name, line_no, score AS raw, {rs.double('score')} AS value FROM acc"
+SIGNUP_TIMESTAMPS_SQL = (
+    f"WITH {_SIGNUPS} SELECT file_name, line_no, signup_ts AS raw, {rs.timestamp('signup_ts')} AS value FROM acc"
+)
+LAST_SEEN_DATETIMES_SQL = (
+    f"WITH {_SIGNUPS} SELECT file_name, line_no, last_seen AS raw, {rs.timestamp('last_seen')} AS value FROM acc"
+)
+BIRTH_YEAR_DATES_SQL = (
+    f"WITH {rs.accepted('births', list(LAYOUTS['births']))} "
+    f"SELECT file_name, line_no, year AS raw, {rs.year_date('year')} AS value FROM acc"
+)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions import csvline
 from loadwright.operators import audit, joins
+from loadwright.plans import reference_sql as rs
 from loadwright.plans.typing import load_time, stamp
 from loadwright.session import run_folder
 from loadwright.sources import landing
@@ -187,3 +188,16 @@ def stream_load_report(spark: SparkSession, folder: str, out: str | None = None)
     stream = landing_stream(spark, _landing_glob(folder))
     load_report_stream(spark, stream, registry, out, f"{out}/_checkpoint")
     return latest_counts(spark.read.parquet(f"{out}/updates"))
+
+
+# --- Reference SQL (DuckDB) stating the final result of each stream ----------
+
+ROWS_LOADED_AND_REJECTED_PER_TABLE_SQL = (
+    f"WITH {rs.registered_parsed(keep_unregistered=True)} SELECT table_name, "
+    "count(*) FILTER (WHERE reason IS NULL) AS rows_loaded, count(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected "
+    "FROM parsed GROUP BY table_name"
+)
+ACCEPTED_AND_REJECTED_PER_FILE_SQL = (
+    f"WITH {rs.registered_parsed()} SELECT file_name, table_name, count(*) FILTER (WHERE reason IS NULL) AS accepted, "
+    "count(*) FILTER (WHERE reason IS NOT NULL) AS rejected FROM parsed GROUP BY file_name, table_name"
+)
