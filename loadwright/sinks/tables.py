@@ -69,7 +69,15 @@ def replace_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) ->
         df.write.format("parquet").partitionBy(*partition_by).saveAsTable(name)
         return
     ordered = df.select(*spark.table(name).columns)
-    ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    # Inserts into catalog tables take the overwrite mode from the session, not
+    # from writer options, so it is set for the duration of this insert only.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        ordered.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def rewrite_table(spark: SparkSession, name: str, transform) -> str | None:
