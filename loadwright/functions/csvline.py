@@ -17,7 +17,10 @@ Four splitting modes exist, because loaders disagree on quotes:
 
 The quote-aware grammar is expressed as Java regular expressions with
 possessive quantifiers in the "unrolled loop" form, which never backtracks and
-keeps the regex engine's stack flat even on lines many kilobytes long.
+keeps the regex engine's stack flat even on lines many kilobytes long.  Lines
+without any double quote, the common case, never reach a regex: they are
+always well-formed and are split with a plain comma split.  Accepting a line
+of a known width is one full-line match against a width-specific regex.
 """
 
 from __future__ import annotations
@@ -45,12 +48,32 @@ WRONG_WIDTH = "wrong_width"
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return (files written with CRLF endings)."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def has_quote(text: Column) -> Column:
+    return F.instr(text, '"') > 0
 
 
 def csv_tokens(text: Column) -> Column:
     """Raw tokens of a line, quotes still in place; meaningful for well-formed lines."""
-    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_TOKEN), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_TOKEN), 1)
+    return F.when(has_quote(text), quoted).otherwise(F.split(text, ",", -1))
+
+
+def exact_width(width: int) -> str:
+    """Regex matching a well-formed line of exactly ``width`` quote-aware fields."""
+    return rf"^{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z"
+
+
+def accepts(text: Column, width: int) -> Column:
+    """Whether a line (trailing CR dropped) is accepted with exactly ``width`` fields.
+
+    Cheaper than ``reject_reason(..) IS NULL``: a single full-line match, so a
+    filter on it stays cheap when Catalyst pushes it below the projection that
+    splits the accepted lines.
+    """
+    return (text != "") & text.rlike(exact_width(width))
 
 
 def unquote(token: Column) -> Column:
@@ -63,9 +86,10 @@ def unquote(token: Column) -> Column:
 def reject_reason(text: Column, tokens: Column, width: Column | int) -> Column:
     """Why a line (trailing CR already dropped) is rejected, or NULL when it is accepted."""
     width = width if isinstance(width, Column) else F.lit(width)
+    well_formed = ~has_quote(text) | text.rlike(WELL_FORMED)
     return (
         F.when(text == "", F.lit(EMPTY_LINE))
-        .when(~text.rlike(WELL_FORMED), F.lit(UNCLOSED_QUOTE))
+        .when(~well_formed, F.lit(UNCLOSED_QUOTE))
         .when(width.isNull() | (F.size(tokens) != width), F.lit(WRONG_WIDTH))
     )
 

@@ -100,3 +100,27 @@ def typed(parsed: DataFrame, columns: list[tuple[str, str]], keep: list[str], on
         for i, (name, type_name) in enumerate(columns)
     ]
     return parsed.where(F.col("reason").isNull()).select(*keep, *values)
+
+
+def classify_by_schema(lines: DataFrame, widths: dict[str, int]) -> DataFrame:
+    """Classify routed lines of tables whose field counts are known when the plan is built.
+
+    Adds ``reason`` and ``tokens``.  An accepted line costs one full-line match
+    against its table's width-specific regex; only rejected lines go through the
+    step-by-step tests that name the reason.  ``tokens`` is kept for accepted
+    lines only.
+    """
+    text = csvline.strip_cr(F.col("line"))
+    accepted = None
+    width = None
+    for table, w in widths.items():
+        is_table = F.col("table_name") == table
+        ok = is_table & csvline.accepts(text, w)
+        accepted = ok if accepted is None else accepted | ok
+        width = F.when(is_table, F.lit(w)) if width is None else width.when(is_table, F.lit(w))
+    marked = lines.withColumn("_accepted", accepted)
+    tokens = csvline.csv_tokens(text)
+    reason = F.when(~F.col("_accepted"), csvline.reject_reason(text, tokens, width))
+    return marked.select(
+        *[c for c in lines.columns], F.when(F.col("_accepted"), tokens).alias("tokens"), reason.alias("reason")
+    )

@@ -5,9 +5,15 @@ is the smallest by the ``order_by`` columns, NULL sorting first.  It is taken
 with one ``min`` over a struct, an aggregate Spark combines map-side, so a key
 holding a large share of the rows is reduced inside each task before the
 shuffle and never gathers its rows in one place.  The reduced side holds one
-row per key, so joining it cannot multiply the other side's rows; adaptive
-execution splits a skewed partition of the unreduced side and broadcasts the
-reduced side when its measured size is under the broadcast threshold.
+row per key, so joining it cannot multiply the other side's rows, and Spark
+broadcasts it when its measured size is under the broadcast threshold.
+
+When it is too large to broadcast, the other side is shuffled by key, and a
+key holding a large share of its rows would land in one task.  Adaptive
+execution does not split that partition for these plans, so joins take an
+explicit list of hot keys (``frequent_keys``, from a bounded sample): rows of
+hot keys join a broadcast of those keys' reduced rows, at most one per hot key,
+and only the remaining rows are shuffled.
 
 Co-groups build one array per input.  Arrays are sorted in two phases: rows
 are first gathered and sorted in blocks of a key (``block``), then the sorted
@@ -34,18 +40,42 @@ def first_per_key(df: DataFrame, key: str, order_by: Sequence[str], carry: Seque
     return df.groupBy(key).agg(first).select(key, *[F.col("_first").getField(c).alias(c) for c in cols])
 
 
+def frequent_keys(df: DataFrame, key: str, min_share: float = 0.01, fraction: float = 0.01,
+                  seed: int = 17, min_sampled: int = 10) -> list:
+    """Keys holding at least ``min_share`` of a sample of ``df``: the hot keys of a join.
+
+    The sample is counted with a map-side-combined aggregation and at most
+    ``1 / min_share`` keys can qualify, so the list brought to the driver is
+    bounded whatever the data size.  Pass a cheap upstream of the join input
+    (before de-duplication, for example); a wrong guess only costs speed.  A
+    key must also appear ``min_sampled`` times, so tiny samples flag nothing.
+    """
+    sampled = df.select(key).sample(fraction=fraction, seed=seed)
+    counts = sampled.groupBy(key).agg(F.count("*").alias("n"))
+    total = counts.select(F.sum("n")).scalar()
+    enough = F.greatest(F.lit(min_share) * total, F.lit(min_sampled))
+    hot = counts.where(F.col("n") >= enough).select(key).limit(int(1 / min_share))
+    return [r[0] for r in hot.collect() if r[0] is not None]
+
+
 def left_join_first(
     left: DataFrame,
     right: DataFrame,
     key: str,
     order_by: Sequence[str] | None = None,
     right_key: str | None = None,
+    hot_keys: Sequence | None = None,
 ) -> DataFrame:
     """Exactly one row per left row, merged with the first right row of the same key.
 
     On a match the right values replace same-named left values, even when they
     are NULL; without a match right-only columns are NULL.  Keys are compared
     null-safely, so NULL keys match each other.  Right-only keys give nothing.
+
+    ``hot_keys`` (see ``frequent_keys``) splits the join: left rows of a hot key
+    are joined to a broadcast of those keys' first rows, at most one row per
+    hot key, so they are never shuffled into a single task; all other rows take
+    the ordinary join.  The result does not depend on which keys are listed.
     """
     right_key = right_key or key
     values = [c for c in right.columns if c != right_key]
@@ -55,15 +85,41 @@ def left_join_first(
         *[F.col(c).alias(f"_r{i}") for i, c in enumerate(values)],
         F.lit(True).alias("_matched"),
     )
-    joined = left.join(renamed, left[key].eqNullSafe(renamed["_rkey"]), "left")
+    joined = split_left_join(left, renamed, key, "_rkey", hot_keys)
+    return _merge_first(joined, left.columns, values)
+
+
+def split_left_join(left: DataFrame, reduced: DataFrame, key: str, reduced_key: str,
+                    hot_keys: Sequence | None = None) -> DataFrame:
+    """Null-safe left join with a side of at most one row per key, hot keys split off.
+
+    Rows of ``hot_keys`` join a broadcast of the reduced rows of just those keys
+    (a bounded side); every other row takes the ordinary, size-planned join.
+    """
+    if not hot_keys:
+        return left.join(reduced, left[key].eqNullSafe(reduced[reduced_key]), "left")
+    hot = list(hot_keys)
+    left_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    right_hot = F.coalesce(F.col(reduced_key).isin(hot), F.lit(False))
+    hot_right = F.broadcast(reduced.where(right_hot))
+    cold_right = reduced.where(~right_hot)
+    hot_left = left.where(left_hot)
+    cold_left = left.where(~left_hot)
+    hot_part = hot_left.join(hot_right, hot_left[key].eqNullSafe(hot_right[reduced_key]), "left")
+    cold_part = cold_left.join(cold_right, cold_left[key].eqNullSafe(cold_right[reduced_key]), "left")
+    return hot_part.unionByName(cold_part)
+
+
+def _merge_first(joined: DataFrame, left_columns: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Project a joined first match: right values win on a match, right-only columns follow."""
     matched = F.col("_matched").isNotNull()
     out = []
-    for c in left.columns:
+    for c in left_columns:
         if c in values:
-            out.append(F.when(matched, F.col(f"_r{values.index(c)}")).otherwise(left[c]).alias(c))
+            out.append(F.when(matched, F.col(f"_r{values.index(c)}")).otherwise(F.col(c)).alias(c))
         else:
-            out.append(left[c])
-    out += [F.col(f"_r{i}").alias(c) for i, c in enumerate(values) if c not in left.columns]
+            out.append(F.col(c))
+    out += [F.col(f"_r{i}").alias(c) for i, c in enumerate(values) if c not in left_columns]
     return joined.select(*out)
 
 
@@ -75,6 +131,7 @@ def lookup(
     into: str | None = None,
     table_key: str | None = None,
     on_missing: str = "error",
+    hot_keys: Sequence | None = None,
 ) -> DataFrame:
     """Add ``into`` (default ``value``) by looking ``df[key]`` up in a key-to-value table.
 
@@ -82,6 +139,8 @@ def lookup(
     ``on_missing='error'`` fails the job on the first key that is absent, also
     when the result is only counted; ``'null'`` leaves the value NULL.  Setting
     ``into`` to ``key`` replaces the key in place by its looked-up value.
+    ``hot_keys`` splits frequent keys off to a bounded broadcast, as in
+    ``left_join_first``.
     """
     if on_missing not in ("error", "null"):
         raise ValueError("on_missing must be 'error' or 'null'")
@@ -90,16 +149,15 @@ def lookup(
     dictionary = first_per_key(table, table_key, [value]).select(
         F.col(table_key).alias("_lkey"), F.col(value).alias("_lvalue"), F.lit(True).alias("_found")
     )
-    joined = df.join(dictionary, df[key].eqNullSafe(dictionary["_lkey"]), "left")
+    joined = split_left_join(df, dictionary, key, "_lkey", hot_keys)
     if on_missing == "error":
-        missing = F.concat(F.lit("lookup key not found: "), F.coalesce(df[key].cast("string"), F.lit("NULL")))
+        missing = F.concat(F.lit("lookup key not found: "), F.coalesce(F.col(key).cast("string"), F.lit("NULL")))
         # A filter, not a projected column: Catalyst may prune an unused column
         # but must evaluate a filter, so the check also runs under count().
         joined = joined.where(F.when(F.col("_found").isNull(), F.raise_error(missing)).otherwise(F.lit(True)))
-    kept = [df[c] for c in df.columns if c != into]
     if into in df.columns:
-        return joined.select(*[F.col("_lvalue").alias(c) if c == into else df[c] for c in df.columns])
-    return joined.select(*kept, F.col("_lvalue").alias(into))
+        return joined.select(*[F.col("_lvalue").alias(c) if c == into else F.col(c) for c in df.columns])
+    return joined.select(*[F.col(c) for c in df.columns], F.col("_lvalue").alias(into))
 
 
 def merge_by_key(inputs: Mapping[str, DataFrame], key: str, value: str = "value") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loadwright.functions import csvline
 from loadwright.operators import joins, profile
 from loadwright.plans import reference_sql as rs
-from loadwright.plans.layouts import LAYOUTS, kind_records, name_records
+from loadwright.plans.layouts import LAYOUTS, kind_records, name_records, sampled_hot_names
 from loadwright.sources import landing
 
 # Rows per block when a co-group list sorted by (file_name, line_no) is built in parallel.
@@ -103,7 +103,8 @@ def unnest_cogroup(spark: SparkSession, folder: str) -> DataFrame:
     """
     phones = kind_records(spark, folder, "phones")
     people = landing.read_table(spark, folder, "person_jobs").select("name", "job")
-    return joins.left_join_first(phones, people, "name", order_by=["job"]).select(
+    hot = sampled_hot_names(spark, folder, "phones")
+    return joins.left_join_first(phones, people, "name", order_by=["job"], hot_keys=hot).select(
         *landing.LINE_KEY, "name", "phone", "job"
     )
 
@@ -119,9 +120,10 @@ def enrichment_match_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per contacts file: lines whose name has a person_jobs row, lines without, distinct misses."""
     lines = landing.landed_lines(spark, folder, ["contacts"])
     named = lines.select("file_name", csvline.first_field(F.replace(F.col("line"), F.lit('"'), F.lit(""))).alias("name"))
-    known = landing.read_table(spark, folder, "person_jobs").select("name").distinct().withColumn("_known", F.lit(True))
-    flagged = named.join(known, named["name"].eqNullSafe(known["name"]), "left").select(
-        "file_name", named["name"].alias("name"), F.col("_known").isNotNull().alias("matched")
+    known = landing.read_table(spark, folder, "person_jobs").select(F.col("name").alias("_kname")).distinct()
+    hot = sampled_hot_names(spark, folder, "contacts")
+    flagged = joins.split_left_join(named, known.withColumn("_known", F.lit(True)), "name", "_kname", hot).select(
+        "file_name", "name", F.col("_known").isNotNull().alias("matched")
     )
     return flagged.groupBy("file_name").agg(
         F.count("*").alias("lines"),

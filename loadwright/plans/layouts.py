@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions import csvline
+from loadwright.operators.joins import frequent_keys
 from loadwright.sources import landing
 
 # Field names of each kind of landed file, in file order.
@@ -48,17 +49,31 @@ def kind_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 def name_records(spark: SparkSession, folder: str, kinds: list[str], dedupe: bool = True) -> DataFrame:
     """Accepted lines of several kinds in one pass: ``(file_name, line_no, table_name, name)``.
 
-    Each kind is parsed with its own field count and its name taken from its
+    Each kind is accepted with its own field count and its name taken from its
     own position, so one scan and one de-duplication serve all of them.
     """
-    width = None
+    lines = landing.landed_lines(spark, folder, kinds, dedupe=dedupe)
+    text = csvline.strip_cr(F.col("line"))
+    accepted = None
     position = None
     for kind in kinds:
         is_kind = F.col("table_name") == kind
-        w, p = F.lit(len(LAYOUTS[kind])), F.lit(LAYOUTS[kind].index(NAME_FIELD[kind]))
-        width = F.when(is_kind, w) if width is None else width.when(is_kind, w)
+        ok = is_kind & csvline.accepts(text, len(LAYOUTS[kind]))
+        p = F.lit(LAYOUTS[kind].index(NAME_FIELD[kind]))
+        accepted = ok if accepted is None else accepted | ok
         position = F.when(is_kind, p) if position is None else position.when(is_kind, p)
-    parsed = landing.classify(landing.landed_lines(spark, folder, kinds, dedupe=dedupe), width)
-    return parsed.where(F.col("reason").isNull()).select(
+    kept = lines.where(accepted).select(*landing.LINE_KEY, "table_name", csvline.csv_tokens(text).alias("tokens"))
+    return kept.select(
         *landing.LINE_KEY, "table_name", csvline.unquote(F.get(F.col("tokens"), position)).alias("name")
     )
+
+
+def sampled_hot_names(spark: SparkSession, folder: str, kind: str, min_share: float = 0.01) -> list:
+    """Names frequent in a sample of a kind's raw lines: the hot keys of a join by name.
+
+    Reads the lines without removing repeats (no shuffle) and takes the first
+    field as the name; the result only steers how joins split their work.
+    """
+    lines = landing.landed_lines(spark, folder, [kind], dedupe=False)
+    names = lines.select(F.get(csvline.split_stripped(F.col("line")), 0).alias("name"))
+    return frequent_keys(names, "name", min_share=min_share)

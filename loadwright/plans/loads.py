@@ -23,11 +23,11 @@ from loadwright.functions import coerce, csvline
 from loadwright.operators import audit, joins
 from loadwright.plans import audits
 from loadwright.plans import reference_sql as rs
-from loadwright.plans.layouts import LAYOUTS, kind_lines, kind_records
+from loadwright.plans.layouts import LAYOUTS, kind_lines, kind_records, sampled_hot_names
 from loadwright.plans.typing import load_time, stamp
 from loadwright.session import run_database, run_folder
 from loadwright.sinks import files as file_sinks
-from loadwright.sinks.tables import append_table, replace_partitions, replace_table
+from loadwright.sinks.tables import append_table, replace_partitions, replace_table, run_writes
 from loadwright.sources import landing
 from loadwright.sources.registry import declared_columns
 
@@ -103,7 +103,9 @@ def _contacts_split(spark: SparkSession, folder: str) -> DataFrame:
 def load_enriched(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Contact lines with the first job of their name from person_jobs, replacing the output table."""
     target = _target(spark, table, "load_enriched", "contacts_enriched")
-    enriched = joins.left_join_first(_contacts_split(spark, folder), _people(spark, folder), "name", order_by=["job"])
+    hot = sampled_hot_names(spark, folder, "contacts")
+    enriched = joins.left_join_first(_contacts_split(spark, folder), _people(spark, folder), "name",
+                                     order_by=["job"], hot_keys=hot)
     replace_table(enriched.select(*landing.LINE_KEY, "name", "job", "email"), target)
     return spark.table(target)
 
@@ -112,7 +114,9 @@ def load_enriched_lookup(spark: SparkSession, folder: str, table: str | None = N
     """Contact lines with their job by dictionary lookup; a name missing from person_jobs fails the job."""
     target = _target(spark, table, "load_enriched_lookup", "contacts_enriched")
     contacts = _contacts_split(spark, folder)
-    enriched = joins.lookup(contacts, _people(spark, folder), key="name", value="job", on_missing="error")
+    hot = sampled_hot_names(spark, folder, "contacts")
+    enriched = joins.lookup(contacts, _people(spark, folder), key="name", value="job", on_missing="error",
+                            hot_keys=hot)
     replace_table(enriched.select(*landing.LINE_KEY, "name", "job", "email"), target)
     return spark.table(target)
 
@@ -173,10 +177,17 @@ def write_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataF
 # --- multi-file load -------------------------------------------------------
 
 
-def stage_lines(lines: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
-    """Classify distinct data lines of registered tables once and store them, partitioned by table."""
-    staged = audit.against_registry(landing.distinct_lines(lines), registry).select(
-        "table_name", "file_name", "line_no", "line", "tokens", "reason"
+def stage_lines(lines: DataFrame, schemas: dict[str, list[tuple[str, str]]], folder: str) -> DataFrame:
+    """Classify distinct data lines of registered tables once and store them, partitioned by table.
+
+    Accepted lines keep their tokens, rejected lines their raw text and reason,
+    so the stored data is what the typed writes and the quarantine need.
+    """
+    widths = {t: len(c) for t, c in schemas.items()}
+    classified = audit.classify_by_schema(landing.distinct_lines(lines), widths)
+    staged = classified.select(
+        "table_name", "file_name", "line_no",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "tokens", "reason",
     )
     staged.write.partitionBy("table_name").parquet(folder)
     return staged.sparkSession.read.parquet(folder)
@@ -188,34 +199,37 @@ def load_staged(
     database: str,
     at: dt.datetime,
     mode: str = "append",
+    parallelism: int = 4,
 ) -> None:
     """Write each table's accepted lines, typed by its declared columns, plus the load time.
 
     ``mode='append'`` appends; ``mode='replace_files'`` keeps a source-file
     partition column and overwrites exactly the files being loaded, so a rerun
-    never doubles a file's rows.
+    never doubles a file's rows.  Tables are written by concurrent jobs.
     """
-    for table, columns in schemas.items():
+
+    def writer(table: str, columns: list[tuple[str, str]]):
         part = staged.where(F.col("table_name") == table)
         names = [n for n, _ in columns]
         name = f"{database}.{table}"
         if mode == "replace_files":
             typed = audit.typed(part, columns, keep=[F.col("file_name").alias(SOURCE_FILE)])
             rows = stamp(typed, at, LOAD_TIME).select(*names, LOAD_TIME, SOURCE_FILE)
-            replace_partitions(rows, name, [SOURCE_FILE])
-        else:
-            append_table(stamp(audit.typed(part, columns, keep=[]), at, LOAD_TIME), name)
+            return lambda: replace_partitions(rows, name, [SOURCE_FILE])
+        return lambda: append_table(stamp(audit.typed(part, columns, keep=[]), at, LOAD_TIME), name)
+
+    run_writes([writer(t, c) for t, c in schemas.items()], parallelism)
 
 
-def load_counts(lines: DataFrame, staged: DataFrame) -> DataFrame:
+def load_counts(files: DataFrame, staged: DataFrame) -> DataFrame:
     """Per routed table: files, data lines, rows appended and rows rejected."""
-    files = lines.groupBy("table_name").agg(F.count_distinct("file_name").alias("files"))
+    per_table_files = files.groupBy("table_name").agg(F.count("*").alias("files"))
     per_table = staged.groupBy("table_name").agg(
         F.count("*").alias("data_lines"),
         F.count_if(F.col("reason").isNull()).alias("rows_appended"),
         F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"),
     )
-    return files.join(per_table, "table_name", "left").select(
+    return per_table_files.join(per_table, "table_name", "left").select(
         "table_name", "files",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("data_lines", "rows_appended", "rows_rejected")],
     )
@@ -233,20 +247,23 @@ def load_files(
 
     Every file's route is checked against the registry before anything is
     written: an unregistered table aborts the load with no table touched.
+    The distinct files (one small row each) are computed once and serve the
+    check, the list of tables to write and the file counts.
     """
-    offenders = audits.unregistered_files(lines, registry)
+    files = landing.for_tables(lines.select("file_name").distinct(), None).cache()
+    offenders = files.join(registry.select("table_name"), "table_name", "left_anti")
     if offenders.limit(1).count():
         sample = [f"{r.file_name} -> {r.table_name}" for r in offenders.limit(20).collect()]
+        files.unpersist()
         raise ValueError(f"files route to unregistered tables, nothing loaded: {sample}")
     at = load_time(at)
-    routed = landing.for_tables(lines, None)
-    data = landing.skip_headers(routed)
-    schemas = declared_columns(registry)
-    present = [r.table_name for r in routed.select("table_name").distinct().collect()]
-    schemas = {t: c for t, c in schemas.items() if t in present}
-    staged = stage_lines(data, registry, run_folder(spark, "staged_lines"))
+    present = {r.table_name for r in files.select("table_name").distinct().collect()}
+    schemas = {t: c for t, c in declared_columns(registry).items() if t in present}
+    data = landing.skip_headers(landing.for_tables(lines, None))
+    staged = stage_lines(data, schemas, run_folder(spark, "staged_lines"))
     load_staged(staged, schemas, database, at, mode)
-    return load_counts(routed, staged)
+    counts = load_counts(files, staged)
+    return counts
 
 
 def load_many(spark: SparkSession, folder: str, database: str | None = None,

@@ -17,7 +17,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,3 +88,19 @@ def rewrite_table(spark: SparkSession, name: str, transform) -> str | None:
     run leaves the former rows in place.
     """
     return replace_table(transform(spark.table(name)), name)
+
+
+def run_writes(writes: Sequence[Callable[[], object]], parallelism: int = 4) -> None:
+    """Run independent write jobs, up to ``parallelism`` at a time, from driver threads.
+
+    Spark schedules the jobs of all threads on the same executors, so small
+    per-table writes overlap instead of leaving the cluster idle between them.
+    The first failure is raised after the running writes finish.
+    """
+    if parallelism <= 1 or len(writes) <= 1:
+        for write in writes:
+            write()
+        return
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(writes))) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()

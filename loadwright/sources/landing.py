@@ -35,8 +35,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def route_table(file_name: Column) -> Column:
-    """Target table of a file: drop the last extension, keep the text before the first '_'."""
-    return F.substring_index(F.regexp_replace(file_name, r"\.[^.]*\z", ""), "_", 1)
+    """Target table of a file: drop the last extension, keep the text before the first '_'.
+
+    Plain string functions only, since it runs once per landed line.
+    """
+    extension = F.substring_index(file_name, ".", -1)
+    stem = F.when(F.instr(file_name, ".") > 0, F.left(file_name, F.length(file_name) - F.length(extension) - 1))
+    return F.substring_index(stem.otherwise(file_name), "_", 1)
 
 
 def for_tables(lines: DataFrame, tables: Iterable[str] | None) -> DataFrame:
@@ -94,6 +99,18 @@ def fields(parsed: DataFrame, names: Sequence[str], keep: Sequence[str] = LINE_K
     return parsed.where(F.col("reason").isNull()).select(*keep, *values)
 
 
+def accepted_fields(lines: DataFrame, names: Sequence[str], keep: Sequence[str] = LINE_KEY) -> DataFrame:
+    """Only the accepted lines, split into one text column per declared field name.
+
+    Equivalent to ``fields(classify(lines, len(names)), names)`` but cheaper: the
+    accept test is a single expression, and only accepted lines are split.
+    """
+    text = csvline.strip_cr(F.col("line"))
+    kept = lines.where(csvline.accepts(text, len(names)))
+    split = kept.select(*keep, csvline.csv_tokens(text).alias("_tokens"))
+    return split.select(*keep, *[csvline.csv_field(F.col("_tokens"), i).alias(n) for i, n in enumerate(names)])
+
+
 def records(
     spark: SparkSession,
     folder: str,
@@ -104,8 +121,7 @@ def records(
 ) -> DataFrame:
     """Accepted records of the files of ``tables``: exactly ``len(names)`` quote-aware fields."""
     tables = [tables] if isinstance(tables, str) else list(tables)
-    parsed = classify(landed_lines(spark, folder, tables, dedupe=dedupe), len(names))
-    return fields(parsed, names, keep)
+    return accepted_fields(landed_lines(spark, folder, tables, dedupe=dedupe), names, keep)
 
 
 def scan_lines(lines: DataFrame, skip_header: bool = True) -> DataFrame:

@@ -26,6 +26,7 @@ from loadwright.operators import audit, joins
 from loadwright.plans import reference_sql as rs
 from loadwright.plans.typing import load_time, stamp
 from loadwright.session import run_folder
+from loadwright.sinks.tables import run_writes
 from loadwright.sources import landing
 from loadwright.sources.registry import declared_columns, registry_widths
 
@@ -100,10 +101,14 @@ def load_landing_stream(spark: SparkSession, stream: DataFrame, registry: DataFr
         batch.persist()
         try:
             present = [r.table_name for r in batch.where(F.col("reason").isNull()).select("table_name").distinct().collect()]
-            for table in present:
+
+            def table_writer(table: str):
                 typed = audit.typed(batch.where(F.col("table_name") == table), schemas[table], keep=[])
-                write(stamp(typed, at), f"tables/{table}", batch_id)
-            write(audit.rejects(batch), "rejects", batch_id)
+                return lambda: write(stamp(typed, at), f"tables/{table}", batch_id)
+
+            writes = [table_writer(t) for t in present]
+            writes.append(lambda: write(audit.rejects(batch), "rejects", batch_id))
+            run_writes(writes)
         finally:
             batch.unpersist()
 

@@ -104,3 +104,19 @@ def test_csv_line_round_trips(spark, pairs):
     for (a, b), r in zip(pairs, out):
         assert r.reason is None
         assert (r.a, r.b) == (a or "", b or "")
+
+
+lines = st.text(alphabet=st.sampled_from(list('ab ,"\r')), max_size=12)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(lines, min_size=1, max_size=8), st.integers(min_value=1, max_value=3))
+def test_accepts_agrees_with_reject_reason(spark, texts, width):
+    df = spark.createDataFrame([(t,) for t in texts], "line string")
+    text = csvline.strip_cr(F.col("line"))
+    out = df.select(
+        csvline.accepts(text, width).alias("ok"),
+        csvline.reject_reason(text, csvline.csv_tokens(text), width).alias("reason"),
+    ).collect()
+    for r in out:
+        assert r.ok == (r.reason is None)

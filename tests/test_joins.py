@@ -77,3 +77,17 @@ def test_cogroup_blocks_keep_order(spark):
                             block=lambda d: F.struct("file_name", F.floor(F.col("line_no") / 16)))
     recs = [(r.file_name, r.line_no) for r in grouped.first().recs]
     assert recs == sorted((f, n) for _, f, n in rows)
+
+
+def test_hot_key_split_gives_the_same_rows(spark):
+    left = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise((F.col("id") % 40).cast("string")).alias("k"), F.col("id"))
+    right = spark.createDataFrame([("hot", "b"), ("hot", "a"), ("1", "x"), (None, "n")], "k string, v string")
+    plain = joins.left_join_first(left, right, "k", order_by=["v"])
+    hot = joins.frequent_keys(left, "k", min_share=0.1, fraction=0.5)
+    assert hot == ["hot"]
+    split = joins.left_join_first(left, right, "k", order_by=["v"], hot_keys=hot)
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
