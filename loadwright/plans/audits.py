@@ -107,6 +107,43 @@ def load_many_preflight(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: rows as stored, distinct lines, and rows that repeat a line in full.
+
+    Counting distinct line numbers per file is a two-level aggregation (per
+    file and line, then per file), so a file holding most lines is no hotter
+    than any other.
+    """
+    lines = landing.read_table(spark, folder, "landing_lines")
+    per_file = lines.groupBy("file_name").agg(
+        F.count("*").alias("stored_rows"), F.count_distinct("line_no").alias("distinct_lines")
+    )
+    return per_file.select(
+        "file_name", landing.route_table(F.col("file_name")).alias("table_name"), "stored_rows", "distinct_lines",
+        (F.col("stored_rows") - F.col("distinct_lines")).alias("repeated_rows"),
+    )
+
+
+# Year and month a file name carries, as in 'contacts_2025_05_b0003_000.csv'.
+_NAMED_MONTH = r"_([0-9]{4})_([0-9]{2})_"
+
+
+def late_arrivals(spark: SparkSession, folder: str, min_months: int = 2) -> DataFrame:
+    """Announced files first delivered at least ``min_months`` calendar months after the month in their name."""
+    arrivals = landing.read_table(spark, folder, "file_arrivals")
+    first = arrivals.groupBy("file_name").agg(F.min("arrived_at").alias("first_arrival"))
+    year = F.regexp_extract("file_name", _NAMED_MONTH, 1)
+    month = F.regexp_extract("file_name", _NAMED_MONTH, 2)
+    dated = first.where(F.col("file_name").rlike(_NAMED_MONTH)).withColumn(
+        "named_month", F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
+    )
+    arrival_utc = F.to_utc_timestamp(F.col("first_arrival"), F.current_timezone())
+    late = (F.year(arrival_utc) * 12 + F.month(arrival_utc)) - (F.year("named_month") * 12 + F.month("named_month"))
+    return dated.select("file_name", "named_month", "first_arrival", late.cast("int").alias("months_late")).where(
+        F.col("months_late") >= min_months
+    )
+
+
 # --- Reference SQL (DuckDB) stating what each job above returns ---------------
 
 REJECTS_AND_DEFAULTS_BY_COLUMN_SQL = (
@@ -157,3 +194,18 @@ UNREGISTERED_FILES_SQL = (
     f"SELECT DISTINCT file_name, {rs.ROUTE} AS table_name FROM landing_lines "
     f"WHERE {rs.ROUTE} NOT IN (SELECT table_name FROM table_registry)"
 )
+REPEATED_LINES_PER_FILE_SQL = (
+    f"SELECT file_name, any_value({rs.ROUTE}) AS table_name, count(*) AS stored_rows, "
+    "count(DISTINCT line_no) AS distinct_lines, count(*) - count(DISTINCT line_no) AS repeated_rows "
+    "FROM landing_lines GROUP BY file_name"
+)
+LATE_FIRST_ARRIVALS_SQL = (
+    "WITH f AS (SELECT file_name, min(arrived_at) AS first_arrival FROM file_arrivals "
+    "WHERE regexp_matches(file_name, '_([0-9]{4})_([0-9]{2})_') GROUP BY file_name), "
+    "d AS (SELECT *, make_date(CAST(regexp_extract(file_name, '_([0-9]{4})_([0-9]{2})_', 1) AS INTEGER), "
+    "CAST(regexp_extract(file_name, '_([0-9]{4})_([0-9]{2})_', 2) AS INTEGER), 1) AS named_month FROM f) "
+    "SELECT file_name, named_month, first_arrival, CAST((year(timezone('UTC', first_arrival)) * 12 "
+    "+ month(timezone('UTC', first_arrival))) - (year(named_month) * 12 + month(named_month)) AS INTEGER) AS months_late "
+    "FROM d WHERE (year(timezone('UTC', first_arrival)) * 12 + month(timezone('UTC', first_arrival))) "
+    "- (year(named_month) * 12 + month(named_month)) >= 2"
+)

@@ -151,6 +151,36 @@ def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
     return profile.approx_distinct(names, "table_name", "name", rsd=0.01)
 
 
+def normalized_name(name):
+    """A name with case, surrounding spaces and no-break spaces folded away."""
+    return F.lower(F.trim(F.replace(name, F.lit("\u00a0"), F.lit(" "))))
+
+
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Names written in several ways that differ only in case, surrounding spaces or no-break spaces.
+
+    Enrichment joins compare names exactly, so each extra spelling is a missed
+    match.  Sources: accepted name-bearing lines and person_jobs rows.  One row
+    per folded name with at least two spellings: how many spellings, how many
+    rows carry it, and the smallest and largest spelling.
+    """
+    kinds = ["contacts", "jobs", "phones", "addresses", "staff"]
+    names = name_records(spark, folder, kinds).select("name").unionByName(
+        landing.read_table(spark, folder, "person_jobs").select("name")
+    )
+    folded = names.withColumn("folded", normalized_name(F.col("name")))
+    return (
+        folded.groupBy("folded")
+        .agg(
+            F.count_distinct("name").alias("spellings"),
+            F.count("*").alias("rows"),
+            F.min("name").alias("first_spelling"),
+            F.max("name").alias("last_spelling"),
+        )
+        .where(F.col("spellings") >= 2)
+    )
+
+
 # --- Reference SQL (DuckDB) stating what each job above returns ---------------
 
 _NULL_FIRST_MIN = "CASE WHEN bool_or({v} IS NULL) THEN NULL ELSE min({v}) END"
@@ -226,3 +256,11 @@ HOT_NAMES_SQL = (
     "total AS (SELECT sum(lines) AS n FROM counts) "
     "SELECT name, lines, CAST(lines AS DOUBLE) / total.n AS share FROM counts, total WHERE lines >= 0.01 * total.n"
 )
+SPELLING_VARIANTS_OF_NAMES_SQL = (
+    f"WITH {rs.parsed_lines(['contacts', 'jobs', 'phones', 'addresses', 'staff'], 'CASE WHEN table_name = ' + chr(39) + 'staff' + chr(39) + ' THEN 3 ELSE 2 END')}, "
+    f"names AS (SELECT CASE WHEN table_name = 'staff' THEN {rs.field(2)} ELSE {rs.field(1)} END AS name "
+    "FROM parsed WHERE reason IS NULL UNION ALL SELECT name FROM person_jobs), "
+    "folded AS (SELECT name, lower(trim(replace(name, chr(160), ' '))) AS folded FROM names) "
+    "SELECT folded, count(DISTINCT name) AS spellings, count(*) AS rows, min(name) AS first_spelling, "
+    "max(name) AS last_spelling FROM folded GROUP BY folded HAVING count(DISTINCT name) >= 2"
+)

@@ -126,3 +126,32 @@ def test_approx_distinct_names_within_tolerance(spark, sf001):
     for table, (lines, n) in exact.items():
         assert est[table][0] == lines
         assert abs(est[table][1] - n) <= 0.05 * n
+
+
+def test_late_arrivals_on_built_rows(spark, scratch_dir):
+    import datetime as dt
+    import os
+
+    utc = dt.timezone.utc
+    # Made-up delivery log: on time, three months late (first delivery counts), undated, a year boundary.
+    rows = [
+        ("contacts_2025_05_b0000_000.csv", dt.datetime(2025, 5, 20, tzinfo=utc), 10, "sftp-north"),
+        ("jobs_2025_05_b0000_000.csv", dt.datetime(2025, 8, 1, tzinfo=utc), 10, None),
+        ("jobs_2025_05_b0000_000.csv", dt.datetime(2025, 12, 1, tzinfo=utc), 10, None),
+        ("phones", dt.datetime(2026, 1, 1, tzinfo=utc), 10, "partner-api"),
+        ("staff_2025_12_b0000_000.csv", dt.datetime(2026, 2, 28, 23, 59, tzinfo=utc), 10, "portal-upload"),
+        ("staff_2025_12_b0000_001.csv", dt.datetime(2026, 1, 31, tzinfo=utc), 10, "portal-upload"),
+    ]
+    spark.createDataFrame(rows, "file_name string, arrived_at timestamp, byte_size long, sender string").write.parquet(
+        os.path.join(scratch_dir, "file_arrivals.parquet"))
+    got = {r.file_name: (r.named_month.isoformat(), r.months_late) for r in audits.late_arrivals(spark, scratch_dir).collect()}
+    assert got == {"jobs_2025_05_b0000_000.csv": ("2025-05-01", 3), "staff_2025_12_b0000_000.csv": ("2025-12-01", 2)}
+
+
+@pytest.mark.parametrize("job,sql", [
+    (enrichment.name_variants, enrichment.SPELLING_VARIANTS_OF_NAMES_SQL),
+    (audits.repeated_lines, audits.REPEATED_LINES_PER_FILE_SQL),
+    (audits.late_arrivals, audits.LATE_FIRST_ARRIVALS_SQL),
+], ids=["name_variants", "repeated_lines", "late_arrivals"])
+def test_added_jobs_match_reference(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
