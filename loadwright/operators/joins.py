@@ -44,18 +44,20 @@ def frequent_keys(df: DataFrame, key: str, min_share: float = 0.01, fraction: fl
                   seed: int = 17, min_sampled: int = 10) -> list:
     """Keys holding at least ``min_share`` of a sample of ``df``: the hot keys of a join.
 
-    The sample is counted with a map-side-combined aggregation and at most
-    ``1 / min_share`` keys can qualify, so the list brought to the driver is
-    bounded whatever the data size.  Pass a cheap upstream of the join input
-    (before de-duplication, for example); a wrong guess only costs speed.  A
-    key must also appear ``min_sampled`` times, so tiny samples flag nothing.
+    One job: a rollup counts the sample per key and in total, combined
+    map-side, and only the ``1 / min_share`` most frequent keys come back to the
+    driver, so the list is bounded whatever the data size.  Pass a cheap
+    upstream of the join input (before de-duplication, for example); a wrong
+    guess only costs speed.  A key must also appear ``min_sampled`` times, so
+    tiny samples flag nothing.
     """
-    sampled = df.select(key).sample(fraction=fraction, seed=seed)
-    counts = sampled.groupBy(key).agg(F.count("*").alias("n"))
-    total = counts.select(F.sum("n")).scalar()
-    enough = F.greatest(F.lit(min_share) * total, F.lit(min_sampled))
-    hot = counts.where(F.col("n") >= enough).select(key).limit(int(1 / min_share))
-    return [r[0] for r in hot.collect() if r[0] is not None]
+    limit = int(1 / min_share)
+    sampled = df.select(F.col(key).alias("_k")).sample(fraction=fraction, seed=seed)
+    counts = sampled.rollup("_k").agg(F.count("*").alias("n"), F.grouping_id().alias("total_row"))
+    top = counts.orderBy(F.desc("total_row"), F.desc("n")).limit(limit + 1).collect()
+    total = sum(r.n for r in top if r.total_row)
+    enough = max(min_share * total, min_sampled)
+    return [r._k for r in top if not r.total_row and r._k is not None and r.n >= enough]
 
 
 def left_join_first(
@@ -89,25 +91,41 @@ def left_join_first(
     return _merge_first(joined, left.columns, values)
 
 
+# Number of buckets rows of hot keys are spread over in the shuffled join.
+HOT_SPREAD = 1 << 16
+
+
 def split_left_join(left: DataFrame, reduced: DataFrame, key: str, reduced_key: str,
                     hot_keys: Sequence | None = None) -> DataFrame:
-    """Null-safe left join with a side of at most one row per key, hot keys split off.
-
-    Rows of ``hot_keys`` join a broadcast of the reduced rows of just those keys
-    (a bounded side); every other row takes the ordinary, size-planned join.
+    """Null-safe left join with a side of at most one row per key, hot keys handled apart.
+
+    In one pass over ``left``: every row first meets a broadcast of the reduced
+    rows of ``hot_keys`` (a side bounded by the list); then the ordinary,
+    size-planned join runs with a join key extended by a spreading salt that
+    is non-zero only for hot rows, which therefore scatter evenly over the
+    shuffle and match nothing there.  Each output row takes the match of its
+    own branch.
     """
     if not hot_keys:
         return left.join(reduced, left[key].eqNullSafe(reduced[reduced_key]), "left")
     hot = list(hot_keys)
-    left_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    right_hot = F.coalesce(F.col(reduced_key).isin(hot), F.lit(False))
-    hot_right = F.broadcast(reduced.where(right_hot))
-    cold_right = reduced.where(~right_hot)
-    hot_left = left.where(left_hot)
-    cold_left = left.where(~left_hot)
-    hot_part = hot_left.join(hot_right, hot_left[key].eqNullSafe(hot_right[reduced_key]), "left")
-    cold_part = cold_left.join(cold_right, cold_left[key].eqNullSafe(cold_right[reduced_key]), "left")
-    return hot_part.unionByName(cold_part)
+    reduced_cols = reduced.columns
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(HOT_SPREAD - 1)) + 1
+    tagged = left.withColumn("_spread", F.when(is_hot, spread).otherwise(F.lit(0).cast("bigint")))
+    hot_right = F.broadcast(
+        reduced.where(F.coalesce(F.col(reduced_key).isin(hot), F.lit(False)))
+        .select(*[F.col(c).alias(f"_hot{c}") for c in reduced_cols])
+    )
+    first = tagged.join(hot_right, tagged[key].eqNullSafe(hot_right[f"_hot{reduced_key}"]), "left")
+    cold_right = reduced.where(~F.coalesce(F.col(reduced_key).isin(hot), F.lit(False))).withColumn(
+        "_rspread", F.lit(0).cast("bigint")
+    )
+    cond = (first["_spread"] == cold_right["_rspread"]) & first[key].eqNullSafe(cold_right[reduced_key])
+    both = first.join(cold_right, cond, "left")
+    from_hot = F.col("_spread") != 0
+    picked = [F.when(from_hot, F.col(f"_hot{c}")).otherwise(F.col(c)).alias(c) for c in reduced_cols]
+    return both.select(*[F.col(c) for c in left.columns], *picked)
 
 
 def _merge_first(joined: DataFrame, left_columns: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -59,7 +59,12 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     if table_exists(spark, name):
         retired = f"{name}__replaced_{token}"
         spark.sql(f"ALTER TABLE {quote_name(name)} RENAME TO {quote_name(retired)}")
-    spark.sql(f"ALTER TABLE {quote_name(staging)} RENAME TO {quote_name(name)}")
+    try:
+        spark.sql(f"ALTER TABLE {quote_name(staging)} RENAME TO {quote_name(name)}")
+    except Exception:
+        if retired is not None:
+            spark.sql(f"ALTER TABLE {quote_name(retired)} RENAME TO {quote_name(name)}")
+        raise
     return retired
 
 
