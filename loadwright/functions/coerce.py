@@ -60,6 +60,17 @@ def clean_text(value: Column) -> Column:
     return F.replace(value, F.lit(REPLACEMENT_CHAR), F.lit(""))
 
 
+def decode_text(raw: Column, charset: str = "UTF-8") -> Column:
+    """Text from bytes in ``charset``, dropping bytes that cannot be decoded.
+
+    UTF-8 is made valid (invalid bytes become U+FFFD) and the marks removed;
+    single-byte charsets decode every byte.
+    """
+    if charset.replace("-", "").upper() == "UTF8":
+        return clean_text(F.make_valid_utf8(raw.cast("string")))
+    return clean_text(F.decode(raw, charset))
+
+
 def parse_integer(raw: Column) -> Column:
     """Signed base-10 integer within 64 bits, surrounding spaces allowed; else NULL."""
     text = F.trim(raw)

@@ -25,21 +25,47 @@ of a known width is one full-line match against a width-specific regex.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quoted field: opening quote, runs of non-quotes separated by doubled quotes,
 # closing quote.  Possessive, so a doubled quote is never read as a closing one.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-# One field of a well-formed line: quoted (text after the closing quote may not
-# start with another quote), unquoted (no leading quote, no comma) or empty.
-_FIELD = rf'(?:{_QUOTED}(?:[^,"][^,]*+)?|[^,"][^,]*+|)'
-# A whole line that can be tokenized.  A line fails only when a quote never closes.
-WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-# One token, matched after a leading comma has been prepended to the line.
-_TOKEN = rf",({_QUOTED}[^,]*+|[^,]*+)"
 _QUOTED_PARTS = rf'^"([^"]*+(?:""[^"]*+)*+)"([\s\S]*)\z'
 
+
+def _esc(sep: str) -> str:
+    """A one-character separator escaped for use inside and outside regex classes."""
+    if len(sep) != 1 or sep == '"':
+        raise ValueError("the separator must be one character other than a double quote")
+    return "\\" + sep if sep in "\\^$.|?*+()[]{}-&" else sep
+
+
+@lru_cache(maxsize=None)
+def _field(sep: str) -> str:
+    """One field of a well-formed line: quoted (text after the closing quote may not
+    start with another quote), unquoted (no leading quote, no separator) or empty."""
+    d = _esc(sep)
+    return rf'(?:{_QUOTED}(?:[^{d}"][^{d}]*+)?|[^{d}"][^{d}]*+|)'
+
+
+@lru_cache(maxsize=None)
+def well_formed(sep: str = ",") -> str:
+    """A whole line that can be tokenized; a line fails only when a quote never closes."""
+    return rf"^{_field(sep)}(?:{_esc(sep)}{_field(sep)})*+\z"
+
+
+@lru_cache(maxsize=None)
+def _token(sep: str) -> str:
+    """One token, matched after a leading separator has been prepended to the line."""
+    d = _esc(sep)
+    return rf"{d}({_QUOTED}[^{d}]*+|[^{d}]*+)"
+
+
+WELL_FORMED = well_formed(",")
+
 # Reasons a data line is rejected, in the order they are tested.
 EMPTY_LINE = "empty_line"
 UNCLOSED_QUOTE = "unclosed_quote"
@@ -55,25 +81,30 @@ def has_quote(text: Column) -> Column:
     return F.instr(text, '"') > 0
 
 
-def csv_tokens(text: Column) -> Column:
+def _split(text: Column, sep: str) -> Column:
+    return F.split(text, _esc(sep), -1)
+
+
+def csv_tokens(text: Column, sep: str = ",") -> Column:
     """Raw tokens of a line, quotes still in place; meaningful for well-formed lines."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_TOKEN), 1)
-    return F.when(has_quote(text), quoted).otherwise(F.split(text, ",", -1))
+    quoted = F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(_token(sep)), 1)
+    return F.when(has_quote(text), quoted).otherwise(_split(text, sep))
 
 
-def exact_width(width: int) -> str:
+@lru_cache(maxsize=None)
+def exact_width(width: int, sep: str = ",") -> str:
     """Regex matching a well-formed line of exactly ``width`` quote-aware fields."""
-    return rf"^{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z"
+    return rf"^{_field(sep)}(?:{_esc(sep)}{_field(sep)}){{{width - 1}}}\z"
 
 
-def accepts(text: Column, width: int) -> Column:
+def accepts(text: Column, width: int, sep: str = ",") -> Column:
     """Whether a line (trailing CR dropped) is accepted with exactly ``width`` fields.
 
     Cheaper than ``reject_reason(..) IS NULL``: a single full-line match, so a
     filter on it stays cheap when Catalyst pushes it below the projection that
     splits the accepted lines.
     """
-    return (text != "") & text.rlike(exact_width(width))
+    return (text != "") & text.rlike(exact_width(width, sep))
 
 
 def unquote(token: Column) -> Column:
@@ -83,13 +114,13 @@ def unquote(token: Column) -> Column:
     return F.when(token.startswith('"'), F.concat(body, trail)).otherwise(token)
 
 
-def reject_reason(text: Column, tokens: Column, width: Column | int) -> Column:
+def reject_reason(text: Column, tokens: Column, width: Column | int, sep: str = ",") -> Column:
     """Why a line (trailing CR already dropped) is rejected, or NULL when it is accepted."""
     width = width if isinstance(width, Column) else F.lit(width)
-    well_formed = ~has_quote(text) | text.rlike(WELL_FORMED)
+    formed = ~has_quote(text) | text.rlike(well_formed(sep))
     return (
         F.when(text == "", F.lit(EMPTY_LINE))
-        .when(~well_formed, F.lit(UNCLOSED_QUOTE))
+        .when(~formed, F.lit(UNCLOSED_QUOTE))
         .when(width.isNull() | (F.size(tokens) != width), F.lit(WRONG_WIDTH))
     )
 
@@ -99,28 +130,28 @@ def csv_field(tokens: Column, index: int) -> Column:
     return unquote(F.get(tokens, index))
 
 
-def split_stripped(line: Column) -> Column:
+def split_stripped(line: Column, sep: str = ",") -> Column:
     """Fields of a line after deleting every double quote and a trailing CR."""
-    return F.split(strip_cr(F.replace(line, F.lit('"'), F.lit(""))), ",", -1)
+    return _split(strip_cr(F.replace(line, F.lit('"'), F.lit(""))), sep)
 
 
-def split_plain(line: Column) -> Column:
-    """Fields of a line split on every comma, quotes kept; a trailing CR is dropped."""
-    return F.split(strip_cr(line), ",", -1)
+def split_plain(line: Column, sep: str = ",") -> Column:
+    """Fields of a line split on every separator, quotes kept; a trailing CR is dropped."""
+    return _split(strip_cr(line), sep)
 
 
-def first_field(line: Column) -> Column:
-    """Text before the first comma (the whole line when there is none), trailing CR dropped."""
-    return F.substring_index(strip_cr(line), ",", 1)
+def first_field(line: Column, sep: str = ",") -> Column:
+    """Text before the first separator (the whole line when there is none), trailing CR dropped."""
+    return F.substring_index(strip_cr(line), sep, 1)
 
 
-def csv_quote(value: Column) -> Column:
+def csv_quote(value: Column, sep: str = ",") -> Column:
     """Minimal CSV quoting of one value; NULL and '' both become an empty field."""
-    needs_quotes = value.rlike('[,"\r\n]')
+    needs_quotes = value.rlike(f'[{_esc(sep)}"\r\n]')
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(needs_quotes, quoted).otherwise(F.coalesce(value, F.lit("")))
 
 
-def csv_line(*values: Column) -> Column:
+def csv_line(*values: Column, sep: str = ",") -> Column:
     """One CSV line from several values, each quoted only where it must be."""
-    return F.concat_ws(",", *[csv_quote(v) for v in values])
+    return F.concat_ws(sep, *[csv_quote(v, sep) for v in values])

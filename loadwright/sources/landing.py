@@ -82,15 +82,15 @@ def landed_lines(
     return lines
 
 
-def classify(lines: DataFrame, width: Column | int) -> DataFrame:
+def classify(lines: DataFrame, width: Column | int, sep: str = ",") -> DataFrame:
     """Add ``text`` (trailing CR dropped), raw CSV ``tokens`` and a rejection ``reason``.
 
     ``width`` is the declared field count, a constant or a per-row column (for
     example from the schema registry).  ``reason`` is NULL for accepted lines.
     """
     text = csvline.strip_cr(F.col("line"))
-    staged = lines.withColumn("text", text).withColumn("tokens", csvline.csv_tokens(F.col("text")))
-    return staged.withColumn("reason", csvline.reject_reason(F.col("text"), F.col("tokens"), width))
+    staged = lines.withColumn("text", text).withColumn("tokens", csvline.csv_tokens(F.col("text"), sep))
+    return staged.withColumn("reason", csvline.reject_reason(F.col("text"), F.col("tokens"), width, sep))
 
 
 def fields(parsed: DataFrame, names: Sequence[str], keep: Sequence[str] = LINE_KEY) -> DataFrame:
@@ -99,15 +99,16 @@ def fields(parsed: DataFrame, names: Sequence[str], keep: Sequence[str] = LINE_K
     return parsed.where(F.col("reason").isNull()).select(*keep, *values)
 
 
-def accepted_fields(lines: DataFrame, names: Sequence[str], keep: Sequence[str] = LINE_KEY) -> DataFrame:
+def accepted_fields(lines: DataFrame, names: Sequence[str], keep: Sequence[str] = LINE_KEY,
+                    sep: str = ",") -> DataFrame:
     """Only the accepted lines, split into one text column per declared field name.
 
     Equivalent to ``fields(classify(lines, len(names)), names)`` but cheaper: the
     accept test is a single expression, and only accepted lines are split.
     """
     text = csvline.strip_cr(F.col("line"))
-    kept = lines.where(csvline.accepts(text, len(names)))
-    split = kept.select(*keep, csvline.csv_tokens(text).alias("_tokens"))
+    kept = lines.where(csvline.accepts(text, len(names), sep))
+    split = kept.select(*keep, csvline.csv_tokens(text, sep).alias("_tokens"))
     return split.select(*keep, *[csvline.csv_field(F.col("_tokens"), i).alias(n) for i, n in enumerate(names)])
 
 
@@ -118,10 +119,11 @@ def records(
     names: Sequence[str],
     dedupe: bool = True,
     keep: Sequence[str] = LINE_KEY,
+    sep: str = ",",
 ) -> DataFrame:
     """Accepted records of the files of ``tables``: exactly ``len(names)`` quote-aware fields."""
     tables = [tables] if isinstance(tables, str) else list(tables)
-    return accepted_fields(landed_lines(spark, folder, tables, dedupe=dedupe), names, keep)
+    return accepted_fields(landed_lines(spark, folder, tables, dedupe=dedupe), names, keep, sep)
 
 
 def scan_lines(lines: DataFrame, skip_header: bool = True) -> DataFrame:

@@ -85,7 +85,8 @@ def load_landing_stream(spark: SparkSession, stream: DataFrame, registry: DataFr
     """Continuously load landed lines into typed tables by the registry, and rejects with reasons.
 
     Typed rows of table T go to ``<out>/tables/T``; every rejected line
-    (including all lines of unregistered tables) goes to ``<out>/rejects``.
+    (including all lines of unregistered tables) goes to ``<out>/rejects``; each
+    batch's per-table counts go to ``<out>/ledger``, a small record of progress.
     """
     use_rocksdb_state(spark)
     schemas = declared_columns(registry)
@@ -106,8 +107,13 @@ def load_landing_stream(spark: SparkSession, stream: DataFrame, registry: DataFr
                 typed = audit.typed(batch.where(F.col("table_name") == table), schemas[table], keep=[])
                 return lambda: write(stamp(typed, at), f"tables/{table}", batch_id)
 
+            counts = batch.groupBy("table_name").agg(
+                F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
+                F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"),
+            )
             writes = [table_writer(t) for t in present]
             writes.append(lambda: write(audit.rejects(batch), "rejects", batch_id))
+            writes.append(lambda: write(counts, "ledger", batch_id))
             run_writes(writes)
         finally:
             batch.unpersist()
@@ -121,24 +127,14 @@ def stream_load_landing(spark: SparkSession, folder: str, out: str | None = None
     registry = landing.read_table(spark, folder, "table_registry")
     stream = landing_stream(spark, _landing_glob(folder))
     load_landing_stream(spark, stream, registry, out, f"{out}/_checkpoint")
-    loaded = None
-    for table in declared_columns(registry):
-        path = f"{out}/tables/{table}"
-        try:
-            counts = spark.read.parquet(path).groupBy().count().select(F.lit(table).alias("table_name"), "count")
-        except Exception as err:  # a registered table with no loaded rows has no folder
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            continue
-        loaded = counts if loaded is None else loaded.unionByName(counts)
-    rejected = spark.read.parquet(f"{out}/rejects").groupBy("table_name").agg(F.count("*").alias("rows_rejected"))
-    if loaded is None:
-        return rejected.select("table_name", F.lit(0).cast("bigint").alias("rows_loaded"), "rows_rejected")
-    both = loaded.withColumnRenamed("count", "rows_loaded").join(rejected, "table_name", "full_outer")
-    return both.select(
-        "table_name",
-        F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
+    return loaded_per_table(spark.read.parquet(f"{out}/ledger"))
+
+
+def loaded_per_table(ledger: DataFrame) -> DataFrame:
+    """Rows loaded and rejected per routed table, summed over the batches of the ledger."""
+    return ledger.groupBy("table_name").agg(
+        F.sum("rows_loaded").cast("bigint").alias("rows_loaded"),
+        F.sum("rows_rejected").cast("bigint").alias("rows_rejected"),
     )
 
 

@@ -93,3 +93,12 @@ def test_cell_issue(spark):
     )
     got = [r.v for r in df.select(coerce.cell_issue(F.col("raw"), F.col("t")).alias("v")).collect()]
     assert got == ["empty", "invalid", None, None, "unknown_type", None]
+
+
+def test_decode_text_drops_undecodable_bytes(spark):
+    # Made-up byte strings: an invalid UTF-8 byte between two letters, and Latin-1 text.
+    df = spark.createDataFrame([(bytearray(b"a\xffb"),), (bytearray("café".encode("latin-1")),)], "b binary")
+    utf8 = [r.v for r in df.select(coerce.decode_text(F.col("b")).alias("v")).collect()]
+    latin = [r.v for r in df.select(coerce.decode_text(F.col("b"), "ISO-8859-1").alias("v")).collect()]
+    assert utf8 == ["ab", "caf"]
+    assert latin == ["aÿb", "café"]

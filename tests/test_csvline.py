@@ -120,3 +120,20 @@ def test_accepts_agrees_with_reject_reason(spark, texts, width):
     ).collect()
     for r in out:
         assert r.ok == (r.reason is None)
+
+
+@pytest.mark.parametrize("sep", ["\t", "|", ";"])
+def test_other_separators(spark, sep):
+    line = f'a{sep}"b{sep} c"{sep}'
+    df = spark.createDataFrame([(line,), (f"x{sep}y",)], "line string")
+    tokens = csvline.csv_tokens(F.col("line"), sep)
+    out = df.select(
+        csvline.accepts(F.col("line"), 3, sep).alias("ok3"),
+        csvline.reject_reason(F.col("line"), tokens, 3, sep).alias("reason"),
+        csvline.csv_field(tokens, 1).alias("f1"),
+        F.size(csvline.split_plain(F.col("line"), sep)).alias("plain"),
+        csvline.csv_line(F.lit(f"p{sep}q"), F.lit("r"), sep=sep).alias("written"),
+    ).collect()
+    assert (out[0].ok3, out[0].reason, out[0].f1, out[0].plain) == (True, None, f"b{sep} c", 4)
+    assert (out[1].ok3, out[1].reason) == (False, "wrong_width")
+    assert out[0].written == f'"p{sep}q"{sep}r'
