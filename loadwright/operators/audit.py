@@ -102,25 +102,40 @@ def typed(parsed: DataFrame, columns: list[tuple[str, str]], keep: list[str], on
     return parsed.where(F.col("reason").isNull()).select(*keep, *values)
 
 
-def classify_by_schema(lines: DataFrame, widths: dict[str, int]) -> DataFrame:
-    """Classify routed lines of tables whose field counts are known when the plan is built.
+def classify_by_schema(lines: DataFrame, schemas: dict[str, list[tuple[str, str]]],
+                       keep_unregistered: bool = False) -> DataFrame:
+    """Classify routed lines by declared schemas known when the plan is built.
 
-    Adds ``reason`` and ``tokens``.  An accepted line costs one full-line match
-    against its table's width-specific regex; only rejected lines go through the
+    Adds ``tokens``, ``reason`` and ``declared`` (the table's ordered
+    name/type pairs).  An accepted line costs one full-line match against its
+    table's width-specific regex; only rejected lines go through the
     step-by-step tests that name the reason.  ``tokens`` is kept for accepted
-    lines only.
+    lines only.  Lines of tables without a schema are rejected as
+    'unregistered_table' with ``keep_unregistered``, and dropped otherwise.
     """
     text = csvline.strip_cr(F.col("line"))
     accepted = None
     width = None
-    for table, w in widths.items():
+    declared = None
+    for table, columns in schemas.items():
         is_table = F.col("table_name") == table
-        ok = is_table & csvline.accepts(text, w)
+        ok = is_table & csvline.accepts(text, len(columns))
+        pairs = F.array(*[F.struct(F.lit(n).alias("key"), F.lit(t).alias("value")) for n, t in columns])
         accepted = ok if accepted is None else accepted | ok
-        width = F.when(is_table, F.lit(w)) if width is None else width.when(is_table, F.lit(w))
-    marked = lines.withColumn("_accepted", accepted)
+        width = F.when(is_table, F.lit(len(columns))) if width is None else width.when(is_table, F.lit(len(columns)))
+        declared = F.when(is_table, pairs) if declared is None else declared.when(is_table, pairs)
+    registered = F.col("table_name").isin(list(schemas))
+    if not keep_unregistered:
+        lines = lines.where(registered)
+    marked = lines.withColumn("_accepted", F.coalesce(accepted, F.lit(False)))
     tokens = csvline.csv_tokens(text)
-    reason = F.when(~F.col("_accepted"), csvline.reject_reason(text, tokens, width))
+    reason = (
+        F.when(~registered, F.lit(UNREGISTERED))
+        .when(~F.col("_accepted"), csvline.reject_reason(text, tokens, width))
+    )
     return marked.select(
-        *[c for c in lines.columns], F.when(F.col("_accepted"), tokens).alias("tokens"), reason.alias("reason")
+        *lines.columns,
+        F.when(F.col("_accepted"), tokens).alias("tokens"),
+        reason.alias("reason"),
+        declared.alias("declared"),
     )

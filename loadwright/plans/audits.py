@@ -15,20 +15,20 @@ from loadwright.session import run_database
 from loadwright.sinks.tables import replace_table
 from loadwright.sources import landing
 from loadwright.sources.registry import registry_columns as unfold_registry
-from loadwright.sources.registry import registry_widths
+from loadwright.sources.registry import declared_columns, registry_widths
 
 
 def registered_lines(spark: SparkSession, folder: str, keep_unregistered: bool = False) -> DataFrame:
     """Distinct data lines of files whose table is registered, classified against the registry.
 
-    Files of unregistered tables are cut by a semi join before the shuffle
-    that removes repeated rows, so that shuffle carries only lines to load.
+    The registry (metadata, one row per table) shapes the plan: files of
+    unregistered tables are cut by a file-name filter that reaches the scan,
+    before the shuffle that removes repeated rows.
     """
-    registry = landing.read_table(spark, folder, "table_registry")
-    lines = landing.landed_lines(spark, folder, dedupe=False)
-    if not keep_unregistered:
-        lines = lines.join(registry.select("table_name"), "table_name", "left_semi")
-    return audit.against_registry(landing.distinct_lines(lines), registry, keep_unregistered)
+    schemas = declared_columns(landing.read_table(spark, folder, "table_registry"))
+    tables = None if keep_unregistered else list(schemas)
+    lines = landing.landed_lines(spark, folder, tables, dedupe=True)
+    return audit.classify_by_schema(lines, schemas, keep_unregistered)
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -183,8 +183,7 @@ def stage_lines(lines: DataFrame, schemas: dict[str, list[tuple[str, str]]], fol
     Accepted lines keep their tokens, rejected lines their raw text and reason,
     so the stored data is what the typed writes and the quarantine need.
     """
-    widths = {t: len(c) for t, c in schemas.items()}
-    classified = audit.classify_by_schema(landing.distinct_lines(lines), widths)
+    classified = audit.classify_by_schema(landing.distinct_lines(lines), schemas)
     staged = classified.select(
         "table_name", "file_name", "line_no",
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "tokens", "reason",
@@ -247,14 +246,14 @@ def load_files(
 
     Every file's route is checked against the registry before anything is
     written: an unregistered table aborts the load with no table touched.
-    The distinct files (one small row each) are computed once and serve the
-    check, the list of tables to write and the file counts.
+    The distinct files (one small row each, from the dictionary-encoded file
+    name column) serve the check, the list of tables to write and the file
+    counts.
     """
-    files = landing.for_tables(lines.select("file_name").distinct(), None).cache()
+    files = landing.for_tables(lines.select("file_name").distinct(), None)
     offenders = files.join(registry.select("table_name"), "table_name", "left_anti")
     if offenders.limit(1).count():
         sample = [f"{r.file_name} -> {r.table_name}" for r in offenders.limit(20).collect()]
-        files.unpersist()
         raise ValueError(f"files route to unregistered tables, nothing loaded: {sample}")
     at = load_time(at)
     present = {r.table_name for r in files.select("table_name").distinct().collect()}

@@ -28,7 +28,7 @@ from loadwright.plans.typing import load_time, stamp
 from loadwright.session import run_folder
 from loadwright.sinks.tables import run_writes
 from loadwright.sources import landing
-from loadwright.sources.registry import declared_columns, registry_widths
+from loadwright.sources.registry import declared_columns
 
 LANDING_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -91,11 +91,7 @@ def load_landing_stream(spark: SparkSession, stream: DataFrame, registry: DataFr
     use_rocksdb_state(spark)
     schemas = declared_columns(registry)
     at = load_time()
-    meta = registry_widths(registry).drop("expected_header")
-    parsed = _data_lines(stream).join(meta, "table_name", "left")
-    parsed = landing.classify(parsed, F.col("width")).withColumn(
-        "reason", F.when(F.col("width").isNull(), F.lit(audit.UNREGISTERED)).otherwise(F.col("reason"))
-    )
+    parsed = audit.classify_by_schema(_data_lines(stream), schemas, keep_unregistered=True)
     write = _batch_writer(out)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -164,8 +160,8 @@ def load_report_stream(spark: SparkSession, stream: DataFrame, registry: DataFra
                        checkpoint: str, restarts: int = 1) -> None:
     """Keep running per-file accepted and rejected counts; each batch writes the files it changed."""
     use_rocksdb_state(spark)
-    meta = registry_widths(registry).drop("expected_header")
-    parsed = landing.classify(_data_lines(stream).join(meta, "table_name"), F.col("width"))
+    schemas = declared_columns(registry)
+    parsed = audit.classify_by_schema(_data_lines(stream, list(schemas)), schemas)
     counts = parsed.groupBy("file_name", "table_name").agg(
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),

@@ -155,3 +155,21 @@ def test_late_arrivals_on_built_rows(spark, scratch_dir):
 ], ids=["name_variants", "repeated_lines", "late_arrivals"])
 def test_added_jobs_match_reference(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_registry_classifiers_agree(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from loadwright.operators import audit
+    from loadwright.sources.registry import declared_columns
+    from loadwright.sources import landing
+
+    registry = landing.read_table(spark, sf001, "table_registry")
+    lines = landing.landed_lines(spark, sf001)
+    by_data = audit.against_registry(lines, registry, keep_unregistered=True)
+    by_plan = audit.classify_by_schema(lines, declared_columns(registry), keep_unregistered=True)
+    key = ["file_name", "line_no"]
+    a = {(r.file_name, r.line_no): r.reason for r in by_data.select(*key, "reason").collect()}
+    b = {(r.file_name, r.line_no): r.reason for r in by_plan.select(*key, "reason").collect()}
+    assert a == b
+    assert by_plan.where(F.col("reason").isNull() & F.col("tokens").isNull()).count() == 0
