@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.operators import audit
-from loadwright.plans import reference_sql as rs
+from loadwright.plans import expected_sql as rs
 from loadwright.session import run_database
 from loadwright.sinks.tables import replace_table
 from loadwright.sources import landing
@@ -144,7 +144,7 @@ def late_arrivals(spark: SparkSession, folder: str, min_months: int = 2) -> Data
     )
 
 
-# --- Reference SQL (DuckDB) stating what each job above returns ---------------
+# --- Expected results as DuckDB SQL, one constant per job above ---------------
 
 REJECTS_AND_DEFAULTS_BY_COLUMN_SQL = (
     f"WITH {rs.registered_parsed()}, {rs.cell_issues()} "

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions import csvline
 from loadwright.operators import joins, profile
-from loadwright.plans import reference_sql as rs
+from loadwright.plans import expected_sql as rs
 from loadwright.plans.layouts import LAYOUTS, kind_records, name_records, sampled_hot_names
 from loadwright.sources import landing
 
@@ -181,7 +181,7 @@ def name_variants(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) stating what each job above returns ---------------
+# --- Expected results as DuckDB SQL, one constant per job above ---------------
 
 _NULL_FIRST_MIN = "CASE WHEN bool_or({v} IS NULL) THEN NULL ELSE min({v}) END"
 

@@ -1,9 +1,9 @@
-"""Building blocks of the reference SQL that states what each job returns.
+"""Building blocks of the expected-result SQL that states what each job returns.
 
-The reference queries are written for DuckDB over the same tables registered
+The expected-result queries are written for DuckDB over the same tables registered
 as views under their names.  They restate the rules independently of the Spark
 code (RE2 regular expressions, list functions, plain aggregates), and the test
-suite compares each job's output with its reference query.
+suite compares each job's output with its expected-result query.
 """
 
 from __future__ import annotations

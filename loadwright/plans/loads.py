@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from loadwright.functions import coerce, csvline
 from loadwright.operators import audit, joins
 from loadwright.plans import audits
-from loadwright.plans import reference_sql as rs
+from loadwright.plans import expected_sql as rs
 from loadwright.plans.layouts import LAYOUTS, kind_lines, kind_records, sampled_hot_names
 from loadwright.plans.typing import load_time, stamp
 from loadwright.session import run_database, run_folder
@@ -312,7 +312,7 @@ def incremental_load_new_arrivals(
     return counts.select("table_name", "files", "rows_appended", "rows_rejected")
 
 
-# --- Reference SQL (DuckDB) stating what each job above returns ---------------
+# --- Expected results as DuckDB SQL, one constant per job above ---------------
 
 _FIRST_JOB = "SELECT name, CASE WHEN bool_or(job IS NULL) THEN NULL ELSE min(job) END AS job FROM person_jobs GROUP BY name"
 

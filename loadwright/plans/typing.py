@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions import coerce
-from loadwright.plans import reference_sql as rs
+from loadwright.plans import expected_sql as rs
 from loadwright.plans.layouts import LAYOUTS, kind_records
 from loadwright.sources import landing
 from loadwright.sources.registry import declared_columns
@@ -82,7 +82,7 @@ def add_load_timestamp(spark: SparkSession, folder: str, at: dt.datetime | None
     return stamp(landing.read_table(spark, folder, "person_jobs"), at)
 
 
-# --- Reference SQL (DuckDB) stating what each job above returns ---------------
+# --- Expected results as DuckDB SQL, one constant per job above ---------------
 
 _SIGNUPS = rs.accepted("signups", list(LAYOUTS["signups"]))
 

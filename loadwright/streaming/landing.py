@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions import csvline
 from loadwright.operators import audit, joins
-from loadwright.plans import reference_sql as rs
+from loadwright.plans import expected_sql as rs
 from loadwright.plans.typing import load_time, stamp
 from loadwright.session import run_folder
 from loadwright.sinks.tables import run_writes
@@ -187,7 +187,7 @@ def stream_load_report(spark: SparkSession, folder: str, out: str | None = None)
     return latest_counts(spark.read.parquet(f"{out}/updates"))
 
 
-# --- Reference SQL (DuckDB) stating the final result of each stream ----------
+# --- Expected final results of the streams as DuckDB SQL ----------
 
 ROWS_LOADED_AND_REJECTED_PER_TABLE_SQL = (
     f"WITH {rs.registered_parsed(keep_unregistered=True)} SELECT table_name, "

@@ -1,4 +1,4 @@
-"""Every job against its reference SQL on the sf0.01 tables, and the jobs that must fail."""
+"""Every job against its expected-result SQL on the sf0.01 tables, and the jobs that must fail."""
 
 import pytest
 
@@ -66,7 +66,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference(spark, sf001, job, sql):
+def test_job_matches_expected_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
@@ -153,7 +153,7 @@ def test_late_arrivals_on_built_rows(spark, scratch_dir):
     (audits.repeated_lines, audits.REPEATED_LINES_PER_FILE_SQL),
     (audits.late_arrivals, audits.LATE_FIRST_ARRIVALS_SQL),
 ], ids=["name_variants", "repeated_lines", "late_arrivals"])
-def test_added_jobs_match_reference(spark, sf001, job, sql):
+def test_added_jobs_match_expected_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
