@@ -124,7 +124,11 @@ def classify_by_schema(lines: DataFrame, schemas: dict[str, list[tuple[str, str]
         accepted = ok if accepted is None else accepted | ok
         width = F.when(is_table, F.lit(len(columns))) if width is None else width.when(is_table, F.lit(len(columns)))
         declared = F.when(is_table, pairs) if declared is None else declared.when(is_table, pairs)
-    registered = F.col("table_name").isin(list(schemas))
+    if not schemas:
+        accepted = F.lit(False)
+        width = F.lit(None).cast("int")
+        declared = F.lit(None).cast("array<struct<key:string,value:string>>")
+    registered = F.col("table_name").isin(list(schemas)) if schemas else F.lit(False)
     if not keep_unregistered:
         lines = lines.where(registered)
     marked = lines.withColumn("_accepted", F.coalesce(accepted, F.lit(False)))

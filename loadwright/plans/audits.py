@@ -54,14 +54,18 @@ def registry_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def header_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    """Registered files whose header does not name the registry's columns in order, or that lack one."""
+    """Registered files whose header does not name the registry's columns in order, or that lack one.
+
+    Only line 1 rows are read for their text (the line-number filter reaches
+    the Parquet scan); the list of files comes from the file-name column.
+    """
     registry = registry_widths(landing.read_table(spark, folder, "table_registry"))
-    lines = landing.for_tables(landing.read_table(spark, folder, "landing_lines"), None)
+    expected = registry.select("table_name", F.col("expected_header").alias("expected"))
+    lines = landing.read_table(spark, folder, "landing_lines")
+    files = landing.for_tables(lines.select("file_name").distinct(), None).join(expected, "table_name")
     header_text = F.regexp_replace(F.regexp_replace(F.col("line"), r"\r\z", ""), "^\ufeff", "")
-    per_file = lines.groupBy("file_name", "table_name").agg(
-        F.max(F.when(F.col("line_no") == 1, header_text)).alias("header")
-    )
-    checked = per_file.join(registry.select("table_name", F.col("expected_header").alias("expected")), "table_name")
+    headers = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.max(header_text).alias("header"))
+    checked = files.join(headers, "file_name", "left")
     return checked.where(F.col("header").isNull() | (F.col("header") != F.col("expected"))).select(
         "file_name", "table_name", "header", "expected"
     )

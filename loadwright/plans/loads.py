@@ -34,6 +34,7 @@ from loadwright.sources.registry import declared_columns
 log = logging.getLogger(__name__)
 
 SOURCE_FILE = "_SOURCE_FILE"
+LOAD_COUNTS_SCHEMA = "table_name STRING, files BIGINT, data_lines BIGINT, rows_appended BIGINT, rows_rejected BIGINT"
 LOAD_TIME = "_RAWTIMESTAMP"
 
 
@@ -258,6 +259,8 @@ def load_files(
     at = load_time(at)
     present = {r.table_name for r in files.select("table_name").distinct().collect()}
     schemas = {t: c for t, c in declared_columns(registry).items() if t in present}
+    if not schemas:
+        return spark.createDataFrame([], LOAD_COUNTS_SCHEMA)
     data = landing.skip_headers(landing.for_tables(lines, None))
     staged = stage_lines(data, schemas, run_folder(spark, "staged_lines"))
     load_staged(staged, schemas, database, at, mode)
@@ -284,20 +287,31 @@ def load_many(spark: SparkSession, folder: str, database: str | None = None,
 FIRST_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
+def last_cutoff(spark: SparkSession, database: str) -> dt.datetime | None:
+    """The cutoff recorded by the previous incremental run into ``database``, if any."""
+    table = f"{database}.load_cutoffs"
+    if not spark.catalog.tableExists(table):
+        return None
+    return spark.table(table).agg(F.max("cutoff")).first()[0]
+
+
 def incremental_load_new_arrivals(
     spark: SparkSession,
     folder: str,
-    cutoff: dt.datetime = FIRST_CUTOFF,
+    cutoff: dt.datetime | None = None,
     database: str | None = None,
     at: dt.datetime | None = None,
 ) -> DataFrame:
     """Load only registered files first delivered after ``cutoff``; record the next cutoff.
 
     A file is new when its earliest delivery is after the cutoff, so
-    redeliveries of older files are not loaded again.  The next cutoff is the
-    latest delivery seen, appended to ``<database>.load_cutoffs``.
+    redeliveries of older files are not loaded again.  Without a ``cutoff``,
+    the one recorded by the previous run into ``database`` is used, or the
+    first cutoff for a new database.  The next cutoff is the latest delivery
+    seen, appended to ``<database>.load_cutoffs``.
     """
     database = database or run_database(spark, "incremental")
+    cutoff = cutoff or last_cutoff(spark, database) or FIRST_CUTOFF
     arrivals = landing.read_table(spark, folder, "file_arrivals")
     registry = landing.read_table(spark, folder, "table_registry")
     first = arrivals.groupBy("file_name").agg(F.min("arrived_at").alias("first_arrival"))

@@ -173,3 +173,14 @@ def test_registry_classifiers_agree(spark, sf001):
     b = {(r.file_name, r.line_no): r.reason for r in by_plan.select(*key, "reason").collect()}
     assert a == b
     assert by_plan.where(F.col("reason").isNull() & F.col("tokens").isNull()).count() == 0
+
+
+def test_incremental_runs_chain_through_recorded_cutoff(spark, sf001):
+    from loadwright.session import run_database
+
+    database = run_database(spark, "chain")
+    first = loads.incremental_load_new_arrivals(spark, sf001, database=database).collect()
+    assert first
+    assert loads.last_cutoff(spark, database) is not None
+    second = loads.incremental_load_new_arrivals(spark, sf001, database=database).collect()
+    assert second == []
