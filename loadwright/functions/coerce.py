@@ -51,8 +51,7 @@ _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _YEAR = r"^[0-9]{4}\z"
 # 'Y-M-D h:m:s' with an optional literal UTC or GMT zone, or 'Y-M-D'.
-_DATE_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(?: (?:UTC|GMT))?\z"
-_DATE_PART = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+_DATE_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?: [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(?: (?:UTC|GMT))?)?\z"
 
 
 def clean_text(value: Column) -> Column:
@@ -109,18 +108,17 @@ def year_to_date(raw: Column) -> Column:
 
 
 def _date_time_parts(raw: Column) -> tuple[Column, list[Column]]:
-    """Whether ``raw`` has one of the three accepted layouts, and its six fields."""
-    full = raw.rlike(_DATE_TIME)
-    day_only = raw.rlike(_DATE_PART)
-    parts = []
-    for i in range(1, 7):
-        from_full = F.regexp_extract(raw, _DATE_TIME, i).try_cast("int")
-        if i <= 3:
-            parts.append(F.when(full, from_full).otherwise(F.regexp_extract(raw, _DATE_PART, i).try_cast("int")))
-        else:
-            parts.append(F.when(full, from_full).otherwise(F.lit(0)))
+    """Whether ``raw`` has one of the three accepted layouts, and its six fields.
+
+    One full match decides the layout; one split on '-', ' ' and ':' then
+    yields the fields (hour, minute and second are 0 for a bare date).
+    """
+    ok = raw.rlike(_DATE_TIME)
+    pieces = F.split(raw, "[- :]", -1)
+    parts = [F.get(pieces, i).try_cast("int") for i in range(3)]
+    parts += [F.coalesce(F.get(pieces, i).try_cast("int"), F.lit(0)) for i in range(3, 6)]
     in_range = (parts[3] <= 23) & (parts[4] <= 59) & (parts[5] <= 59)
-    return (full | day_only) & in_range, parts
+    return ok & in_range, parts
 
 
 def parse_timestamp(raw: Column) -> Column:
