@@ -13,6 +13,9 @@ name to a builder happens once per column while the plan is built, not per row.
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,8 +53,15 @@ _NAN = r"^[+-]?nan\z"
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _YEAR = r"^[0-9]{4}\z"
-# 'Y-M-D h:m:s' with an optional literal UTC or GMT zone, or 'Y-M-D'.
-_DATE_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?: [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(?: (?:UTC|GMT))?)?\z"
+# Zone names accepted after a date and time; each means UTC.
+UTC_NAMES = ("UTC", "GMT")
+
+
+@lru_cache(maxsize=None)
+def _date_time(zones: tuple[str, ...]) -> str:
+    """'Y-M-D h:m:s' with an optional literal zone from ``zones``, or 'Y-M-D'."""
+    names = "|".join(re.escape(z) for z in zones)
+    return rf"^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}(?: [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}(?: (?:{names}))?)?\z"
 
 
 def clean_text(value: Column) -> Column:
@@ -107,13 +117,13 @@ def year_to_date(raw: Column) -> Column:
     return F.when(raw.rlike(_YEAR), F.make_date(raw.try_cast("int"), F.lit(1), F.lit(1)))
 
 
-def _date_time_parts(raw: Column) -> tuple[Column, list[Column]]:
+def _date_time_parts(raw: Column, zones: tuple[str, ...] = UTC_NAMES) -> tuple[Column, list[Column]]:
     """Whether ``raw`` has one of the three accepted layouts, and its six fields.
 
     One full match decides the layout; one split on '-', ' ' and ':' then
     yields the fields (hour, minute and second are 0 for a bare date).
     """
-    ok = raw.rlike(_DATE_TIME)
+    ok = raw.rlike(_date_time(tuple(zones)))
     pieces = F.split(raw, "[- :]", -1)
     parts = [F.get(pieces, i).try_cast("int") for i in range(3)]
     parts += [F.coalesce(F.get(pieces, i).try_cast("int"), F.lit(0)) for i in range(3, 6)]
@@ -121,15 +131,18 @@ def _date_time_parts(raw: Column) -> tuple[Column, list[Column]]:
     return ok & in_range, parts
 
 
-def parse_timestamp(raw: Column) -> Column:
-    """First match of 'Y-M-D h:m:s UTC', 'Y-M-D h:m:s', 'Y-M-D', read as a UTC instant; else NULL."""
-    ok, p = _date_time_parts(raw)
+def parse_timestamp(raw: Column, zones: tuple[str, ...] = UTC_NAMES) -> Column:
+    """First match of 'Y-M-D h:m:s UTC', 'Y-M-D h:m:s', 'Y-M-D', read as a UTC instant; else NULL.
+
+    ``zones`` lists the zone names accepted after the time, all meaning UTC.
+    """
+    ok, p = _date_time_parts(raw, zones)
     return F.when(ok, F.try_make_timestamp(p[0], p[1], p[2], p[3], p[4], p[5], F.lit("UTC")))
 
 
-def parse_datetime(raw: Column) -> Column:
+def parse_datetime(raw: Column, zones: tuple[str, ...] = UTC_NAMES) -> Column:
     """The same three layouts read as a wall-clock date-time without zone; else NULL."""
-    ok, p = _date_time_parts(raw)
+    ok, p = _date_time_parts(raw, zones)
     return F.when(ok, F.try_make_timestamp_ntz(p[0], p[1], p[2], p[3], p[4], p[5]))
 
 

@@ -38,6 +38,20 @@ LOAD_COUNTS_SCHEMA = "table_name STRING, files BIGINT, data_lines BIGINT, rows_a
 LOAD_TIME = "_RAWTIMESTAMP"
 
 
+def land_files(spark: SparkSession, paths: str | list[str], folder: str) -> DataFrame:
+    """Append delivered text files to ``<folder>/landing_lines.parquet`` as landing rows.
+
+    Each line becomes ``(file_name, line_no, line)`` with its exact 1-based
+    line number, computed per file split in parallel.  Every job of this
+    library then runs on ``folder``.  Returns the rows landed by this call.
+    """
+    rows = landing.read_text_lines(spark, paths)
+    target = f"{folder.rstrip('/')}/landing_lines.parquet"
+    rows.write.mode("append").parquet(target)
+    names = [r.file_name for r in rows.select("file_name").distinct().collect()]
+    return spark.read.parquet(target).where(F.col("file_name").isin(names))
+
+
 def _target(spark: SparkSession, table: str | None, label: str, name: str) -> str:
     return table or f"{run_database(spark, label)}.{name}"
 

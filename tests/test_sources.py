@@ -54,3 +54,23 @@ def test_read_text_lines_numbers_across_splits(spark, scratch_dir):
     assert set(by_file) == set(expected)
     for name, lines in expected.items():
         assert by_file[name] == {i + 1: line for i, line in enumerate(lines)}
+
+
+def test_landed_files_feed_the_jobs(spark, scratch_dir):
+    from loadwright.plans import loads, parsing
+
+    incoming = os.path.join(scratch_dir, "incoming")
+    os.makedirs(incoming)
+    # Made-up delivered files: CRLF endings, a byte-order mark, a quoted comma,
+    # an empty line, an unclosed quote and a line equal to the header.
+    with open(os.path.join(incoming, "jobs_2025_01_b0000_000.csv"), "w", newline="") as fh:
+        fh.write('\ufeffname,job\r\nAna,"Engineer, tidal"\r\n\r\nBo,"open\r\nname,job\r\n')
+    with open(os.path.join(incoming, "jobs.csv"), "w") as fh:
+        fh.write("name,job\nCy,Baker\n")
+    landed = loads.land_files(spark, incoming, scratch_dir)
+    assert landed.count() == 7
+    got = sorted(tuple(r) for r in parsing.split_plain(spark, scratch_dir).select("line_no", "name", "job").collect())
+    assert got == [(2, "Ana", '"Engineer'), (2, "Cy", "Baker"), (3, "", None), (4, "Bo", '"open'), (5, "name", "job")]
+    quoted = sorted(tuple(r) for r in loads.load_csv_quoted(spark, scratch_dir, table="landed_jobs")
+                    .select("line_no", "name", "job").collect())
+    assert quoted == [(2, "Ana", "Engineer, tidal"), (2, "Cy", "Baker"), (5, "name", "job")]
