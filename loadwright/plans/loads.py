@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from loadwright.functions import coerce, csvline
 from loadwright.operators import audit, joins
-from loadwright.plans import audits
 from loadwright.plans import expected_sql as rs
 from loadwright.plans.layouts import LAYOUTS, kind_lines, kind_records, sampled_hot_names
 from loadwright.plans.typing import load_time, stamp
