@@ -50,6 +50,8 @@ def for_tables(lines: DataFrame, tables: Iterable[str] | None) -> DataFrame:
     if tables is None:
         return routed
     tables = list(tables)
+    if not tables:
+        return routed.where(F.lit(False))
     # A routed name is a prefix of the file name, so this test is implied by the
     # exact one; unlike it, a prefix test is pushed down to the Parquet reader.
     prefix = reduce(lambda a, b: a | b, [F.col("file_name").startswith(t) for t in tables])

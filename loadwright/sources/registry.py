@@ -52,4 +52,7 @@ def declared_columns(registry: DataFrame, table: str | None = None) -> dict[str,
     rows = registry.select("table_name", "columns")
     if table is not None:
         rows = rows.where(F.col("table_name") == table)
-    return {r.table_name: list(json.loads(r.columns).items()) for r in rows.collect()}
+    schemas = {r.table_name: list(json.loads(r.columns).items()) for r in rows.collect()}
+    if table is not None and table not in schemas:
+        raise ValueError(f"table {table!r} has no registry entry")
+    return schemas

@@ -18,6 +18,7 @@ spills to local disk and is checkpointed incrementally.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_STATE_STORE, _ROCKSDB)
 
 
-def landing_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+# Parquet files taken per micro-batch, so a large backlog is processed in
+# bounded, checkpointed steps rather than one batch holding all of it.
+FILES_PER_TRIGGER = 100
+
+
+def landing_stream(spark: SparkSession, source: str, files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Landed lines ``(file_name, line_no, line)`` as a stream of Parquet files.
 
     ``source`` is a folder that receives new Parquet files, or a glob pattern
@@ -123,7 +129,18 @@ def stream_load_landing(spark: SparkSession, folder: str, out: str | None = None
     registry = landing.read_table(spark, folder, "table_registry")
     stream = landing_stream(spark, _landing_glob(folder))
     load_landing_stream(spark, stream, registry, out, f"{out}/_checkpoint")
-    return loaded_per_table(spark.read.parquet(f"{out}/ledger"))
+    ledger_schema = "table_name STRING, rows_loaded BIGINT, rows_rejected BIGINT, _batch_id INT"
+    return loaded_per_table(_batches(spark, f"{out}/ledger", ledger_schema))
+
+
+def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The per-batch outputs under ``path``; empty when the stream has written no batch yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def loaded_per_table(ledger: DataFrame) -> DataFrame:
@@ -153,7 +170,9 @@ def stream_enrich_contacts(spark: SparkSession, folder: str, out: str | None = N
     stream = landing_stream(spark, _landing_glob(folder))
     people = landing.read_table(spark, folder, "person_jobs")
     enrich_contacts_stream(spark, stream, people, f"{out}/data", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/data")
+    return spark.read.schema(
+        "file_name STRING, line_no BIGINT, name STRING, job STRING, email STRING"
+    ).parquet(f"{out}/data")
 
 
 def load_report_stream(spark: SparkSession, stream: DataFrame, registry: DataFrame, out: str,
@@ -184,7 +203,8 @@ def stream_load_report(spark: SparkSession, folder: str, out: str | None = None)
     registry = landing.read_table(spark, folder, "table_registry")
     stream = landing_stream(spark, _landing_glob(folder))
     load_report_stream(spark, stream, registry, out, f"{out}/_checkpoint")
-    return latest_counts(spark.read.parquet(f"{out}/updates"))
+    updates_schema = "file_name STRING, table_name STRING, accepted BIGINT, rejected BIGINT, _batch_id INT"
+    return latest_counts(_batches(spark, f"{out}/updates", updates_schema))
 
 
 # --- Expected final results of the streams as DuckDB SQL ----------
