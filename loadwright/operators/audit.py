@@ -1,9 +1,13 @@
 """Accept, reject and audit landed lines against the schema registry.
 
-Lines are joined to their table's registry entry (a metadata table of one row
-per target table, which Spark broadcasts by its measured size) and classified
-in one pass.  Per-cell checks run as higher-order functions over each line's
-fields, so reports need one aggregation and never explode every cell.
+Two classifiers give the same reasons.  ``classify_by_schema`` takes the
+registry's declared columns (metadata, one entry per table) while the plan is
+built, so each table gets a width-specific accept regex and its column list as
+a literal.  ``against_registry`` joins the registry as data (Spark broadcasts
+it by its measured size) for callers that cannot bring it to the driver.
+
+Per-cell checks run as higher-order functions over each line's fields, so
+reports need one aggregation and never explode every cell.
 """
 
 from __future__ import annotations
