@@ -212,7 +212,7 @@ def load_staged(
     database: str,
     at: dt.datetime,
     mode: str = "append",
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> None:
     """Write each table's accepted lines, typed by its declared columns, plus the load time.
 
