@@ -1,6 +1,8 @@
 """First-match joins, lookups, merges and co-groups on small made-up rows."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loadwright.operators import joins
@@ -91,3 +93,32 @@ def test_hot_key_split_gives_the_same_rows(spark):
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     plan = split._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+keys = st.sampled_from(["a", "b", "c", None])
+vals = st.one_of(st.none(), st.sampled_from(["x", "y", "", "Z"]))
+
+
+def _first(rows):
+    """Brute force: the smallest (order, value) pair with NULL first."""
+    def rank(v):
+        return (0, "") if v is None else (1, v)
+    return min(rows, key=lambda r: (rank(r[1]), rank(r[2])))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(keys, vals), max_size=12), st.lists(st.tuples(keys, vals, vals), max_size=12),
+       st.booleans())
+def test_left_join_first_matches_brute_force(spark, left_rows, right_rows, split):
+    left = spark.createDataFrame(left_rows, "k string, v string")
+    right = spark.createDataFrame(right_rows, "k string, w string, v string")
+    out = joins.left_join_first(left, right, "k", order_by=["w"], hot_keys=["a"] if split else None)
+    expected = []
+    for k, v in left_rows:
+        matches = [r for r in right_rows if r[0] == k]
+        if matches:
+            f = _first(matches)
+            expected.append((k, f[2], f[1]))
+        else:
+            expected.append((k, v, None))
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(expected, key=str)
