@@ -38,6 +38,7 @@ def test_read_text_lines_numbers_across_splits(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "files")
     os.makedirs(folder)
     expected = {}
+    # Made-up contact files; the names and addresses are generated for the test.
     for name, n in [("contacts_a.csv", 3000), ("contacts_b.csv", 5), ("phones", 1)]:
         lines = ["name,email"] + [f"person {i},p{i}@example.test" for i in range(1, n)]
         with open(os.path.join(folder, name), "w") as fh:
