@@ -23,7 +23,7 @@ from loadwright.functions import coerce, csvline
 from loadwright.operators import audit, joins
 from loadwright.plans import expected_sql as rs
 from loadwright.plans.layouts import LAYOUTS, kind_lines, kind_records, sampled_hot_names
-from loadwright.plans.typing import load_time, stamp
+from loadwright.plans.conversions import load_time, stamp
 from loadwright.session import run_database, run_folder
 from loadwright.sinks import files as file_sinks
 from loadwright.sinks.tables import append_table, replace_partitions, replace_table, run_writes

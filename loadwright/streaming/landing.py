@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from loadwright.functions import csvline
 from loadwright.operators import audit, joins
 from loadwright.plans import expected_sql as rs
-from loadwright.plans.typing import load_time, stamp
+from loadwright.plans.conversions import load_time, stamp
 from loadwright.session import run_folder
 from loadwright.sinks.tables import run_writes
 from loadwright.sources import landing

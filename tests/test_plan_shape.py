@@ -2,14 +2,14 @@
 
 import pytest
 
-from loadwright.plans import audits, enrichment, parsing, typing
+from loadwright.plans import audits, conversions, enrichment, parsing
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [enrichment.left_join_first, enrichment.cogroup_named, typing.coerce_types,
+@pytest.mark.parametrize("job", [enrichment.left_join_first, enrichment.cogroup_named, conversions.coerce_types,
                                  audits.load_report, parsing.parse_csv, enrichment.hot_join_keys],
                          ids=lambda j: j.__name__)
 def test_no_python_evaluation(spark, sf001, job):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from loadwright.plans import audits, enrichment, loads, parsing, typing
+from loadwright.plans import audits, conversions, enrichment, loads, parsing
 from loadwright.streaming import landing as streams
 
 from helpers import assert_same
@@ -32,13 +32,13 @@ CASES = [
     (parsing.scan_query, parsing.PEOPLE_NAME_JOB_SQL),
     (parsing.route_files, parsing.FILE_ROUTES_SQL),
     (parsing.clean_text, parsing.LINES_WITHOUT_DECODE_MARKS_SQL),
-    (typing.coerce_types, typing.SIGNUPS_TYPED_SQL),
-    (typing.fill_defaults, typing.SIGNUPS_DEFAULT_TEXT_SQL),
-    (typing.to_integer, typing.USER_REF_INTEGERS_SQL),
-    (typing.to_float, typing.SCORE_DOUBLES_SQL),
-    (typing.to_timestamp_multi, typing.SIGNUP_TIMESTAMPS_SQL),
-    (typing.to_datetime, typing.LAST_SEEN_DATETIMES_SQL),
-    (typing.year_to_date, typing.BIRTH_YEAR_DATES_SQL),
+    (conversions.coerce_types, conversions.SIGNUPS_TYPED_SQL),
+    (conversions.fill_defaults, conversions.SIGNUPS_DEFAULT_TEXT_SQL),
+    (conversions.to_integer, conversions.USER_REF_INTEGERS_SQL),
+    (conversions.to_float, conversions.SCORE_DOUBLES_SQL),
+    (conversions.to_timestamp_multi, conversions.SIGNUP_TIMESTAMPS_SQL),
+    (conversions.to_datetime, conversions.LAST_SEEN_DATETIMES_SQL),
+    (conversions.year_to_date, conversions.BIRTH_YEAR_DATES_SQL),
     (audits.load_report, audits.REJECTS_AND_DEFAULTS_BY_COLUMN_SQL),
     (audits.load_report_by_file, audits.LOAD_COUNTS_PER_FILE_SQL),
     (audits.quarantine_rejects, audits.REJECTED_LINES_SQL),
@@ -108,7 +108,7 @@ def test_typed_tables_follow_registry_order(spark, sf001):
 
 
 def test_add_load_timestamp_is_one_whole_second(spark, sf001):
-    out = typing.add_load_timestamp(spark, sf001)
+    out = conversions.add_load_timestamp(spark, sf001)
     stamps = out.select("_RAWTIMESTAMP").distinct().collect()
     assert len(stamps) == 1 and stamps[0][0].microsecond == 0
 
