@@ -116,7 +116,7 @@ def load_landing_stream(spark: SparkSession, stream: DataFrame, registry: DataFr
             writes = [table_writer(t) for t in present]
             writes.append(lambda: write(audit.rejects(batch), "rejects", batch_id))
             writes.append(lambda: write(counts, "ledger", batch_id))
-            run_writes(writes)
+            run_writes(writes, parallelism=8)
         finally:
             batch.unpersist()
 
