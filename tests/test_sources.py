@@ -1,5 +1,6 @@
 """Routing, de-duplication, header skipping, registry unfolding and raw text ingestion."""
 
+import gzip
 import os
 
 from pyspark.sql import functions as F
@@ -68,10 +69,16 @@ def test_landed_files_feed_the_jobs(spark, scratch_dir):
         fh.write('\ufeffname,job\r\nAna,"Engineer, tidal"\r\n\r\nBo,"open\r\nname,job\r\n')
     with open(os.path.join(incoming, "jobs.csv"), "w") as fh:
         fh.write("name,job\nCy,Baker\n")
+    with gzip.open(os.path.join(incoming, "jobs_2025_02_b0000_000.csv.gz"), "wt") as fh:
+        fh.write("name,job\nDee,Potter\nEd,Smith\n")
     landed = loads.land_files(spark, incoming, scratch_dir)
-    assert landed.count() == 7
+    assert landed.count() == 10
+    gz = sorted((r.line_no, r.line) for r in landed.where("file_name LIKE '%.gz'").collect())
+    assert gz == [(1, "name,job"), (2, "Dee,Potter"), (3, "Ed,Smith")]
     got = sorted(tuple(r) for r in parsing.split_plain(spark, scratch_dir).select("line_no", "name", "job").collect())
-    assert got == [(2, "Ana", '"Engineer'), (2, "Cy", "Baker"), (3, "", None), (4, "Bo", '"open'), (5, "name", "job")]
+    assert got == [(2, "Ana", '"Engineer'), (2, "Cy", "Baker"), (2, "Dee", "Potter"), (3, "", None), (3, "Ed", "Smith"),
+                   (4, "Bo", '"open'), (5, "name", "job")]
     quoted = sorted(tuple(r) for r in loads.load_csv_quoted(spark, scratch_dir, table="landed_jobs")
                     .select("line_no", "name", "job").collect())
-    assert quoted == [(2, "Ana", "Engineer, tidal"), (2, "Cy", "Baker"), (5, "name", "job")]
+    assert quoted == [(2, "Ana", "Engineer, tidal"), (2, "Cy", "Baker"), (2, "Dee", "Potter"), (3, "Ed", "Smith"),
+                      (5, "name", "job")]
