@@ -26,6 +26,7 @@ from loadwright.functions import csvline
 from loadwright.operators import audit, joins
 from loadwright.plans import expected_sql as rs
 from loadwright.plans.conversions import load_time, stamp
+from loadwright.plans.layouts import sampled_hot_names
 from loadwright.session import run_folder
 from loadwright.sinks.tables import run_writes
 from loadwright.sources import landing
@@ -152,14 +153,19 @@ def loaded_per_table(ledger: DataFrame) -> DataFrame:
 
 
 def enrich_contacts_stream(spark: SparkSession, stream: DataFrame, people: DataFrame, out: str,
-                           checkpoint: str, restarts: int = 1) -> None:
-    """Continuously enrich contact lines with the first job of their name, into a Parquet folder."""
+                           checkpoint: str, restarts: int = 1, hot_keys: list | None = None) -> None:
+    """Continuously enrich contact lines with the first job of their name, into a Parquet folder.
+
+    ``hot_keys`` (frequent names, for example from a sample of lines already
+    landed) are joined through a bounded broadcast, as in batch enrichment.
+    """
     use_rocksdb_state(spark)
     parts = csvline.split_stripped(F.col("line"))
     contacts = _data_lines(stream, ["contacts"]).select(
         *landing.LINE_KEY, F.get(parts, 0).alias("name"), F.get(parts, 1).alias("email")
     )
-    enriched = joins.left_join_first(contacts, people.select("name", "job"), "name", order_by=["job"])
+    enriched = joins.left_join_first(contacts, people.select("name", "job"), "name", order_by=["job"],
+                                     hot_keys=hot_keys)
     _run(lambda: enriched.select(*landing.LINE_KEY, "name", "job", "email").writeStream.format("parquet")
          .option("path", out).outputMode("append"), checkpoint, restarts)
 
@@ -169,7 +175,8 @@ def stream_enrich_contacts(spark: SparkSession, folder: str, out: str | None = N
     out = out or run_folder(spark, "stream_enrich_contacts")
     stream = landing_stream(spark, _landing_glob(folder))
     people = landing.read_table(spark, folder, "person_jobs")
-    enrich_contacts_stream(spark, stream, people, f"{out}/data", f"{out}/_checkpoint")
+    hot = sampled_hot_names(spark, folder, "contacts")
+    enrich_contacts_stream(spark, stream, people, f"{out}/data", f"{out}/_checkpoint", hot_keys=hot)
     return spark.read.schema(
         "file_name STRING, line_no BIGINT, name STRING, job STRING, email STRING"
     ).parquet(f"{out}/data")

@@ -26,7 +26,8 @@ def test_streams_resume_without_loss_or_duplicates(spark, sf001, scratch_dir):
     streams.load_report_stream(spark, stream, registry, report, report + "_ckpt", restarts=0)
     # More files land, including rows repeated from the first delivery.
     second.unionByName(first.limit(500)).repartition(2).write.mode("append").parquet(source)
-    streams.enrich_contacts_stream(spark, stream, people, out, out + "_ckpt", restarts=2)
+    streams.enrich_contacts_stream(spark, stream, people, out, out + "_ckpt", restarts=2,
+                                   hot_keys=["Tamsel Vorrick"])
     streams.load_report_stream(spark, stream, registry, report, report + "_ckpt", restarts=1)
     expected = loads.load_enriched(spark, sf001).select("file_name", "line_no", "name", "job", "email")
     assert rows(spark.read.parquet(out)) == rows(expected)
