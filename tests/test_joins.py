@@ -122,3 +122,12 @@ def test_left_join_first_matches_brute_force(spark, left_rows, right_rows, split
         else:
             expected.append((k, v, None))
     assert sorted(map(tuple, out.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_frequent_keys_stay_bounded(spark):
+    df = spark.range(40000).select((F.col("id") % 40).cast("string").alias("k"))
+    assert joins.frequent_keys(df, "k", min_share=0.1, fraction=0.5) == []
+    hot = joins.frequent_keys(df, "k", min_share=0.02, fraction=0.5)
+    assert len(hot) <= 50 and set(hot) <= {str(i) for i in range(40)}
+    empty = spark.createDataFrame([], "k string")
+    assert joins.frequent_keys(empty, "k") == []
