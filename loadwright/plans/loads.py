@@ -33,6 +33,8 @@ from loadwright.sources.registry import declared_columns
 log = logging.getLogger(__name__)
 
 SOURCE_FILE = "_SOURCE_FILE"
+# Upper bound on distinct target tables in one load, a guard against misnamed files.
+MAX_TARGET_TABLES = 10000
 LOAD_COUNTS_SCHEMA = "table_name STRING, files BIGINT, data_lines BIGINT, rows_appended BIGINT, rows_rejected BIGINT"
 LOAD_TIME = "_RAWTIMESTAMP"
 
@@ -265,12 +267,17 @@ def load_files(
     counts.
     """
     files = landing.for_tables(lines.select("file_name").distinct(), None)
-    offenders = files.join(registry.select("table_name"), "table_name", "left_anti")
-    if offenders.limit(1).count():
-        sample = [f"{r.file_name} -> {r.table_name}" for r in offenders.limit(20).collect()]
+    known = registry.select("table_name", F.lit(True).alias("_registered"))
+    routes = files.select("table_name").distinct().join(known, "table_name", "left")
+    routed = routes.limit(MAX_TARGET_TABLES + 1).collect()
+    if len(routed) > MAX_TARGET_TABLES:
+        raise ValueError(f"files route to more than {MAX_TARGET_TABLES} tables; check the file names")
+    if any(r._registered is None for r in routed):
+        offenders = files.join(registry.select("table_name"), "table_name", "left_anti").limit(20).collect()
+        sample = [f"{r.file_name} -> {r.table_name}" for r in offenders]
         raise ValueError(f"files route to unregistered tables, nothing loaded: {sample}")
     at = load_time(at)
-    present = {r.table_name for r in files.select("table_name").distinct().collect()}
+    present = {r.table_name for r in routed}
     schemas = {t: c for t, c in declared_columns(registry).items() if t in present}
     if not schemas:
         return spark.createDataFrame([], LOAD_COUNTS_SCHEMA)
