@@ -71,3 +71,22 @@ def test_json_and_csv_writers_round_trip(spark, scratch_dir):
     assert any('"job":null' in r.value for r in raw)
     lines = [r.value for r in files.csv_lines(df).collect()]
     assert lines == ['"Ana, ""x""",', 'Zoë,"line\nbreak"', ", pad "]
+
+
+def test_failed_swap_puts_the_old_table_back(spark, monkeypatch):
+    from pyspark.sql import SparkSession
+
+    name = f"{run_database(spark, 'test')}.t"
+    tables.replace_table(spark.createDataFrame([(1,)], "v int"), name)
+    real_sql = SparkSession.sql
+
+    def failing_sql(self, query, *args, **kwargs):
+        if "__incoming_" in query and "RENAME TO" in query:
+            raise RuntimeError("rename failed")
+        return real_sql(self, query, *args, **kwargs)
+
+    monkeypatch.setattr(SparkSession, "sql", failing_sql)
+    with pytest.raises(RuntimeError, match="rename failed"):
+        tables.replace_table(spark.createDataFrame([(2,)], "v int"), name)
+    monkeypatch.setattr(SparkSession, "sql", real_sql)
+    assert [r.v for r in spark.table(name).collect()] == [1]
