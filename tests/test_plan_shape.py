@@ -1,5 +1,7 @@
 """Physical plans: no Python evaluation, pruned and pushed-down scans, one shuffle where one is enough."""
 
+import inspect
+
 import pytest
 
 from loadwright.plans import audits, conversions, enrichment, parsing
@@ -47,3 +49,22 @@ def test_first_match_reduces_right_side_before_join(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert "partial_min" in text
+
+
+READ_ONLY_JOBS = [
+    getattr(m, n)
+    for m in (audits, conversions, enrichment, parsing)
+    for n in dir(m)
+    if not n.startswith("_")
+    and n not in ("quarantine_rejects",)
+    and inspect.isfunction(getattr(m, n))
+    and getattr(m, n).__module__ == m.__name__
+    and list(inspect.signature(getattr(m, n)).parameters)[:2] == ["spark", "folder"]
+]
+
+
+@pytest.mark.parametrize("job", READ_ONLY_JOBS, ids=lambda j: j.__name__)
+def test_every_read_only_job_stays_in_the_jvm(spark, sf001, job):
+    text = plan(job(spark, sf001))
+    for node in ("EvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas", "MapInArrow"):
+        assert node not in text
