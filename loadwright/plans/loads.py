@@ -215,12 +215,15 @@ def load_staged(
     at: dt.datetime,
     mode: str = "append",
     parallelism: int = 8,
+    on_unknown: str = "blank",
 ) -> None:
     """Write each table's accepted lines, typed by its declared columns, plus the load time.
 
     ``mode='append'`` appends; ``mode='replace_files'`` keeps a source-file
     partition column and overwrites exactly the files being loaded, so a rerun
     never doubles a file's rows.  Tables are written by concurrent jobs.
+    A declared type the loader does not know gives '' (``on_unknown='blank'``)
+    or stops the load before any write (``'error'``).
     """
 
     def writer(table: str, columns: list[tuple[str, str]]):
@@ -228,10 +231,11 @@ def load_staged(
         names = [n for n, _ in columns]
         name = f"{database}.{table}"
         if mode == "replace_files":
-            typed = audit.typed(part, columns, keep=[F.col("file_name").alias(SOURCE_FILE)])
+            typed = audit.typed(part, columns, keep=[F.col("file_name").alias(SOURCE_FILE)], on_unknown=on_unknown)
             rows = stamp(typed, at, LOAD_TIME).select(*names, LOAD_TIME, SOURCE_FILE)
             return lambda: replace_partitions(rows, name, [SOURCE_FILE])
-        return lambda: append_table(stamp(audit.typed(part, columns, keep=[]), at, LOAD_TIME), name)
+        typed = audit.typed(part, columns, keep=[], on_unknown=on_unknown)
+        return lambda: append_table(stamp(typed, at, LOAD_TIME), name)
 
     run_writes([writer(t, c) for t, c in schemas.items()], parallelism)
 
@@ -257,6 +261,7 @@ def load_files(
     database: str,
     at: dt.datetime | None = None,
     mode: str = "append",
+    on_unknown: str = "blank",
 ) -> DataFrame:
     """Load landing rows of registered tables into one typed table each; return per-table counts.
 
@@ -281,15 +286,18 @@ def load_files(
     schemas = {t: c for t, c in declared_columns(registry).items() if t in present}
     if not schemas:
         return spark.createDataFrame([], LOAD_COUNTS_SCHEMA)
+    unknown = [f"{t}.{n}: {ty}" for t, cols in schemas.items() for n, ty in cols if ty not in coerce.KNOWN_TYPES]
+    if unknown and on_unknown == "error":
+        raise ValueError(f"unknown declared type in {unknown}, nothing loaded")
     data = landing.skip_headers(landing.for_tables(lines, None))
     staged = stage_lines(data, schemas, run_folder(spark, "staged_lines"))
-    load_staged(staged, schemas, database, at, mode)
+    load_staged(staged, schemas, database, at, mode, on_unknown=on_unknown)
     counts = load_counts(files, staged)
     return counts
 
 
 def load_many(spark: SparkSession, folder: str, database: str | None = None,
-              at: dt.datetime | None = None, mode: str = "append") -> DataFrame:
+              at: dt.datetime | None = None, mode: str = "append", on_unknown: str = "blank") -> DataFrame:
     """Load every landed file of a registered table into one typed table each; per-table counts.
 
     Files are selected by their routed table's registry entry, then passed to
@@ -300,7 +308,7 @@ def load_many(spark: SparkSession, folder: str, database: str | None = None,
     registry = landing.read_table(spark, folder, "table_registry")
     lines = landing.for_tables(landing.read_table(spark, folder, "landing_lines"), None)
     lines = lines.join(registry.select("table_name"), "table_name", "left_semi").select("file_name", "line_no", "line")
-    return load_files(spark, lines, registry, database, at, mode)
+    return load_files(spark, lines, registry, database, at, mode, on_unknown)
 
 
 # Cutoff of the first incremental run: files first delivered after it are new.

@@ -184,3 +184,11 @@ def test_incremental_runs_chain_through_recorded_cutoff(spark, sf001):
     assert loads.last_cutoff(spark, database) is not None
     second = loads.incremental_load_new_arrivals(spark, sf001, database=database).collect()
     assert second == []
+
+
+def test_unknown_types_can_stop_the_load_when_planning(spark, sf001):
+    from loadwright.session import run_database
+
+    database = run_database(spark, "strict")
+    with pytest.raises(ValueError, match="unknown declared type"):
+        loads.load_many(spark, sf001, database, on_unknown="error")
