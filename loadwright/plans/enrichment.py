@@ -184,6 +184,9 @@ def name_variants(spark: SparkSession, folder: str) -> DataFrame:
 # --- Expected results as DuckDB SQL, one constant per job above ---------------
 
 _NULL_FIRST_MIN = "CASE WHEN bool_or({v} IS NULL) THEN NULL ELSE min({v}) END"
+# Name-bearing kinds and their field counts (staff has three fields, the others two).
+_NAME_KINDS = ["contacts", "jobs", "phones", "addresses", "staff"]
+_NAME_KIND_WIDTH = "CASE WHEN table_name = 'staff' THEN 3 ELSE 2 END"
 
 
 def _kinds_name_value(kinds: list[str]) -> str:
@@ -250,14 +253,14 @@ NAMES_WITH_SEVERAL_JOBS_SQL = (
     "HAVING count(DISTINCT job) + CAST(bool_or(job IS NULL) AS BIGINT) >= 2"
 )
 HOT_NAMES_SQL = (
-    f"WITH {rs.parsed_lines(['contacts', 'jobs', 'phones', 'addresses', 'staff'], 'CASE WHEN table_name = ' + chr(39) + 'staff' + chr(39) + ' THEN 3 ELSE 2 END')}, "
+    f"WITH {rs.parsed_lines(_NAME_KINDS, _NAME_KIND_WIDTH)}, "
     f"names AS (SELECT CASE WHEN table_name = 'staff' THEN {rs.field(2)} ELSE {rs.field(1)} END AS name "
     "FROM parsed WHERE reason IS NULL), counts AS (SELECT name, count(*) AS lines FROM names GROUP BY name), "
     "total AS (SELECT sum(lines) AS n FROM counts) "
     "SELECT name, lines, CAST(lines AS DOUBLE) / total.n AS share FROM counts, total WHERE lines >= 0.01 * total.n"
 )
 SPELLING_VARIANTS_OF_NAMES_SQL = (
-    f"WITH {rs.parsed_lines(['contacts', 'jobs', 'phones', 'addresses', 'staff'], 'CASE WHEN table_name = ' + chr(39) + 'staff' + chr(39) + ' THEN 3 ELSE 2 END')}, "
+    f"WITH {rs.parsed_lines(_NAME_KINDS, _NAME_KIND_WIDTH)}, "
     f"names AS (SELECT CASE WHEN table_name = 'staff' THEN {rs.field(2)} ELSE {rs.field(1)} END AS name "
     "FROM parsed WHERE reason IS NULL UNION ALL SELECT name FROM person_jobs), "
     "folded AS (SELECT name, lower(trim(replace(name, chr(160), ' '))) AS folded FROM names) "
