@@ -26,7 +26,13 @@ from loadwright.plans.layouts import LAYOUTS, kind_lines, kind_records, sampled_
 from loadwright.plans.conversions import load_time, stamp
 from loadwright.session import run_database, run_folder
 from loadwright.sinks import files as file_sinks
-from loadwright.sinks.tables import append_table, replace_partitions, replace_table, run_writes
+from loadwright.sinks.tables import (
+    append_table,
+    dynamic_partition_overwrite,
+    replace_partitions,
+    replace_table,
+    run_writes,
+)
 from loadwright.sources import landing
 from loadwright.sources.registry import declared_columns
 
@@ -237,7 +243,12 @@ def load_staged(
         typed = audit.typed(part, columns, keep=[], on_unknown=on_unknown)
         return lambda: append_table(stamp(typed, at, LOAD_TIME), name)
 
-    run_writes([writer(t, c) for t, c in schemas.items()], parallelism)
+    writes = [writer(t, c) for t, c in schemas.items()]
+    if mode == "replace_files":
+        with dynamic_partition_overwrite(staged.sparkSession):
+            run_writes(writes, parallelism)
+    else:
+        run_writes(writes, parallelism)
 
 
 def load_counts(files: DataFrame, staged: DataFrame) -> DataFrame:

@@ -17,8 +17,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +70,28 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     return retired
 
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_MODE_LOCK = threading.Lock()
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Make overwriting inserts replace only the partitions they write, for the block's duration.
+
+    Inserts into catalog tables take the overwrite mode from the session, not
+    from writer options.  Concurrent writers of one load run inside a single
+    such block, so no writer can see the mode switched back under it.
+    """
+    with _MODE_LOCK:
+        previous = spark.conf.get(_OVERWRITE_MODE)
+        spark.conf.set(_OVERWRITE_MODE, "dynamic")
+    try:
+        yield
+    finally:
+        with _MODE_LOCK:
+            spark.conf.set(_OVERWRITE_MODE, previous)
+
+
 def replace_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
     """Overwrite just the partitions that ``df`` holds rows for; create the table if missing."""
     spark = df.sparkSession
@@ -75,15 +99,11 @@ def replace_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) ->
         df.write.format("parquet").partitionBy(*partition_by).saveAsTable(name)
         return
     ordered = df.select(*spark.table(name).columns)
-    # Inserts into catalog tables take the overwrite mode from the session, not
-    # from writer options, so it is set for the duration of this insert only.
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
+    if spark.conf.get(_OVERWRITE_MODE).lower() == "dynamic":
+        ordered.write.insertInto(name, overwrite=True)
+        return
+    with dynamic_partition_overwrite(spark):
         ordered.write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
 
 
 def rewrite_table(spark: SparkSession, name: str, transform) -> str | None:

@@ -192,3 +192,23 @@ def test_unknown_types_can_stop_the_load_when_planning(spark, sf001):
     database = run_database(spark, "strict")
     with pytest.raises(ValueError, match="unknown declared type"):
         loads.load_many(spark, sf001, database, on_unknown="error")
+
+
+def test_reloading_one_file_keeps_the_other_files(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from loadwright.session import run_database
+    from loadwright.sources import landing
+
+    database = run_database(spark, "per_file")
+    registry = landing.read_table(spark, sf001, "table_registry")
+    lines = landing.read_table(spark, sf001, "landing_lines")
+    contacts = landing.for_tables(lines, ["contacts"]).select("file_name", "line_no", "line")
+    files = sorted(r.file_name for r in contacts.select("file_name").distinct().collect())
+    assert len(files) >= 2
+    for name in files + files[:1]:
+        loads.load_files(spark, contacts.where(F.col("file_name") == name), registry, database, mode="replace_files")
+    per_file = {r[0]: r[1] for r in spark.table(f"{database}.contacts").groupBy(loads.SOURCE_FILE).count().collect()}
+    expected = {r.file_name: r.n for r in landing.records(spark, sf001, "contacts", ["name", "email"])
+                .groupBy("file_name").agg(F.count("*").alias("n")).collect()}
+    assert per_file == expected

@@ -90,3 +90,19 @@ def test_failed_swap_puts_the_old_table_back(spark, monkeypatch):
         tables.replace_table(spark.createDataFrame([(2,)], "v int"), name)
     monkeypatch.setattr(SparkSession, "sql", real_sql)
     assert [r.v for r in spark.table(name).collect()] == [1]
+
+
+def test_concurrent_partition_replaces_keep_other_partitions(spark):
+    database = run_database(spark, "test")
+    names = [f"{database}.t{i}" for i in range(6)]
+    for n in names:
+        tables.replace_partitions(spark.createDataFrame([(1, "a"), (2, "b")], "v int, src string"), n, ["src"])
+    writes = [
+        (lambda n=n: tables.replace_partitions(spark.createDataFrame([(9, "a")], "v int, src string"), n, ["src"]))
+        for n in names
+    ]
+    with tables.dynamic_partition_overwrite(spark):
+        tables.run_writes(writes, parallelism=6)
+    for n in names:
+        assert sorted(tuple(r) for r in spark.table(n).collect()) == [(2, "b"), (9, "a")]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
