@@ -72,6 +72,7 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _MODE_LOCK = threading.Lock()
+_STANDALONE_LOCK = threading.Lock()
 
 
 @contextmanager
@@ -93,7 +94,12 @@ def dynamic_partition_overwrite(spark: SparkSession):
 
 
 def replace_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
-    """Overwrite just the partitions that ``df`` holds rows for; create the table if missing."""
+    """Overwrite just the partitions that ``df`` holds rows for; create the table if missing.
+
+    Inside ``dynamic_partition_overwrite`` many calls may run at once.  Outside
+    it, each call switches the session's mode for its own insert, and such
+    calls run one at a time.
+    """
     spark = df.sparkSession
     if not table_exists(spark, name):
         df.write.format("parquet").partitionBy(*partition_by).saveAsTable(name)
@@ -102,7 +108,7 @@ def replace_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) ->
     if spark.conf.get(_OVERWRITE_MODE).lower() == "dynamic":
         ordered.write.insertInto(name, overwrite=True)
         return
-    with dynamic_partition_overwrite(spark):
+    with _STANDALONE_LOCK, dynamic_partition_overwrite(spark):
         ordered.write.insertInto(name, overwrite=True)
 
 
