@@ -212,3 +212,24 @@ def test_reloading_one_file_keeps_the_other_files(spark, sf001):
     expected = {r.file_name: r.n for r in landing.records(spark, sf001, "contacts", ["name", "email"])
                 .groupBy("file_name").agg(F.count("*").alias("n")).collect()}
     assert per_file == expected
+
+
+def test_header_mismatch_on_built_rows(spark, scratch_dir):
+    import os
+
+    # Made-up landed files: a BOM header and a CRLF header (both fine), a wrong
+    # header, a registered file without line 1, and an unregistered file.
+    lines = [
+        ("jobs_1.csv", 1, "\ufeffname,job"), ("jobs_1.csv", 2, "a,b"),
+        ("jobs_2.csv", 1, "name,job\r"),
+        ("jobs_3.csv", 1, "Name,Job"),
+        ("jobs_4.csv", 2, "c,d"),
+        ("notes_1.txt", 1, "text"),
+    ]
+    registry = [("jobs", '{"name": "STRING", "job": "STRING"}')]
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(
+        os.path.join(scratch_dir, "landing_lines.parquet"))
+    spark.createDataFrame(registry, "table_name string, columns string").write.parquet(
+        os.path.join(scratch_dir, "table_registry.parquet"))
+    got = sorted(tuple(r) for r in audits.header_mismatch(spark, scratch_dir).collect())
+    assert got == [("jobs_3.csv", "jobs", "Name,Job", "name,job"), ("jobs_4.csv", "jobs", None, "name,job")]
