@@ -233,3 +233,28 @@ def test_header_mismatch_on_built_rows(spark, scratch_dir):
         os.path.join(scratch_dir, "table_registry.parquet"))
     got = sorted(tuple(r) for r in audits.header_mismatch(spark, scratch_dir).collect())
     assert got == [("jobs_3.csv", "jobs", "Name,Job", "name,job"), ("jobs_4.csv", "jobs", None, "name,job")]
+
+
+def test_missing_files_both_sides_on_built_rows(spark, scratch_dir):
+    import datetime as dt
+    import os
+
+    utc = dt.timezone.utc
+    # Made-up delivery log and landing rows: one file on both sides, one only
+    # announced (twice), one only landed.
+    arrivals = [
+        ("both.csv", dt.datetime(2025, 1, 2, tzinfo=utc), 5, None),
+        ("announced_only.csv", dt.datetime(2025, 3, 1, tzinfo=utc), 5, "sftp-north"),
+        ("announced_only.csv", dt.datetime(2025, 2, 1, tzinfo=utc), 5, "sftp-north"),
+    ]
+    lines = [("both.csv", 1, "h"), ("landed_only.csv", 1, "h"), ("landed_only.csv", 1, "h")]
+    spark.createDataFrame(arrivals, "file_name string, arrived_at timestamp, byte_size long, sender string").write.parquet(
+        os.path.join(scratch_dir, "file_arrivals.parquet"))
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(
+        os.path.join(scratch_dir, "landing_lines.parquet"))
+    got = {r.file_name: (r.side, r.first_arrival) for r in audits.missing_files(spark, scratch_dir).collect()}
+    assert set(got) == {"announced_only.csv", "landed_only.csv"}
+    assert got["landed_only.csv"] == ("not_announced", None)
+    side, first = got["announced_only.csv"]
+    assert side == "not_landed"
+    assert first.replace(tzinfo=None) == dt.datetime(2025, 2, 1)
