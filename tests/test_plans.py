@@ -258,3 +258,22 @@ def test_missing_files_both_sides_on_built_rows(spark, scratch_dir):
     side, first = got["announced_only.csv"]
     assert side == "not_landed"
     assert first.replace(tzinfo=None) == dt.datetime(2025, 2, 1)
+
+
+def test_redelivered_files_on_built_rows(spark, scratch_dir):
+    import datetime as dt
+    import os
+
+    utc = dt.timezone.utc
+    t1, t2, t3 = (dt.datetime(2025, 1, d, tzinfo=utc) for d in (1, 2, 3))
+    # Made-up delivery log: a delivery recorded twice in full counts once.
+    rows = [
+        ("once.csv", t1, 10, "a"), ("once.csv", t1, 10, "a"),
+        ("twice.csv", t1, 10, "a"), ("twice.csv", t3, 12, None),
+        ("thrice.csv", t1, 7, "b"), ("thrice.csv", t2, 7, "b"), ("thrice.csv", t3, 7, "b"),
+    ]
+    spark.createDataFrame(rows, "file_name string, arrived_at timestamp, byte_size long, sender string").write.parquet(
+        os.path.join(scratch_dir, "file_arrivals.parquet"))
+    got = {r.file_name: (r.deliveries, r.first_arrival.day, r.last_arrival.day, r.sizes)
+           for r in audits.redelivered_files(spark, scratch_dir).collect()}
+    assert got == {"twice.csv": (2, 1, 3, 2), "thrice.csv": (3, 1, 3, 1)}
