@@ -19,8 +19,10 @@ from loadwright.sources import landing
 
 # Rows per block when a co-group list sorted by (file_name, line_no) is built in parallel.
 LINE_BLOCK = 1 << 16
-# Leading characters per block when a co-group list of text values is built in parallel.
-VALUE_BLOCK_CHARS = 2
+# Leading characters per block when a co-group list of text values is built in
+# parallel; long enough to separate the values of one name, which often share
+# a stem (a person's email addresses, say).
+VALUE_BLOCK_CHARS = 16
 
 
 def _by_file_block(df: DataFrame):

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from loadwright.functions import coerce, csvline
 from loadwright.operators import audit, joins
 from loadwright.plans import expected_sql as rs
+from loadwright.plans.enrichment import VALUE_BLOCK_CHARS
 from loadwright.plans.layouts import LAYOUTS, kind_lines, kind_records, sampled_hot_names
 from loadwright.plans.conversions import load_time, stamp
 from loadwright.session import run_database, run_folder
@@ -166,7 +167,7 @@ def cogroup_jobs_file_table(spark: SparkSession, folder: str, table: str | None
         "file_jobs": kind_records(spark, folder, "jobs").select("name", "job"),
         "table_jobs": _people(spark, folder),
     }
-    grouped = joins.cogroup(inputs, "name", block=lambda df: F.substring(F.col("job"), 1, 2))
+    grouped = joins.cogroup(inputs, "name", block=lambda df: F.substring(F.col("job"), 1, VALUE_BLOCK_CHARS))
     append_table(joins.values_only(grouped, ["file_jobs", "table_jobs"], "job"), target)
     return spark.table(target)
 
