@@ -31,6 +31,7 @@ SHINGLE_WORDS = 5
 BANDS = 40
 ROWS = 6
 NEIGHBOURS = 8
+MARKS = 1 << 24
 
 _BLOCK = 1 << 15
 
@@ -167,6 +168,20 @@ def _confirm(width: int, threshold: int):
     return run
 
 
+def _only_marked(texts: DataFrame, wanted: DataFrame, space: Workspace) -> DataFrame:
+    """The texts whose ids are in ``wanted``, and a few others, without a shuffle of all texts.
+
+    Ids are marked in a bitmap of ``MARKS`` bits, 64 to a row, so what is
+    broadcast has a fixed size.  An exact join follows; the fuller the bitmap,
+    the more texts reach it.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    marked = wanted.select(F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit"))
+    marks = space.keep(marked.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")))
+    placed = texts.select("id", "text", F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit"))
+    return placed.join(F.broadcast(marks), "word").where("(bits & shiftleft(1L, bit)) <> 0").select("id", "text")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -216,8 +231,7 @@ def near_duplicates(
 
     def confirmed(candidates: DataFrame) -> DataFrame:
         candidates = space.keep(candidates)
-        wanted = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct()
-        some = space.keep(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]))
+        some = _only_marked(texts, candidates.select(F.col("a").alias("id")).union(candidates.select("b")), space)
         left = some.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
         right = some.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
         both = candidates.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
