@@ -88,7 +88,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], carry: list[str], redir
     space = Workspace(pages.sparkSession, "urls")
     links = page_links(pages, url_column, html_column)
     if redirects is not None:
-        links = links.union(redirects.select(address_of(F.col("a")), address_of(F.col("b"))).dropna())
+        links = links.union(redirects.select(address_of(F.col("a")).alias("a"), address_of(F.col("b")).alias("b")).dropna())
     groups = space.keep(connected_components(space.keep(links), space))
     decided = best_rule(host_of(F.col("node")), path_of(F.col("node")), rules).getField("verdict")
     spread = groups.groupBy("component").agg(F.min(decided).alias("group_verdict"))
