@@ -133,13 +133,16 @@ _NAMED_MONTH = r"_([0-9]{4})_([0-9]{2})_"
 
 
 def late_arrivals(spark: SparkSession, folder: str, min_months: int = 2) -> DataFrame:
-    """Announced files first delivered at least ``min_months`` calendar months after the month in their name."""
+    """Announced files first delivered at least ``min_months`` calendar months after the month in their name.
+
+    A name with a month such as 13 names no month and is left out.
+    """
     arrivals = landing.read_table(spark, folder, "file_arrivals")
     first = arrivals.groupBy("file_name").agg(F.min("arrived_at").alias("first_arrival"))
     year = F.regexp_extract("file_name", _NAMED_MONTH, 1)
     month = F.regexp_extract("file_name", _NAMED_MONTH, 2)
     dated = first.where(F.col("file_name").rlike(_NAMED_MONTH)).withColumn(
-        "named_month", F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
+        "named_month", F.when(month.between("01", "12"), F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
     )
     arrival_utc = F.to_utc_timestamp(F.col("first_arrival"), F.current_timezone())
     late = (F.year(arrival_utc) * 12 + F.month(arrival_utc)) - (F.year("named_month") * 12 + F.month("named_month"))

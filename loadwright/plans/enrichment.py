@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loadwright.functions import csvline
 from loadwright.operators import joins, profile
 from loadwright.plans import expected_sql as rs
-from loadwright.plans.layouts import LAYOUTS, kind_records, name_records, sampled_hot_names
+from loadwright.plans.layouts import LAYOUTS, NAME_FIELD, kind_records, name_records, sampled_hot_names
 from loadwright.sources import landing
 
 # Rows per block when a co-group list sorted by (file_name, line_no) is built in parallel.
@@ -121,7 +121,8 @@ def consumption_with_continent(spark: SparkSession, folder: str) -> DataFrame:
 def enrichment_match_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per contacts file: lines whose name has a person_jobs row, lines without, distinct misses."""
     lines = landing.landed_lines(spark, folder, ["contacts"])
-    named = lines.select("file_name", csvline.first_field(F.replace(F.col("line"), F.lit('"'), F.lit(""))).alias("name"))
+    # The line number lets the lines of one hot name in one file spread over many tasks.
+    named = lines.select("file_name", "line_no", csvline.first_field(F.replace(F.col("line"), F.lit('"'), F.lit(""))).alias("name"))
     known = landing.read_table(spark, folder, "person_jobs").select(F.col("name").alias("_kname")).distinct()
     hot = sampled_hot_names(spark, folder, "contacts")
     flagged = joins.split_left_join(named, known.withColumn("_known", F.lit(True)), "name", "_kname", hot).select(
@@ -166,8 +167,7 @@ def name_variants(spark: SparkSession, folder: str) -> DataFrame:
     per folded name with at least two spellings: how many spellings, how many
     rows carry it, and the smallest and largest spelling.
     """
-    kinds = ["contacts", "jobs", "phones", "addresses", "staff"]
-    names = name_records(spark, folder, kinds).select("name").unionByName(
+    names = name_records(spark, folder, list(NAME_FIELD)).select("name").unionByName(
         landing.read_table(spark, folder, "person_jobs").select("name")
     )
     folded = names.withColumn("folded", normalized_name(F.col("name")))
@@ -189,6 +189,7 @@ _NULL_FIRST_MIN = "CASE WHEN bool_or({v} IS NULL) THEN NULL ELSE min({v}) END"
 # Name-bearing kinds and their field counts (staff has three fields, the others two).
 _NAME_KINDS = ["contacts", "jobs", "phones", "addresses", "staff"]
 _NAME_KIND_WIDTH = "CASE WHEN table_name = 'staff' THEN 3 ELSE 2 END"
+_NAME_OR_SIGNUP_WIDTH = "CASE table_name WHEN 'staff' THEN 3 WHEN 'signups' THEN 9 ELSE 2 END"
 
 
 def _kinds_name_value(kinds: list[str]) -> str:
@@ -262,8 +263,8 @@ HOT_NAMES_SQL = (
     "SELECT name, lines, CAST(lines AS DOUBLE) / total.n AS share FROM counts, total WHERE lines >= 0.01 * total.n"
 )
 SPELLING_VARIANTS_OF_NAMES_SQL = (
-    f"WITH {rs.parsed_lines(_NAME_KINDS, _NAME_KIND_WIDTH)}, "
-    f"names AS (SELECT CASE WHEN table_name = 'staff' THEN {rs.field(2)} ELSE {rs.field(1)} END AS name "
+    f"WITH {rs.parsed_lines([*_NAME_KINDS, 'signups'], _NAME_OR_SIGNUP_WIDTH)}, "
+    f"names AS (SELECT CASE WHEN table_name IN ('staff', 'signups') THEN {rs.field(2)} ELSE {rs.field(1)} END AS name "
     "FROM parsed WHERE reason IS NULL UNION ALL SELECT name FROM person_jobs), "
     "folded AS (SELECT name, lower(trim(replace(name, chr(160), ' '))) AS folded FROM names) "
     "SELECT folded, count(DISTINCT name) AS spellings, count(*) AS rows, min(name) AS first_spelling, "

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,6 @@ from loadwright.sources.registry import declared_columns
 log = logging.getLogger(__name__)
 
 SOURCE_FILE = "_SOURCE_FILE"
-# Upper bound on distinct target tables in one load, a guard against misnamed files.
-MAX_TARGET_TABLES = 10000
 LOAD_COUNTS_SCHEMA = "table_name STRING, files BIGINT, data_lines BIGINT, rows_appended BIGINT, rows_rejected BIGINT"
 LOAD_TIME = "_RAWTIMESTAMP"
 
@@ -56,8 +55,7 @@ def land_files(spark: SparkSession, paths: str | list[str], folder: str) -> Data
     rows = landing.read_text_lines(spark, paths)
     target = f"{folder.rstrip('/')}/landing_lines.parquet"
     rows.write.mode("append").parquet(target)
-    names = [r.file_name for r in rows.select("file_name").distinct().collect()]
-    return spark.read.parquet(target).where(F.col("file_name").isin(names))
+    return spark.read.parquet(target).join(rows.select("file_name").distinct(), "file_name", "left_semi")
 
 
 def _target(spark: SparkSession, table: str | None, label: str, name: str) -> str:
@@ -284,20 +282,18 @@ def load_files(
     counts.
     """
     files = landing.for_tables(lines.select("file_name").distinct(), None)
-    known = registry.select("table_name", F.lit(True).alias("_registered"))
-    routes = files.select("table_name").distinct().join(known, "table_name", "left")
-    routed = routes.limit(MAX_TARGET_TABLES + 1).collect()
-    if len(routed) > MAX_TARGET_TABLES:
-        raise ValueError(f"files route to more than {MAX_TARGET_TABLES} tables; check the file names")
-    if any(r._registered is None for r in routed):
-        offenders = files.join(registry.select("table_name"), "table_name", "left_anti").limit(20).collect()
+    offenders = files.join(registry.select("table_name"), "table_name", "left_anti").limit(20).collect()
+    if offenders:
         sample = [f"{r.file_name} -> {r.table_name}" for r in offenders]
         raise ValueError(f"files route to unregistered tables, nothing loaded: {sample}")
     at = load_time(at)
-    present = {r.table_name for r in routed}
+    present = {r.table_name for r in registry.join(files, "table_name", "left_semi").select("table_name").collect()}
     schemas = {t: c for t, c in declared_columns(registry).items() if t in present}
     if not schemas:
         return spark.createDataFrame([], LOAD_COUNTS_SCHEMA)
+    unfit = [t for t in schemas if not re.fullmatch(r"[A-Za-z0-9_]+", t)]
+    if unfit:
+        raise ValueError(f"the catalog takes no table of these names, nothing loaded: {unfit}")
     unknown = [f"{t}.{n}: {ty}" for t, cols in schemas.items() for n, ty in cols if ty not in coerce.KNOWN_TYPES]
     if unknown and on_unknown == "error":
         raise ValueError(f"unknown declared type in {unknown}, nothing loaded")

@@ -23,29 +23,42 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.session import new_token
 
 
 def quote_name(name: str) -> str:
     """Backtick-quote each part of a dotted table name."""
-    return ".".join(f"`{part}`" for part in name.split("."))
+    return ".".join(f"`{part.strip('`')}`" for part in name.split("."))
+
+
+def create_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+    """Create an empty table for rows like ``df``.
+
+    A first write that is stopped part-way then leaves a table that the next
+    run can write to, not a folder in the way of creating one.
+    """
+    columns = ", ".join(f"{quote_name_part(f.name)} {f.dataType.simpleString()}" for f in df.schema)
+    parts = ", ".join(quote_name_part(c) for c in partition_by)
+    clause = f" PARTITIONED BY ({parts})" if partition_by else ""
+    df.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({columns}) USING parquet{clause}")
+
+
+def quote_name_part(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+    return spark.catalog.tableExists(quote_name(name))
 
 
 def append_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows, creating the table if it is missing; columns are matched by name."""
     spark = df.sparkSession
-    if table_exists(spark, name):
-        df.write.mode("append").saveAsTable(name)
-        return
-    writer = df.write.format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    if not table_exists(spark, name):
+        create_table(df, name, partition_by)
+    df.select(*(F.col(quote_name_part(c)) for c in spark.table(quote_name(name)).columns)).write.insertInto(quote_name(name))
 
 
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str | None:
@@ -56,7 +69,7 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(staging)
+    writer.saveAsTable(quote_name(staging))
     retired = None
     if table_exists(spark, name):
         retired = f"{name}__replaced_{token}"
@@ -102,14 +115,13 @@ def replace_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) ->
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
-        df.write.format("parquet").partitionBy(*partition_by).saveAsTable(name)
-        return
-    ordered = df.select(*spark.table(name).columns)
+        create_table(df, name, partition_by)
+    ordered = df.select(*(F.col(quote_name_part(c)) for c in spark.table(quote_name(name)).columns))
     if spark.conf.get(_OVERWRITE_MODE).lower() == "dynamic":
-        ordered.write.insertInto(name, overwrite=True)
+        ordered.write.insertInto(quote_name(name), overwrite=True)
         return
     with _STANDALONE_LOCK, dynamic_partition_overwrite(spark):
-        ordered.write.insertInto(name, overwrite=True)
+        ordered.write.insertInto(quote_name(name), overwrite=True)
 
 
 def rewrite_table(spark: SparkSession, name: str, transform) -> str | None:
@@ -118,7 +130,7 @@ def rewrite_table(spark: SparkSession, name: str, transform) -> str | None:
     The new rows are written in full before the table is swapped, so a failed
     run leaves the former rows in place.
     """
-    return replace_table(transform(spark.table(name)), name)
+    return replace_table(transform(spark.table(quote_name(name))), name)
 
 
 def run_writes(writes: Sequence[Callable[[], object]], parallelism: int = 4) -> None:

@@ -148,22 +148,26 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Line numbers are exact without pulling a file into one task: each split
     numbers its own rows, and a split's offset is the number of lines in the
     earlier splits of the same file, computed from one small row per split.
+    Only a line feed ends a line; a carriage return stays part of it.  Files of
+    one name in several folders are numbered apart; as landing rows are known
+    by file name, land such deliveries into separate folders.
     """
     raw = (
-        spark.read.text(paths)
+        spark.read.text(paths, lineSep="\n")
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block_start"),
         )
         .withColumn("row_id", F.monotonically_increasing_id())
     )
-    splits = raw.groupBy("file_name", "block_start").agg(
+    splits = raw.groupBy("path", "block_start").agg(
         F.min("row_id").alias("first_id"), F.count("*").alias("n")
     )
-    earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    return raw.join(offsets, ["file_name", "block_start"]).select(
+    return raw.join(offsets, ["path", "block_start"]).select(
         "file_name",
         (F.col("row_id") - F.col("first_id") + F.col("offset") + 1).alias("line_no"),
         "line",
