@@ -80,6 +80,9 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
         if retired is not None:
             spark.sql(f"ALTER TABLE {quote_name(retired)} RENAME TO {quote_name(name)}")
         raise
+    if partition_by:
+        # A renamed table does not know its partitions until the catalog looks for them.
+        spark.catalog.recoverPartitions(quote_name(name))
     return retired
 
 
