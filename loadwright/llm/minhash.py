@@ -7,11 +7,17 @@ coordinate of the signature.  Two permutations thus give all coordinates.
 Bands of coordinates bring similar documents together, and every link is
 confirmed on the full shingle sets.
 
-Nothing grows with the square of a group.  Documents with equal sets are one
-class from the start.  Within a band, a class is paired only with its nearest
+Large groups do not become all their pairs.  Documents with equal sets are one
+class from the start.  Within a band, a class is first paired with its nearest
 neighbours in sorted order; range partitioning splits a band that many
 documents share.  The strongest pair of each class is confirmed first, and of
 the other pairs only those whose ends are still in different groups.
+
+That leaves bands with more classes than a class has neighbours.  Where such a
+band still holds several groups, all classes outside its largest group are
+compared with the whole band by their signatures, block by block, and what
+looks similar is confirmed.  A band whose classes are all in one group already
+needs no more comparisons.
 """
 
 from __future__ import annotations
@@ -31,6 +37,7 @@ SHINGLE_WORDS = 5
 BANDS = 40
 ROWS = 6
 NEIGHBOURS = 8
+BLOCK_CLASSES = 2048
 MARKS = 1 << 24
 
 _BLOCK = 1 << 15
@@ -87,7 +94,9 @@ def signatures(text: np.ndarray, hashes: np.ndarray, count: int, coordinates: in
     return out.T
 
 
-def _sketch(width: int, bands: int, rows: int):
+def _sketch(width: int, coordinates_kept: int):
+    """Size, digests and signature of each text; one byte of a coordinate is enough to compare it."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
@@ -98,48 +107,163 @@ def _sketch(width: int, bands: int, rows: int):
                 if len(text):
                     digests[0, text[heads]] = np.add.reduceat(mix(hashes), heads)
                     digests[1, text[heads]] = np.bitwise_xor.reduceat(mix(hashes * np.uint64(3)), heads)
-                coordinates = signatures(text, hashes, part.count, bands * rows).reshape(part.count, bands, rows)
-                keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (part.count, bands))
-                for row in range(rows):
-                    keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + coordinates[:, :, row])
-                flat = pa.array(keys.reshape(-1).view(np.int64))
+                coordinates = np.ascontiguousarray(signatures(text, hashes, part.count, coordinates_kept).astype(np.uint8))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(part.first, part.count),
                         pa.array(sizes.astype(np.int64)),
                         pa.array(digests[0].view(np.int64)),
                         pa.array(digests[1].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(part.count + 1) * bands, pa.int32()), flat),
+                        pa.array([row.tobytes() for row in coordinates], pa.binary()),
                     ],
-                    names=["id", "n_shingles", "digest", "digest_2", "bands"],
+                    names=["id", "n_shingles", "digest", "digest_2", "signature"],
                 )
 
     return run
 
 
+def _signature_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def _bands(bands: int, rows: int):
+    """One row for each class and band, with a key that classes of equal coordinates in that band share."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            coordinates = _signature_matrix(batch.column(2)).reshape(-1, bands, rows)
+            keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), coordinates.shape[:2])
+            for row in range(rows):
+                keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + coordinates[:, :, row])
+            repeated = [np.repeat(batch.column(i).to_numpy(), bands) for i in (1, 0)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys.reshape(-1).view(np.int64), *repeated)], names=["band", "n_shingles", "id"])
+
+    return run
+
+
 def _neighbours(threshold: int, reach: int):
     """Pairs of classes within ``reach`` places of each other in one band, in a stream sorted by band.
 
-    Pairs whose set sizes alone rule the similarity out are left out.
+    Pairs whose set sizes alone rule the similarity out are left out.  Rows
+    without ``b`` list the classes of bands that were not compared in full:
+    those of more than ``reach`` + 1 classes, and the first and last band of a
+    stream, which other streams may continue.
     """
 
+    def pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        none = pa.nulls(len(a), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), none, none], names=["a", "b", "band", "n_shingles"])
+
+    def members(rows: np.ndarray) -> pa.RecordBatch:
+        band, size, node = (pa.array(x) for x in rows)
+        return pa.RecordBatch.from_arrays([node, pa.nulls(len(node), pa.int64()), band, size], names=["a", "b", "band", "n_shingles"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = np.zeros((3, 0), np.int64)
+        opening = None
         for batch in batches:
+            if not batch.num_rows:
+                continue
             rows = np.concatenate([carried, np.stack([batch.column(i).to_numpy() for i in range(3)])], axis=1)
             band, size, node = rows
+            known = carried.shape[1]
+            opening = band[0] if opening is None else opening
             for back in range(1, min(reach, len(band) - 1) + 1):
-                later = np.arange(max(back, carried.shape[1]), len(band))
+                later = np.arange(max(back, known), len(band))
                 earlier = later - back
                 near = (band[later] == band[earlier]) & (100 * np.minimum(size[later], size[earlier]) >= threshold * np.maximum(size[later], size[earlier]))
-                a, b = node[earlier[near]], node[later[near]]
-                if len(a):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-            carried = rows[:, -reach:]
+                if near.any():
+                    yield pairs(node[earlier[near]], node[later[near]])
+            beyond = np.zeros(len(band), bool)
+            beyond[reach:] = band[reach:] == band[:-reach]
+            listed = beyond | (band == opening)
+            listed[:known] = False
+            starts = beyond.copy()
+            starts[1:] &= ~(beyond[:-1] & (band[1:] == band[:-1]))
+            starts[:known] = False
+            listed[(np.flatnonzero(starts)[:, None] - np.arange(1, reach + 1)).reshape(-1)] = True
+            if listed.any():
+                yield members(rows[:, listed])
+            carried = rows[:, -reach - 1 :]
+        if opening is not None:
+            yield members(carried[:, carried[0] == carried[0, -1]])
 
     return run
 
 
+def _alike(threshold: int, best_only: bool):
+    """Pairs of one block whose signatures allow the similarity: strays with classes of other groups.
+
+    The signatures may fall six standard deviations short of the threshold.
+    With ``best_only``, two groups give one pair, the most alike.
+    """
+
+    def run(block: pa.Table) -> pa.Table:
+        node, group, size, stray = (block.column(name).to_numpy() for name in ("id", "label", "n_shingles", "stray"))
+        signature = np.ascontiguousarray(_signature_matrix(block.column("signature")).T)
+        count, share = len(signature), threshold / 100
+        least = count * share - 6 * np.sqrt(count * share * (1 - share))
+        others = np.flatnonzero(~stray)
+        found = [np.zeros((5, 0), np.int64)]
+        for some in np.array_split(np.flatnonzero(stray), max(1, int(stray.sum()) // 256)):
+            equal = np.zeros((len(some), len(others)), np.uint16)
+            for coordinate in signature:
+                equal += coordinate[some][:, None] == coordinate[others]
+            smaller, larger = np.minimum(size[some][:, None], size[others]), np.maximum(size[some][:, None], size[others])
+            i, j = np.nonzero((equal >= least) & (group[some][:, None] != group[others]) & (100 * smaller >= threshold * larger))
+            left, right = some[i], others[j]
+            pair = np.stack([node[left], node[right], group[left], group[right], equal[i, j].astype(np.int64)])
+            if best_only:
+                pair = _best_of_groups(pair)
+            found.append(pair)
+        pair = np.concatenate(found, axis=1)
+        if best_only:
+            pair = _best_of_groups(pair)
+        return pa.table({"a": np.minimum(pair[0], pair[1]), "b": np.maximum(pair[0], pair[1])})
+
+    return run
+
+
+def _best_of_groups(pair: np.ndarray) -> np.ndarray:
+    low, high = np.minimum(pair[2], pair[3]), np.maximum(pair[2], pair[3])
+    pair = pair[:, np.lexsort((pair[1], pair[0], -pair[4], high, low))]
+    low, high = np.minimum(pair[2], pair[3]), np.maximum(pair[2], pair[3])
+    fresh = np.ones(len(low), bool)
+    fresh[1:] = (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+    return pair[:, fresh]
+
+
+def _across_groups(crowded: DataFrame, labels: DataFrame, classes: DataFrame, threshold: int, best_only: bool, space: Workspace) -> DataFrame:
+    """Similar-looking pairs of different groups in bands that were not compared in full.
+
+    Every class outside the largest group of its band meets the whole band.
+    Both sides are dealt into blocks of about ``BLOCK_CLASSES``, so one task
+    holds two blocks however large the band is.
+    """
+    labelled = space.keep(crowded.join(labels, "id"))
+    sizes = labelled.groupBy("band", "label").agg(F.count(F.lit(1)).alias("members"))
+    largest = sizes.groupBy("band").agg(F.max(F.struct("members", "label")).alias("top"), F.sum("members").alias("all"), F.count(F.lit(1)).alias("groups"))
+    mixed = space.keep(
+        largest.where("groups > 1").select(
+            "band",
+            F.col("top.label").alias("main"),
+            F.ceil(F.col("all") / BLOCK_CLASSES).alias("blocks"),
+            F.ceil((F.col("all") - F.col("top.members")) / BLOCK_CLASSES).alias("stray_blocks"),
+        )
+    )
+    members = space.keep(labelled.join(mixed, "band").join(classes.select("id", "signature"), "id"))
+    place = F.xxhash64("id")
+    values = ["band", "id", "label", "n_shingles", "signature"]
+    every = members.select(*values, F.pmod(place, "blocks").alias("block"), F.explode(F.expr("sequence(0L, stray_blocks - 1)")).alias("stray_block"), F.lit(False).alias("stray"))
+    strays = members.where("label <> main").select(
+        *values, F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), F.pmod(place, "stray_blocks").alias("stray_block"), F.lit(True).alias("stray")
+    )
+    pairs = every.union(strays).groupBy("band", "block", "stray_block").applyInArrow(_alike(threshold, best_only), "a long, b long")
+    return pairs.distinct()
+
+
 def _confirm(width: int, threshold: int):
     """Keep the pairs whose texts' full shingle sets are similar enough."""
 
@@ -207,27 +331,26 @@ def near_duplicates(
     space = Workspace(docs.sparkSession, "near_duplicates")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = space.keep(
-        texts.mapInArrow(
-            _sketch(shingle_words, bands, rows),
-            "id long, n_shingles long, digest long, digest_2 long, bands array<long>",
-        )
+        texts.mapInArrow(_sketch(shingle_words, bands * rows), "id long, n_shingles long, digest long, digest_2 long, signature binary")
     )
     usable = sketches.where("id is not null and n_shingles > 0")
     classes = space.keep(
         usable.groupBy("digest", "digest_2")
-        .agg(F.min(F.struct("id", "n_shingles", "bands")).alias("first"))
+        .agg(F.min(F.struct("id", "n_shingles", "signature")).alias("first"))
         .select("digest", "digest_2", "first.*")
     )
-    keyed = classes.select(F.explode("bands").alias("band"), "n_shingles", "id")
+    keyed = classes.select("id", "n_shingles", "signature").mapInArrow(_bands(bands, rows), "band long, n_shingles long, id long")
     partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    pairs = space.keep(
+    found = space.keep(
         keyed.repartitionByRange(partitions, "band", "n_shingles", "id")
         .sortWithinPartitions("band", "n_shingles", "id")
-        .mapInArrow(_neighbours(threshold, neighbours), "a long, b long")
-        .where("a <> b")
-        .groupBy("a", "b")
+        .mapInArrow(_neighbours(threshold, neighbours), "a long, b long, band long, n_shingles long")
+        .where("b is null or a <> b")
+        .groupBy("a", "b", "band", "n_shingles")
         .agg(F.count(F.lit(1)).alias("hits"))
     )
+    pairs = found.where("b is not null").select("a", "b", "hits")
+    crowded = found.where("b is null").select(F.col("a").alias("id"), "band", "n_shingles")
 
     def confirmed(candidates: DataFrame) -> DataFrame:
         candidates = space.keep(candidates)
@@ -237,23 +360,23 @@ def near_duplicates(
         both = candidates.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
         return space.keep(both.mapInArrow(_confirm(shingle_words, threshold), "a long, b long"))
 
+    def apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+        of_a = labels.select(F.col("id").alias("a"), F.col("label").alias("label_a"))
+        of_b = labels.select(F.col("id").alias("b"), F.col("label").alias("label_b"))
+        return pairs.join(of_a, "a").join(of_b, "b").where("label_a <> label_b")
+
+    def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+        edges = apart(links, labels).select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
+        merged = connected_components(edges, space)
+        return space.keep(labels.join(merged, labels.label == merged.node, "left").select("id", F.coalesce("component", "label").alias("label")))
+
     strongest = pairs.groupBy("b").agg(F.max(F.struct("hits", F.xxhash64("a", "b").alias("tie"), "a")).alias("best")).select("best.a", "b")
-    links = confirmed(strongest)
-    groups = connected_components(links, space)
-    of_a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
-    of_b = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
-    apart = (
-        pairs.join(strongest, ["a", "b"], "left_anti")
-        .join(of_a, "a", "left")
-        .join(of_b, "b", "left")
-        .where("coalesce(group_a, a) <> coalesce(group_b, b)")
-        .select("a", "b")
-    )
-    more = confirmed(apart)
-    groups = connected_components(links.union(more), space)
+    labels = joined(classes.select("id", F.col("id").alias("label")), confirmed(strongest))
+    labels = joined(labels, confirmed(apart(pairs.join(strongest, ["a", "b"], "left_anti"), labels).select("a", "b")))
+    for best_only in (True, False):
+        labels = joined(labels, confirmed(_across_groups(crowded, labels, classes, threshold, best_only, space)))
 
-    members = classes.select("digest", "digest_2", F.col("id").alias("node")).join(groups, "node", "left")
-    members = space.keep(members.select("digest", "digest_2", F.coalesce("component", "node").alias("component")))
+    members = space.keep(classes.select("digest", "digest_2", "id").join(labels, "id").select("digest", "digest_2", F.col("label").alias("component")))
     rows_out = sketches.select("id", "n_shingles", "digest", "digest_2").join(members, ["digest", "digest_2"], "left")
     component = F.when(F.col("id").isNotNull() & (F.col("n_shingles") > 0), F.col("component")).otherwise(F.col("id"))
     return rows_out.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id")).withColumn(

@@ -112,6 +112,24 @@ def test_near_duplicates_match_all_pairs(spark):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_crowded_bands_lose_no_link(spark):
+    """With one neighbour a class, most links of a dense group are found only by comparing whole bands."""
+    chance = random.Random(3)
+    texts = []
+    for family in range(3):
+        words = prose(family, 60).split()
+        for _ in range(60):
+            copy = list(words)
+            for at in chance.sample(range(60), family):
+                copy[at] = f"{at}x{chance.randrange(40)}"
+            texts.append(" ".join(copy))
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    edges = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    expected = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long"), Workspace(spark, "expected")).collect()}
+    found = minhash.near_duplicates(documents(spark, texts), neighbours=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: expected.get(i, i) for i in range(len(texts))}
+
+
 def test_targets_are_capped_and_shared_again(spark):
     sizes = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), (None, 50, 1.0), ("z", 0, 5.0)], "source string, source_size long, weight double")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
