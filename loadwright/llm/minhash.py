@@ -15,9 +15,9 @@ the other pairs only those whose ends are still in different groups.
 
 That leaves bands with more classes than a class has neighbours.  Where such a
 band still holds several groups, all classes outside its largest group are
-compared with the whole band by their signatures, block by block, and what
-looks similar is confirmed.  A band whose classes are all in one group already
-needs no more comparisons.
+compared with the whole band on their full sets, block by block; a block
+returns one link for each two groups it joins, not one for each similar pair.
+A band whose classes are all in one group already needs no more comparisons.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ SHINGLE_WORDS = 5
 BANDS = 40
 ROWS = 6
 NEIGHBOURS = 8
-BLOCK_CLASSES = 2048
+BLOCK_WEIGHT = 1 << 19
+CLASS_WEIGHT = 255
 MARKS = 1 << 24
 
 _BLOCK = 1 << 15
@@ -193,77 +194,6 @@ def _neighbours(threshold: int, reach: int):
     return run
 
 
-def _alike(threshold: int, best_only: bool):
-    """Pairs of one block whose signatures allow the similarity: strays with classes of other groups.
-
-    The signatures may fall six standard deviations short of the threshold.
-    With ``best_only``, two groups give one pair, the most alike.
-    """
-
-    def run(block: pa.Table) -> pa.Table:
-        node, group, size, stray = (block.column(name).to_numpy() for name in ("id", "label", "n_shingles", "stray"))
-        signature = np.ascontiguousarray(_signature_matrix(block.column("signature")).T)
-        count, share = len(signature), threshold / 100
-        least = count * share - 6 * np.sqrt(count * share * (1 - share))
-        others = np.flatnonzero(~stray)
-        found = [np.zeros((5, 0), np.int64)]
-        for some in np.array_split(np.flatnonzero(stray), max(1, int(stray.sum()) // 256)):
-            equal = np.zeros((len(some), len(others)), np.uint16)
-            for coordinate in signature:
-                equal += coordinate[some][:, None] == coordinate[others]
-            smaller, larger = np.minimum(size[some][:, None], size[others]), np.maximum(size[some][:, None], size[others])
-            i, j = np.nonzero((equal >= least) & (group[some][:, None] != group[others]) & (100 * smaller >= threshold * larger))
-            left, right = some[i], others[j]
-            pair = np.stack([node[left], node[right], group[left], group[right], equal[i, j].astype(np.int64)])
-            if best_only:
-                pair = _best_of_groups(pair)
-            found.append(pair)
-        pair = np.concatenate(found, axis=1)
-        if best_only:
-            pair = _best_of_groups(pair)
-        return pa.table({"a": np.minimum(pair[0], pair[1]), "b": np.maximum(pair[0], pair[1])})
-
-    return run
-
-
-def _best_of_groups(pair: np.ndarray) -> np.ndarray:
-    low, high = np.minimum(pair[2], pair[3]), np.maximum(pair[2], pair[3])
-    pair = pair[:, np.lexsort((pair[1], pair[0], -pair[4], high, low))]
-    low, high = np.minimum(pair[2], pair[3]), np.maximum(pair[2], pair[3])
-    fresh = np.ones(len(low), bool)
-    fresh[1:] = (low[1:] != low[:-1]) | (high[1:] != high[:-1])
-    return pair[:, fresh]
-
-
-def _across_groups(crowded: DataFrame, labels: DataFrame, classes: DataFrame, threshold: int, best_only: bool, space: Workspace) -> DataFrame:
-    """Similar-looking pairs of different groups in bands that were not compared in full.
-
-    Every class outside the largest group of its band meets the whole band.
-    Both sides are dealt into blocks of about ``BLOCK_CLASSES``, so one task
-    holds two blocks however large the band is.
-    """
-    labelled = space.keep(crowded.join(labels, "id"))
-    sizes = labelled.groupBy("band", "label").agg(F.count(F.lit(1)).alias("members"))
-    largest = sizes.groupBy("band").agg(F.max(F.struct("members", "label")).alias("top"), F.sum("members").alias("all"), F.count(F.lit(1)).alias("groups"))
-    mixed = space.keep(
-        largest.where("groups > 1").select(
-            "band",
-            F.col("top.label").alias("main"),
-            F.ceil(F.col("all") / BLOCK_CLASSES).alias("blocks"),
-            F.ceil((F.col("all") - F.col("top.members")) / BLOCK_CLASSES).alias("stray_blocks"),
-        )
-    )
-    members = space.keep(labelled.join(mixed, "band").join(classes.select("id", "signature"), "id"))
-    place = F.xxhash64("id")
-    values = ["band", "id", "label", "n_shingles", "signature"]
-    every = members.select(*values, F.pmod(place, "blocks").alias("block"), F.explode(F.expr("sequence(0L, stray_blocks - 1)")).alias("stray_block"), F.lit(False).alias("stray"))
-    strays = members.where("label <> main").select(
-        *values, F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), F.pmod(place, "stray_blocks").alias("stray_block"), F.lit(True).alias("stray")
-    )
-    pairs = every.union(strays).groupBy("band", "block", "stray_block").applyInArrow(_alike(threshold, best_only), "a long, b long")
-    return pairs.distinct()
-
-
 def _confirm(width: int, threshold: int):
     """Keep the pairs whose texts' full shingle sets are similar enough."""
 
@@ -306,6 +236,70 @@ def _only_marked(texts: DataFrame, wanted: DataFrame, space: Workspace) -> DataF
     return placed.join(F.broadcast(marks), "word").where("(bits & shiftleft(1L, bit)) <> 0").select("id", "text")
 
 
+def _join_groups(width: int, threshold: int):
+    """Links that join different groups within one block, found by comparing each stray with all others in full."""
+
+    def run(block: pa.Table) -> pa.Table:
+        texts = block.column("text").combine_chunks()
+        owner, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for part in slices(texts):
+            text, shingles = shingle_sets(part, width)
+            owner.append(text + part.first)
+            hashes.append(shingles)
+        owner = np.concatenate(owner)
+        distinct, shingle = np.unique(np.concatenate(hashes), return_inverse=True)
+        size = np.bincount(owner, minlength=len(block))
+        ends = np.cumsum(size)
+        node, group, stray = (block.column(name).to_numpy().copy() for name in ("id", "label", "stray"))
+        other = np.flatnonzero(~stray & (size > 0))
+        of_others = shingle[~stray[owner]]
+        heads = np.cumsum(size[other]) - size[other]
+        links = []
+        marked = np.zeros(len(distinct), np.int64)
+        for one in np.flatnonzero(stray & (size > 0)) if len(other) else ():
+            own = shingle[ends[one] - size[one] : ends[one]]
+            marked[own] = 1
+            shared = np.add.reduceat(marked[of_others], heads)
+            marked[own] = 0
+            near = other[(shared > 0) & (100 * shared >= threshold * (size[one] + size[other] - shared))]
+            for joined, at in zip(*np.unique(group[near], return_index=True), strict=True):
+                if joined != group[one]:
+                    links.append(sorted((node[one], node[near[at]])))
+                    group[group == joined] = group[one]
+        ends_of_links = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": ends_of_links[:, 0], "b": ends_of_links[:, 1]})
+
+    return run
+
+
+def _links_across_groups(crowded: DataFrame, labels: DataFrame, texts: DataFrame, width: int, threshold: int, space: Workspace) -> DataFrame:
+    """Links between different groups in bands that were not compared in full.
+
+    Every class outside the largest group of its band meets the whole band.
+    Both sides are dealt into blocks of about ``BLOCK_WEIGHT`` shingles, each
+    class counting ``CLASS_WEIGHT`` more, so one task holds two blocks however
+    large the band is.
+    """
+    labelled = space.keep(crowded.join(labels, "id"))
+    sizes = labelled.groupBy("band", "label").agg(F.sum(F.col("n_shingles") + CLASS_WEIGHT).alias("weight"))
+    totals = sizes.groupBy("band").agg(F.max(F.struct("weight", "label")).alias("top"), F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("groups"))
+    mixed = space.keep(
+        totals.where("groups > 1").select(
+            "band",
+            F.col("top.label").alias("main"),
+            F.ceil(F.col("weight") / BLOCK_WEIGHT).alias("blocks"),
+            F.ceil((F.col("weight") - F.col("top.weight")) / BLOCK_WEIGHT).alias("stray_blocks"),
+        )
+    )
+    members = space.keep(labelled.join(mixed, "band").drop("n_shingles"))
+    place = F.xxhash64("id")
+    every = members.withColumn("stray", F.lit(False)).withColumn("block", F.pmod(place, "blocks")).withColumn("stray_block", F.explode(F.expr("sequence(0L, stray_blocks - 1)")))
+    strays = members.where("label <> main").withColumn("stray", F.lit(True)).withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).withColumn("stray_block", F.pmod(place, "stray_blocks"))
+    dealt = every.unionByName(strays).select("band", "block", "stray_block", "id", "label", "stray")
+    with_texts = dealt.join(_only_marked(texts, members.select("id"), space), "id")
+    return space.keep(with_texts.groupBy("band", "block", "stray_block").applyInArrow(_join_groups(width, threshold), "a long, b long"))
+
+
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -371,10 +365,9 @@ def near_duplicates(
         return space.keep(labels.join(merged, labels.label == merged.node, "left").select("id", F.coalesce("component", "label").alias("label")))
 
     strongest = pairs.groupBy("b").agg(F.max(F.struct("hits", F.xxhash64("a", "b").alias("tie"), "a")).alias("best")).select("best.a", "b")
-    labels = joined(classes.select("id", F.col("id").alias("label")), confirmed(strongest))
+    labels = joined(classes.select("id", F.col("id").alias("label")).distinct(), confirmed(strongest))
     labels = joined(labels, confirmed(apart(pairs.join(strongest, ["a", "b"], "left_anti"), labels).select("a", "b")))
-    for best_only in (True, False):
-        labels = joined(labels, confirmed(_across_groups(crowded, labels, classes, threshold, best_only, space)))
+    labels = joined(labels, _links_across_groups(crowded, labels, texts, shingle_words, threshold, space))
 
     members = space.keep(classes.select("digest", "digest_2", "id").join(labels, "id").select("digest", "digest_2", F.col("label").alias("component")))
     rows_out = sketches.select("id", "n_shingles", "digest", "digest_2").join(members, ["digest", "digest_2"], "left")
