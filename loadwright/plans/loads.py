@@ -331,6 +331,15 @@ def last_cutoff(spark: SparkSession, database: str) -> dt.datetime | None:
     return spark.table(table).agg(F.max("cutoff")).first()[0]
 
 
+def pending_files(spark: SparkSession, database: str) -> DataFrame | None:
+    """Files that were announced by the previous incremental run but had not landed, if there was one."""
+    if not spark.catalog.tableExists(f"{database}.load_cutoffs") or not spark.catalog.tableExists(f"{database}.pending_files"):
+        return None
+    # A value, not a join: the counts of a load are read after it has recorded its own run.
+    last_run = spark.table(f"{database}.load_cutoffs").agg(F.max("recorded_at")).first()[0]
+    return spark.table(f"{database}.pending_files").where(F.col("recorded_at") == F.lit(last_run)).select("file_name")
+
+
 def incremental_load_new_arrivals(
     spark: SparkSession,
     folder: str,
@@ -338,26 +347,38 @@ def incremental_load_new_arrivals(
     database: str | None = None,
     at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Load only registered files first delivered after ``cutoff``; record the next cutoff.
+    """Load only registered files first delivered after ``cutoff``, and earlier ones that land late; record the next cutoff.
 
     A file is new when its earliest delivery is after the cutoff, so
     redeliveries of older files are not loaded again.  Without a ``cutoff``,
     the one recorded by the previous run into ``database`` is used, or the
     first cutoff for a new database.  The next cutoff is the latest delivery
     seen, appended to ``<database>.load_cutoffs``.
+
+    Files whose delivery was announced but whose lines have not landed are
+    listed in ``<database>.pending_files`` and loaded by the first run that
+    finds their lines.  Rows are replaced file by file and the cutoff is
+    recorded last, so repeating a run that failed doubles nothing.
     """
+    at = load_time(at)
     database = database or run_database(spark, "incremental")
     cutoff = cutoff or last_cutoff(spark, database) or FIRST_CUTOFF
     arrivals = landing.read_table(spark, folder, "file_arrivals")
     registry = landing.read_table(spark, folder, "table_registry")
     first = arrivals.groupBy("file_name").agg(F.min("arrived_at").alias("first_arrival"))
     new_files = first.where(F.col("first_arrival") > F.lit(cutoff)).select("file_name")
-    lines = landing.for_tables(landing.read_table(spark, folder, "landing_lines"), None)
+    pending = pending_files(spark, database)
+    if pending is not None:
+        new_files = new_files.union(pending).distinct()
+    landed = landing.read_table(spark, folder, "landing_lines")
+    recorded_at = F.lit(at).cast("timestamp").alias("recorded_at")
+    missing = landing.for_tables(new_files, None).join(registry.select("table_name"), "table_name", "left_semi")
+    missing = missing.join(landed.select("file_name").distinct(), "file_name", "left_anti").select("file_name", recorded_at)
+    lines = landing.for_tables(landed, None)
     lines = lines.join(new_files, "file_name", "left_semi").join(registry.select("table_name"), "table_name", "left_semi")
-    counts = load_files(spark, lines.select("file_name", "line_no", "line"), registry, database, at)
-    next_cutoff = arrivals.agg(F.max("arrived_at").alias("cutoff")).select(
-        "cutoff", F.lit(load_time(at)).cast("timestamp").alias("recorded_at")
-    )
+    counts = load_files(spark, lines.select("file_name", "line_no", "line"), registry, database, at, mode="replace_files")
+    append_table(missing, f"{database}.pending_files")
+    next_cutoff = arrivals.agg(F.max("arrived_at").alias("cutoff")).select("cutoff", recorded_at)
     append_table(next_cutoff, f"{database}.load_cutoffs")
     return counts.select("table_name", "files", "rows_appended", "rows_rejected")
 

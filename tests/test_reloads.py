@@ -54,3 +54,29 @@ def test_signup_spellings_count_as_name_variants(spark, scratch_dir):
     spark.createDataFrame([("Ann Lee", "clerk")], "name string, job string").write.parquet(f"{scratch_dir}/person_jobs.parquet")
     found = enrichment.name_variants(spark, scratch_dir).collect()
     assert [(r.folded, r.spellings, r.rows) for r in found] == [("ann lee", 2, 2)]
+
+
+def test_files_that_land_after_their_cutoff_are_loaded_once(spark, scratch_dir):
+    database = run_database(spark, "late_files")
+
+    def deliver(run, landed):
+        folder = f"{scratch_dir}/{run}"
+        arrived = [(f"jobs_{i}.csv", dt.datetime(2026, 2, i)) for i in (1, 2)]
+        spark.createDataFrame(arrived, "file_name string, arrived_at timestamp").write.parquet(f"{folder}/file_arrivals.parquet")
+        spark.createDataFrame([("jobs", '{"name": "STRING"}')], "table_name string, columns string").write.parquet(f"{folder}/table_registry.parquet")
+        lines = [(f"jobs_{i}.csv", n, line) for i in landed for n, line in ((1, "name"), (2, f"person {i}"))]
+        spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(f"{folder}/landing_lines.parquet")
+        return folder
+
+    def load(folder, **options):
+        return [tuple(r) for r in loads.incremental_load_new_arrivals(spark, folder, database=database, **options).collect()]
+
+    def names():
+        return sorted(r.name for r in spark.table(f"{database}.jobs").collect())
+
+    first, second = deliver("first", [2]), deliver("second", [1, 2])
+    assert load(first) == [("jobs", 1, 1, 0)] and names() == ["person 2"]
+    assert load(second) == [("jobs", 1, 1, 0)] and names() == ["person 1", "person 2"]
+    assert load(second) == []
+    load(second, cutoff=loads.FIRST_CUTOFF)
+    assert names() == ["person 1", "person 2"]
