@@ -149,8 +149,10 @@ def _neighbours(threshold: int, reach: int):
 
     Pairs whose set sizes alone rule the similarity out are left out.  Rows
     without ``b`` list the classes of bands that were not compared in full:
-    those of more than ``reach`` + 1 classes, and the first and last band of a
-    stream, which other streams may continue.
+    those of more than ``reach`` classes, and the first and last band of a
+    stream, which other streams may continue.  As these bands are compared in
+    full later, a class with ``reach`` others before it is paired with the
+    nearest of them only.
     """
 
     def pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
@@ -171,14 +173,16 @@ def _neighbours(threshold: int, reach: int):
             band, size, node = rows
             known = carried.shape[1]
             opening = band[0] if opening is None else opening
+            beyond = np.zeros(len(band), bool)
+            beyond[reach:] = band[reach:] == band[:-reach]
             for back in range(1, min(reach, len(band) - 1) + 1):
                 later = np.arange(max(back, known), len(band))
+                if back > 1:
+                    later = later[~beyond[later]]
                 earlier = later - back
                 near = (band[later] == band[earlier]) & (100 * np.minimum(size[later], size[earlier]) >= threshold * np.maximum(size[later], size[earlier]))
                 if near.any():
                     yield pairs(node[earlier[near]], node[later[near]])
-            beyond = np.zeros(len(band), bool)
-            beyond[reach:] = band[reach:] == band[:-reach]
             listed = beyond | (band == opening)
             listed[:known] = False
             starts = beyond.copy()
