@@ -140,6 +140,11 @@ def parse_timestamp(raw: Column, zones: tuple[str, ...] = UTC_NAMES) -> Column:
     return F.when(ok, F.try_make_timestamp(p[0], p[1], p[2], p[3], p[4], p[5], F.lit("UTC")))
 
 
+def parse_timestamp_as(raw: Column, layout: str) -> Column:
+    """Text in a Spark date-time pattern without a zone, read as a UTC instant; else NULL."""
+    return F.try_to_timestamp(F.concat(raw, F.lit(" UTC")), F.lit(f"{layout} VV"))
+
+
 def parse_datetime(raw: Column, zones: tuple[str, ...] = UTC_NAMES) -> Column:
     """The same three layouts read as a wall-clock date-time without zone; else NULL."""
     ok, p = _date_time_parts(raw, zones)
@@ -193,11 +198,12 @@ def to_datetime(raw: Column) -> Column:
     return F.coalesce(parse_datetime(raw), default_value("DATETIME"))
 
 
-def convert(raw: Column, type_name: str, on_unknown: str = "blank") -> Column:
+def convert(raw: Column, type_name: str, on_unknown: str = "blank", timestamp_layout: str | None = None) -> Column:
     """Convert a text cell to its declared type; empty or invalid gives the default.
 
     STRING keeps the text with decode marks removed.  A type the loader does not
     know becomes '' with ``on_unknown='blank'``, or fails planning with 'error'.
+    ``timestamp_layout`` is a pattern that TIMESTAMP cells are tried with first.
     """
     if type_name == "STRING":
         return clean_text(raw)
@@ -206,6 +212,8 @@ def convert(raw: Column, type_name: str, on_unknown: str = "blank") -> Column:
         if on_unknown == "error":
             raise ValueError(f"unknown declared type {type_name!r}")
         return F.lit("")
+    if type_name == "TIMESTAMP" and timestamp_layout:
+        return F.coalesce(parse_timestamp_as(raw, timestamp_layout), parser(raw), default_value(type_name))
     return F.coalesce(parser(raw), default_value(type_name))
 
 

@@ -97,10 +97,15 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "table_name", "reason", "line")
 
 
-def typed(parsed: DataFrame, columns: list[tuple[str, str]], keep: list[str], on_unknown: str = "blank") -> DataFrame:
-    """Accepted lines of one table converted column by column to their declared types."""
+def typed(parsed: DataFrame, columns: list[tuple[str, str]], keep: list[str], on_unknown: str = "blank",
+          timestamp_layout: str | None = None) -> DataFrame:
+    """Accepted lines of one table converted column by column to their declared types.
+
+    Each column carries its declared type as its comment.
+    """
     values = [
-        coerce.convert(csvline.csv_field(F.col("tokens"), i), type_name, on_unknown).alias(name)
+        coerce.convert(csvline.csv_field(F.col("tokens"), i), type_name, on_unknown, timestamp_layout)
+        .alias(name, metadata={"comment": f"declared as {type_name}"})
         for i, (name, type_name) in enumerate(columns)
     ]
     return parsed.where(F.col("reason").isNull()).select(*keep, *values)

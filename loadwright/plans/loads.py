@@ -45,14 +45,15 @@ LOAD_COUNTS_SCHEMA = "table_name STRING, files BIGINT, data_lines BIGINT, rows_a
 LOAD_TIME = "_RAWTIMESTAMP"
 
 
-def land_files(spark: SparkSession, paths: str | list[str], folder: str) -> DataFrame:
+def land_files(spark: SparkSession, paths: str | list[str], folder: str, encoding: str | None = None) -> DataFrame:
     """Append delivered text files to ``<folder>/landing_lines.parquet`` as landing rows.
 
     Each line becomes ``(file_name, line_no, line)`` with its exact 1-based
     line number, computed per file split in parallel.  Every job of this
-    library then runs on ``folder``.  Returns the rows landed by this call.
+    library then runs on ``folder``.  ``encoding`` is that of files not in
+    UTF-8.  Returns the rows landed by this call.
     """
-    rows = landing.read_text_lines(spark, paths)
+    rows = landing.read_text_lines(spark, paths, encoding)
     target = f"{folder.rstrip('/')}/landing_lines.parquet"
     rows.write.mode("append").parquet(target)
     return spark.read.parquet(target).join(rows.select("file_name").distinct(), "file_name", "left_semi")
@@ -191,8 +192,9 @@ def write_text(spark: SparkSession, folder: str, out: str | None = None) -> Data
 def write_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """person_jobs exported as CSV lines with minimal quoting, then the written lines read back."""
     out = out or run_folder(spark, "write_csv")
-    file_sinks.write_csv_lines(_people(spark, folder), out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    people = _people(spark, folder)
+    file_sinks.write_csv_lines(people, out)
+    return file_sinks.read_csv_lines(spark, out, people.columns).select(F.col("value").alias("line"))
 
 
 # --- multi-file load -------------------------------------------------------
@@ -209,7 +211,8 @@ def stage_lines(lines: DataFrame, schemas: dict[str, list[tuple[str, str]]], fol
         "table_name", "file_name", "line_no",
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "tokens", "reason",
     )
-    staged.write.partitionBy("table_name").parquet(folder)
+    # Rows of one table meet in few tasks, large tables split again, so tasks do not each write a file per table.
+    staged.hint("rebalance", F.col("table_name")).write.partitionBy("table_name").parquet(folder)
     return staged.sparkSession.read.parquet(folder)
 
 
@@ -221,6 +224,7 @@ def load_staged(
     mode: str = "append",
     parallelism: int = 8,
     on_unknown: str = "blank",
+    timestamp_layout: str | None = None,
 ) -> None:
     """Write each table's accepted lines, typed by its declared columns, plus the load time.
 
@@ -236,10 +240,10 @@ def load_staged(
         names = [n for n, _ in columns]
         name = f"{database}.{table}"
         if mode == "replace_files":
-            typed = audit.typed(part, columns, keep=[F.col("file_name").alias(SOURCE_FILE)], on_unknown=on_unknown)
+            typed = audit.typed(part, columns, keep=[F.col("file_name").alias(SOURCE_FILE)], on_unknown=on_unknown, timestamp_layout=timestamp_layout)
             rows = stamp(typed, at, LOAD_TIME).select(*names, LOAD_TIME, SOURCE_FILE)
-            return lambda: replace_partitions(rows, name, [SOURCE_FILE])
-        typed = audit.typed(part, columns, keep=[], on_unknown=on_unknown)
+            return lambda: replace_partitions(rows.hint("rebalance", F.col(SOURCE_FILE)), name, [SOURCE_FILE])
+        typed = audit.typed(part, columns, keep=[], on_unknown=on_unknown, timestamp_layout=timestamp_layout)
         return lambda: append_table(stamp(typed, at, LOAD_TIME), name)
 
     writes = [writer(t, c) for t, c in schemas.items()]
@@ -272,6 +276,7 @@ def load_files(
     at: dt.datetime | None = None,
     mode: str = "append",
     on_unknown: str = "blank",
+    timestamp_layout: str | None = None,
 ) -> DataFrame:
     """Load landing rows of registered tables into one typed table each; return per-table counts.
 
@@ -279,7 +284,7 @@ def load_files(
     written: an unregistered table aborts the load with no table touched.
     The distinct files (one small row each, from the dictionary-encoded file
     name column) serve the check, the list of tables to write and the file
-    counts.
+    counts.  TIMESTAMP cells are tried with ``timestamp_layout`` first, if given.
     """
     files = landing.for_tables(lines.select("file_name").distinct(), None)
     offenders = files.join(registry.select("table_name"), "table_name", "left_anti").limit(20).collect()
@@ -299,13 +304,14 @@ def load_files(
         raise ValueError(f"unknown declared type in {unknown}, nothing loaded")
     data = landing.skip_headers(landing.for_tables(lines, None))
     staged = stage_lines(data, schemas, run_folder(spark, "staged_lines"))
-    load_staged(staged, schemas, database, at, mode, on_unknown=on_unknown)
+    load_staged(staged, schemas, database, at, mode, on_unknown=on_unknown, timestamp_layout=timestamp_layout)
     counts = load_counts(files, staged)
     return counts
 
 
 def load_many(spark: SparkSession, folder: str, database: str | None = None,
-              at: dt.datetime | None = None, mode: str = "append", on_unknown: str = "blank") -> DataFrame:
+              at: dt.datetime | None = None, mode: str = "append", on_unknown: str = "blank",
+              timestamp_layout: str | None = None) -> DataFrame:
     """Load every landed file of a registered table into one typed table each; per-table counts.
 
     Files are selected by their routed table's registry entry, then passed to
@@ -316,7 +322,7 @@ def load_many(spark: SparkSession, folder: str, database: str | None = None,
     registry = landing.read_table(spark, folder, "table_registry")
     lines = landing.for_tables(landing.read_table(spark, folder, "landing_lines"), None)
     lines = lines.join(registry.select("table_name"), "table_name", "left_semi").select("file_name", "line_no", "line")
-    return load_files(spark, lines, registry, database, at, mode, on_unknown)
+    return load_files(spark, lines, registry, database, at, mode, on_unknown, timestamp_layout)
 
 
 # Cutoff of the first incremental run: files first delivered after it are new.

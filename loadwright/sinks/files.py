@@ -7,6 +7,8 @@ parallel and never passes through the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,3 +39,14 @@ def csv_lines(df: DataFrame) -> DataFrame:
 def write_csv_lines(df: DataFrame, folder: str, compression: str = "none") -> None:
     """Write each row as one CSV line into ``folder``; NULL and '' both become empty fields."""
     csv_lines(df).write.option("compression", compression).mode("errorifexists").text(folder)
+
+
+def read_csv_lines(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """The lines of ``write_csv_lines``, one ``value`` per record.
+
+    A quoted value may hold line breaks, so records are parsed and written out
+    again, not split at line feeds.  A file, which one task wrote, is read by one.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    reader = spark.read.schema(schema).option("mode", "FAILFAST").option("multiLine", True)
+    return csv_lines(reader.option("escape", '"').option("lineSep", "\n").csv(folder))

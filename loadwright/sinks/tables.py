@@ -24,6 +24,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadwright.session import new_token
 
@@ -34,17 +35,22 @@ def quote_name(name: str) -> str:
 
 
 def create_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Create an empty table for rows like ``df``.
+    """Create an empty table for rows like ``df``, with the comments of its columns.
 
     A first write that is stopped part-way then leaves a table that the next
     run can write to, not a folder in the way of creating one.
     """
-    columns = ", ".join(f"{quote_name_part(f.name)} {f.dataType.simpleString()}" for f in df.schema)
+    columns = ", ".join(f"{quote_name_part(f.name)} {f.dataType.simpleString()}{_comment(f)}" for f in df.schema)
     parts = ", ".join(quote_name_part(c) for c in partition_by)
     clause = f" PARTITIONED BY ({parts})" if partition_by else ""
     df.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({columns}) USING parquet{clause}")
 
 
+def _comment(field: T.StructField) -> str:
+    text = field.metadata.get("comment", "").replace("\\", "\\\\").replace("'", "\\'")
+    return f" COMMENT '{text}'" if text else ""
+
+
 def quote_name_part(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

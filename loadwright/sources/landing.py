@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions import csvline
+from loadwright.functions.coerce import decode_text
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -142,7 +143,7 @@ def route_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: str | list[str], encoding: str | None = None) -> DataFrame:
     """Read delimited text files as landing rows ``(file_name, line_no, line)``.
 
     Line numbers are exact without pulling a file into one task: each split
@@ -151,11 +152,15 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Only a line feed ends a line; a carriage return stays part of it.  Files of
     one name in several folders are numbered apart; as landing rows are known
     by file name, land such deliveries into separate folders.
+
+    Lines keep their bytes, which are UTF-8 as a rule.  With an ``encoding``
+    in which a line feed is one byte, such as ISO-8859-1, they are decoded.
     """
+    line = F.col("value") if encoding is None else decode_text(F.col("value").cast("binary"), encoding)
     raw = (
         spark.read.text(paths, lineSep="\n")
         .select(
-            F.col("value").alias("line"),
+            line.alias("line"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block_start"),

@@ -80,3 +80,29 @@ def test_files_that_land_after_their_cutoff_are_loaded_once(spark, scratch_dir):
     assert load(second) == []
     load(second, cutoff=loads.FIRST_CUTOFF)
     assert names() == ["person 1", "person 2"]
+
+
+def test_exported_values_with_line_breaks_stay_one_line(spark, scratch_dir):
+    people = [("a\nb", "x\r\ny"), (" lone\rreturn", 'says "hi", twice'), (None, ""), ("plain", " spaced ")]
+    spark.createDataFrame(people, "name string, job string").write.parquet(f"{scratch_dir}/person_jobs.parquet")
+    lines = sorted(r.line for r in loads.write_csv(spark, scratch_dir).collect())
+    assert lines == sorted(['"a\nb","x\r\ny"', '" lone\rreturn","says ""hi"", twice"', ",", "plain, spaced "])
+
+
+def test_files_in_another_encoding_are_decoded(spark, scratch_dir):
+    with open(f"{scratch_dir}/jobs_1.csv", "wb") as file:
+        file.write("name\nZoë\n".encode("latin-1"))
+    rows = loads.land_files(spark, f"{scratch_dir}/jobs_1.csv", f"{scratch_dir}/landed", encoding="ISO-8859-1").collect()
+    assert sorted((r.line_no, r.line) for r in rows) == [(1, "name"), (2, "Zoë")]
+
+
+def test_a_timestamp_layout_is_tried_before_the_usual_ones(spark):
+    lines = [("visits_1.csv", n, line) for n, line in enumerate(("at,who", "31/12/2025 23:05,a", "2025-01-02,b", "soon,c"), 1)]
+    registry = spark.createDataFrame([("visits", '{"at": "TIMESTAMP", "who": "STRING"}')], "table_name string, columns string")
+    database = run_database(spark, "layout")
+    loads.load_files(spark, spark.createDataFrame(lines, "file_name string, line_no long, line string"), registry, database, timestamp_layout="dd/MM/yyyy HH:mm")
+    table = spark.table(f"{database}.visits")
+    assert {r.who: r.at for r in table.select("who", F.col("at").cast("string")).collect()} == {
+        "a": "2025-12-31 23:05:00", "b": "2025-01-02 00:00:00", "c": "1970-01-01 00:00:00"
+    }
+    assert [c.description for c in spark.catalog.listColumns(f"{database}.visits")][:2] == ["declared as TIMESTAMP", "declared as STRING"]
