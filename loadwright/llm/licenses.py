@@ -9,6 +9,7 @@ n-grams with a notice of that family.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -41,6 +42,8 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Licensed under the GNU GPL v2 or later.",
+        "Released under GPLv3 terms.",
+        "Released under GPLv2 terms.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
     "bsd": [
@@ -69,10 +72,50 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "SPDX-License-Identifier: CC-BY-SA-4.0",
     ],
+    "all-rights-reserved": [
+        "All rights reserved.",
+        "Copyright by the authors. All rights reserved.",
+    ],
 }
 
+#: Sentences that share words with notices but state no licence.
+NEAR_MISSES = [
+    "Driving license office opens at nine.",
+    "He lost his license to practise.",
+    "The licence fee rises again.",
+    "License plates are made of steel.",
+    "Ask for permission first.",
+    "The album was released under the name of the band.",
+    "He was released under the terms of the new law.",
+    "The report was distributed under the old title.",
+    "All seats by the window are reserved.",
+    "All rights of the child are human rights.",
+]
+
+
+def _cues() -> str:
+    """A pattern for lower-case texts that every text with ``MIN_TEMPLATE_SHARE`` of some notice's n-grams matches.
+
+    Of each notice it holds so many n-grams that those left are too few for
+    that share.  Long words come first, for they are rare in other texts.
+    """
+    chosen: dict[str, None] = {}
+    for notice in (x for texts in NOTICES.values() for x in texts):
+        words = re.findall(r"[a-z0-9]+(?:[.-][a-z0-9]+)*", notice.lower())
+        pairs = [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
+        every = {*words, *pairs}
+        left = {x for x in every if not chosen.keys() & {x, *x.split()}}
+        for gram in [*sorted({w for w in words if len(w) > 5}, key=lambda w: (-len(w), w)), *sorted(set(pairs), key=lambda x: (-len(x), x)), *words]:
+            if len(left) < MIN_TEMPLATE_SHARE * len(every):
+                break
+            if gram in left:
+                chosen[gram] = None
+                left = {x for x in left if gram not in (x, *x.split())}
+    return r"(?<![\p{L}\p{N}])(?:" + "|".join(r"[^\p{L}\p{N}]+".join(map(re.escape, x.split())) for x in chosen) + ")"
+
+
 #: A paragraph without any of these is no licence statement; they keep the n-grams to few paragraphs.
-CUES = r"(?i)licen[cs]e|redistribut|permission is hereby"
+CUES = _cues()
 
 
 def grams(text: Column) -> Column:
@@ -120,11 +163,10 @@ def train(docs: DataFrame, space: Workspace, text_column: str = "text", id_colum
     words = F.split("notice", " ")
     cut = F.explode(F.array(words, F.slice(words, 2, 1000), F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(1))), F.concat(F.array(F.lit("see")), words)))
     stated = _notices(spark).select("family", cut.alias("words")).select("family", F.array_join("words", " ").alias("text"))
-    near_misses = ["Driving license office opens at nine.", "He lost his license to practise.", "The licence fee rises again.", "License plates are made of steel.", "Ask for permission first."]
-    misses = spark.createDataFrame([(UNKNOWN, x) for x in near_misses], "family string, text string")
+    misses = spark.createDataFrame([(UNKNOWN, x) for x in NEAR_MISSES], "family string, text string")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     corpus = bounded_sample(texts, "id", size).select(F.lit(UNKNOWN).alias("family"), F.explode(F.split("text", "\n")).alias("text"))
-    corpus = corpus.where("trim(text) <> ''").where(~F.col("text").rlike(CUES))
+    corpus = corpus.where("trim(text) <> ''").where(~F.lower("text").rlike(CUES))
     rows = stated.union(misses).union(corpus).select("family", grams(F.col("text")).alias("grams"), F.pmod(F.xxhash64("text"), F.lit(4)).alias("fold"))
     # The sample is small: few partitions keep the many passes of the fit short.
     rows = space.keep(rows.repartition(2))
@@ -158,8 +200,8 @@ def find_licenses(docs: DataFrame, carry: list[str], text_column: str = "text",
     space = Workspace(docs.sparkSession, "licenses")
     model = train(docs, space, text_column, id_column, size)
     text = F.col(text_column)
-    cued = docs.where(text.rlike(CUES)).select(F.struct(*carry).alias("row"), F.posexplode(F.split(text, "\n")).alias("paragraph", "statement"))
-    found = cued.where(F.col("statement").rlike(CUES)).withColumn("key", F.monotonically_increasing_id())
+    cued = docs.where(F.lower(text).rlike(CUES)).select(F.struct(*carry).alias("row"), F.posexplode(F.split(text, "\n")).alias("paragraph", "statement"))
+    found = cued.where(F.lower("statement").rlike(CUES)).withColumn("key", F.monotonically_increasing_id())
     found = space.keep(found.withColumn("grams", grams(F.col("statement"))))
     named = _probabilities(found.select("key", "grams"), ["key"], model).where(F.col("probability") >= model.floor)
     notices = _notices(docs.sparkSession).groupBy("family").agg(F.collect_list(grams(F.col("notice"))).alias("notices"))

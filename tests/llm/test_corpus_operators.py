@@ -268,3 +268,10 @@ def test_licence_statements_are_named(spark):
     texts += [f"{prose(1)}\nReleased under the MIT License.\n{prose(2)}", "Licensed under the Apache License, Version 2.0.", "My driving license is lost.", None, ""]
     found = {r.row.doc_id: (r.paragraph, r.family) for r in licenses.find_licenses(documents(spark, texts), ["doc_id"]).collect()}
     assert found == {60: (1, "mit"), 61: (0, "apache-2.0")}
+
+
+def test_licences_are_found_without_the_word_licence(spark):
+    texts = [f"{prose(i)}\n{prose(i + 500)}" for i in range(60)]
+    texts += ["Distributed under the GNU GPL v2 or later.", "Released under GPLv3", "CC BY 4.0", f"{prose(1)}\nAll rights reserved.", "The album was released under the name of a friend."]
+    found = {r.row.doc_id: (r.paragraph, r.family) for r in licenses.find_licenses(documents(spark, texts), ["doc_id"]).collect()}
+    assert found == {60: (0, "gpl"), 61: (0, "gpl"), 62: (0, "cc-by"), 63: (1, "all-rights-reserved")}
