@@ -22,6 +22,7 @@ from loadwright.llm.training import bounded_sample
 
 TRAINING_DOCUMENTS = 500
 MIN_TEMPLATE_SHARE = 0.5
+LINE_GAIN = 0.15
 UNKNOWN = "none"
 
 #: Notices by which licence texts and projects state the licence, by family.
@@ -118,9 +119,15 @@ def _cues() -> str:
 CUES = _cues()
 
 
+#: So many words of a notice stand at most between its first line and its last when it is wrapped.
+INNER_WORDS = max(len(x.split()) for texts in NOTICES.values() for x in texts) - 2
+
+WORD = r"([\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*)"
+
+
 def grams(text: Column) -> Column:
     """The distinct words and word pairs of a text, in lower case."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*)"), 1)
+    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), 1)
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
     return F.array_distinct(F.concat(words, F.filter(pairs, lambda x: x.isNotNull())))
 
@@ -188,27 +195,64 @@ def train(docs: DataFrame, space: Workspace, text_column: str = "text", id_colum
     return model
 
 
+def _line_runs(texts: DataFrame) -> DataFrame:
+    """Each line of ``(uid, row, text)``, and each run of lines over which a notice may be wrapped, as ``first``, ``last`` and ``statement``.
+
+    A line without words ends a run, and so does a line behind more words than
+    the longest notice has between its first line and its last.
+    """
+    words = lambda line: F.size(F.regexp_extract_all(line, F.lit(WORD), 1))
+    parts = texts.select("uid", "row", F.transform(F.split("text", "\n"), lambda x: F.struct(x.alias("line"), words(F.lower(x)).alias("words"))).alias("parts"))
+    ahead = F.transform("parts", lambda _, at: F.slice("parts", at + 1, INNER_WORDS + 2))
+    ahead = parts.select("uid", "row", F.posexplode(ahead).alias("first", "ahead"))
+
+    def widen(run: Column, part: Column) -> Column:
+        goes_on = run["open"] & (part["words"] > 0) & (run["inner"] <= INNER_WORDS)
+        inner = run["inner"] + F.when(run["lines"] > 0, part["words"]).otherwise(0)
+        return F.struct((run["lines"] + goes_on.cast("int")).alias("lines"), inner.alias("inner"), goes_on.alias("open"))
+
+    start = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("inner"), F.lit(True).alias("open"))
+    lengths = F.slice(F.lit(list(range(1, INNER_WORDS + 3))), F.lit(1), F.aggregate("ahead", start, widen)["lines"])
+    runs = ahead.select("uid", "row", "first", "ahead", F.explode(lengths).alias("lines"))
+    return runs.select("uid", "row", "first", (F.col("first") + F.col("lines") - 1).alias("last"), F.array_join(F.slice("ahead.line", 1, F.col("lines")), "\n").alias("statement"))
+
+
+def _best_apart(found: DataFrame) -> DataFrame:
+    """Of the runs of a document that share lines, only the best.
+
+    That is the one with most of a notice, where each further line must add
+    ``LINE_GAIN`` of it; so a statement takes no line in that is not part of it.
+    """
+    rank = LINE_GAIN * (F.col("last") - F.col("first")) - F.col("template_share")
+    runs = F.array_sort(F.collect_list(F.struct(rank.alias("rank"), "first", "last", "family", "probability", "template_share", "statement")))
+    overlap = lambda a, b: (a["first"] <= b["last"]) & (b["first"] <= a["last"])
+    add = lambda kept, run: F.when(F.exists(kept, lambda x: overlap(x, run)), kept).otherwise(F.concat(kept, F.array(run)))
+    of_text = found.groupBy("uid").agg(F.first("row").alias("row"), runs.alias("runs"))
+    return of_text.select("row", F.explode(F.aggregate("runs", F.slice("runs", 1, 0), add)).alias("run")).select("row", "run.*")
+
+
 def find_licenses(docs: DataFrame, carry: list[str], text_column: str = "text", id_column: str = "doc_id", size: int = TRAINING_DOCUMENTS) -> DataFrame:
     """The licence statements of whole documents, one row per paragraph that states one.
 
-    ``row`` is the struct of the columns ``carry``; then come ``paragraph``
-    (its number among the lines of the text, from 0), ``family``,
-    ``probability``, ``template_share`` (the share of the closest notice's
-    n-grams that the paragraph has) and ``statement`` (the paragraph).  Texts
-    that are null or empty state nothing.
+    A paragraph is a line, or several where a statement is wrapped.  ``row`` is
+    the struct of the columns ``carry``; then come ``paragraph`` (the number of
+    its first line in the text, from 0), ``family``, ``probability``,
+    ``template_share`` (the share of the closest notice's n-grams that the
+    paragraph has) and ``statement`` (the paragraph).  Texts that are null or
+    empty state nothing.
     """
     space = Workspace(docs.sparkSession, "licenses")
     model = train(docs, space, text_column, id_column, size)
-    text = F.col(text_column)
-    cued = docs.where(F.lower(text).rlike(CUES)).select(F.struct(*carry).alias("row"), F.posexplode(F.split(text, "\n")).alias("paragraph", "statement"))
-    found = cued.where(F.lower("statement").rlike(CUES)).withColumn("key", F.monotonically_increasing_id())
-    found = space.keep(found.withColumn("grams", grams(F.col("statement"))))
-    named = _probabilities(found.select("key", "grams"), ["key"], model).where(F.col("probability") >= model.floor)
-    notices = _notices(docs.sparkSession).groupBy("family").agg(F.collect_list(grams(F.col("notice"))).alias("notices"))
-    shares = F.transform("notices", lambda notice: F.size(F.array_intersect(notice, "grams")) / F.size(notice))
-    return (
-        found.join(named, "key")
-        .join(F.broadcast(notices), "family")
-        .select("row", "paragraph", "family", "probability", F.array_max(shares).alias("template_share"), "statement")
-        .where(F.col("template_share") >= MIN_TEMPLATE_SHARE)
-    )
+    cued = docs.where(F.lower(text_column).rlike(CUES)).select(F.monotonically_increasing_id().alias("uid"), F.struct(*carry).alias("row"), F.col(text_column).alias("text"))
+    runs = _line_runs(cued).where(F.lower("statement").rlike(CUES)).withColumn("grams", grams(F.col("statement")))
+    notices: dict[str, list[Column]] = {}
+    for notice in _notices(docs.sparkSession).select("family", grams(F.col("notice")).alias("grams")).collect():
+        notices.setdefault(notice.family, []).append(F.size(F.array_intersect(F.lit(notice.grams), "grams")) / len(notice.grams))
+    shares = F.array(*(F.struct(F.lit(family).alias("family"), F.greatest(*own).alias("share")) for family, own in notices.items()))
+    shares = F.filter(shares, lambda x: x["share"] >= MIN_TEMPLATE_SHARE).alias("shares")
+    # With the key in the same step, Spark does not compute the n-grams anew for each notice in the filter.
+    close = space.keep(runs.select("*", shares, F.monotonically_increasing_id().alias("key")).where(F.size("shares") > 0))
+    named = _probabilities(close.select("key", "grams"), ["key"], model).where(F.col("probability") >= model.floor)
+    share = F.filter("shares", lambda x: x["family"] == F.col("family"))
+    found = close.join(named, "key").withColumn("template_share", F.get(share, F.lit(0))["share"]).where("template_share is not null")
+    return _best_apart(found).select("row", F.col("first").alias("paragraph"), "family", "probability", "template_share", "statement")

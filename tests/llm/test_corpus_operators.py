@@ -275,3 +275,17 @@ def test_licences_are_found_without_the_word_licence(spark):
     texts += ["Distributed under the GNU GPL v2 or later.", "Released under GPLv3", "CC BY 4.0", f"{prose(1)}\nAll rights reserved.", "The album was released under the name of a friend."]
     found = {r.row.doc_id: (r.paragraph, r.family) for r in licenses.find_licenses(documents(spark, texts), ["doc_id"]).collect()}
     assert found == {60: (0, "gpl"), 61: (0, "gpl"), 62: (0, "cc-by"), 63: (1, "all-rights-reserved")}
+
+
+def test_wrapped_licence_notices_are_found(spark):
+    header = (
+        "# This program is free software: you can redistribute it and/or modify\n"
+        "# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n"
+        "# (at your option) any later version."
+    )
+    texts = [f"{prose(i)}\n{prose(i + 500)}" for i in range(60)]
+    texts += [f"{prose(1)}\n#\n{header}\n#\n{prose(2)}", header.replace(" ", "\n"), "Released under the MIT License.\nLicensed under the Apache License, Version 2.0."]
+    found = licenses.find_licenses(documents(spark, texts), ["doc_id"]).collect()
+    assert sorted((r.row.doc_id, r.family) for r in found) == [(60, "gpl"), (61, "gpl"), (62, "apache-2.0"), (62, "mit")]
+    assert [(r.paragraph, r.statement) for r in found if r.row.doc_id == 60] == [(2, "\n".join(header.split("\n")[:3]))]
