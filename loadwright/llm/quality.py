@@ -38,16 +38,17 @@ _CLASS[10] = 15
 FEATURES = _CLASSES * _CLASSES + 1
 
 
-def passages(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+def passages(part: Slice, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The features of every passage of the texts, and the text each belongs to.
 
     A text is cut into passages of ``PASSAGE_BYTES``, longer ones when there
-    would be more than ``MAX_PASSAGES``; an empty text is one empty passage.
+    would be more than ``most``; an empty text is one empty passage.
     Features are how often each pair of character classes stands side by side,
     and the share of words that the passage has said before.
     """
     lengths = np.diff(part.bounds)
-    widths = np.maximum(PASSAGE_BYTES, -(-lengths // MAX_PASSAGES))
+    widths = np.maximum(PASSAGE_BYTES, -(-lengths // most) if most else 0)
+    widths = np.broadcast_to(widths, lengths.shape)
     counts = np.maximum(1, -(-lengths // widths))
     first = np.append(0, np.cumsum(counts))
     owner = np.repeat(np.arange(part.count), counts)
@@ -126,7 +127,7 @@ def train(bags: list[np.ndarray], labels: np.ndarray, hidden: int = 24, gates: i
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch.column(1)):
-            features, owner = passages(part)
+            features, owner = passages(part, MAX_PASSAGES)
             heads = np.searchsorted(owner, np.arange(part.count + 1))
             packed = [features[a:b].astype(np.float16).tobytes() for a, b in zip(heads[:-1], heads[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, part.count), pa.array(packed, pa.binary())], names=["label", "bag"])

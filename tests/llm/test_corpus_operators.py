@@ -196,6 +196,14 @@ def test_quality_is_learned_from_one_bad_passage(spark):
     assert quality.train_on(docs, labels.limit(0), F.lit(True)) is None
 
 
+def test_long_texts_are_scored_in_passages_of_the_same_size():
+    bad = "BUY NOW!! " * 51 + "\n "
+    part = next(slices(pa.array([bad, ("word " * 102 + "\n ") * 300 + bad])))
+    features, owner = quality.passages(part)
+    assert np.bincount(owner).tolist() == [1, 301]
+    assert np.array_equal(features[0], features[-1])
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     letters = {"en": "thewasnio", "de": "dieundschr", "fr": "éaulesqut", "es": "ñoslaseyr"}
     rows = [(i, prose(i, 40, letters[lang]), lang) for i, lang in enumerate([*letters] * 40)] + [(900, None, "en"), (901, "12 !", "de"), (902, "été", None)]
