@@ -45,13 +45,13 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def load_ranks(path: str) -> dict[bytes, int]:
-    """The byte strings and ids of a byte-level BPE vocabulary file, without its special tokens."""
+def load_ranks(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The byte strings and ids of a byte-level BPE vocabulary file, and its added tokens, which texts hold literally."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {t["content"] for t in content["added_tokens"]}
+    added = {t["content"]: t["id"] for t in content["added_tokens"]}
     of = byte_of_character()
-    return {bytes(of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    return {bytes(of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in added}, added
 
 
 def default_tokenizer() -> str:
@@ -62,7 +62,7 @@ class Tokenizer:
     """Token ids of texts; the vocabulary travels with the job, so executors need no file."""
 
     def __init__(self, path: str):
-        self.ranks = load_ranks(path)
+        self.ranks, self.added = load_ranks(path)
         self._encoding: tiktoken.Encoding | None = None
 
     def __getstate__(self) -> dict:
@@ -70,8 +70,8 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         if self._encoding is None:
-            self._encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
-        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4")
+            self._encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens=self.added)
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4")
 
 
 def _pieces(tokenizer: Tokenizer, end_id: int, capacity: int):

@@ -152,10 +152,9 @@ def test_the_mix_comes_near_its_targets(spark):
 
 
 def test_packing_keeps_every_token(spark):
-    texts = [prose(i, random.Random(i).randint(1, 900)) for i in range(40)] + [None, "", "é <|endoftext|>  \n\n  x", "y" * 5000]
+    texts = [prose(i, random.Random(i).randint(1, 900)) for i in range(40)] + [None, "", "é <|endoftext|>  \n\n  x", "see <|endoftext|> here", "y" * 5000]
     packed = packing.pack_documents(documents(spark, texts), ["doc_id"])
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     ids = {i: [*plain.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
     rows = packed.collect()
     for r in rows:
