@@ -26,6 +26,7 @@ SYMBOLS = b"#*$%&|<>"
 
 MIN_DOCUMENTS = 10
 MAX_SHARE = 0.05
+LONG_LINE_WORDS = 8
 MIN_SHARE_LEFT = 0.2
 
 _LINE = T.StructType([T.StructField("at", T.IntegerType()), T.StructField("hash", T.LongType()), T.StructField("words", T.LongType())])
@@ -129,8 +130,10 @@ def judge_documents(
     A document fails the base rules with fewer than ``MIN_WORDS`` words, or
     when more than ``MAX_REPEATED_PERCENT`` of its words stand in 8-word
     windows that it repeats.  A line goes when more than ``min_documents``
-    distinct documents of its host carry it and these are more than
-    ``max_share`` of the host's documents.  Lines are compared by their words
+    distinct documents of its host carry it and, if it has less than
+    ``LONG_LINE_WORDS`` words, these are more than ``max_share`` of the host's
+    documents: short lines also repeat by chance, the more the larger the host.
+    Lines are compared by their words
     with A-Z in lower case; copies of one text count as one document.  The
     first document with a line keeps it, so nothing vanishes from the corpus.
     A document left with less than ``min_share_left`` of its words is rejected.
@@ -154,13 +157,13 @@ def judge_documents(
     )
     measured = space.keep(prepared.mapInArrow(_measured, schema))
     lines = measured.select("uid", "host", "content", F.explode("lines").alias("line")).select("uid", "host", "content", "line.*")
-    spread = lines.groupBy("host", "hash", "content").agg(F.min("uid").alias("uid")).groupBy("host", "hash")
-    spread = spread.agg(F.count(F.lit(1)).alias("documents"), F.min_by("content", "uid").alias("first_content"))
+    spread = lines.groupBy("host", "hash", "content").agg(F.min("uid").alias("uid"), F.max("words").alias("words")).groupBy("host", "hash")
+    spread = spread.agg(F.count(F.lit(1)).alias("documents"), F.min_by("content", "uid").alias("first_content"), F.max("words").alias("words"))
     hosts = measured.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
     frequent = space.keep(
         spread.where(F.col("documents") > min_documents)
         .join(hosts, "host")
-        .where(F.col("documents") > max_share * F.col("host_documents"))
+        .where((F.col("words") >= LONG_LINE_WORDS) | (F.col("documents") > max_share * F.col("host_documents")))
         .select("host", "hash", "first_content")
     )
     removed = (

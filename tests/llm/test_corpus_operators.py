@@ -73,6 +73,13 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert line_rules.clean_documents(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_long_lines_are_removed_from_large_hosts_too(spark):
+    footer, short = prose(777, 9), prose(778, 3)
+    texts = [prose(i) + (f"\n{footer}\n{short}" if i < 12 else "") for i in range(300)]
+    cleaned = {r.doc_id: r.text for r in line_rules.clean_documents(documents(spark, texts)).collect()}
+    assert cleaned == {i: t.replace(f"\n{footer}", "") if i else t for i, t in enumerate(texts)}
+
+
 def test_components_match_a_search(spark):
     chance = random.Random(3)
     edges = [(chance.randrange(60), chance.randrange(60)) for _ in range(45)] + [(i, i + 1) for i in range(100, 130)] + [(5, None)]
