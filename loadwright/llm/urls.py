@@ -7,9 +7,12 @@ group; a block on one of them holds for all, unless a rule allows an address.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,10 +62,24 @@ def best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.array_max(F.array(*fitting))
 
 
+def _resolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The targets as whole addresses, seen from the page; null where an address cannot be read."""
+
+    def whole(url: str, target: str) -> str | None:
+        try:
+            return urljoin(url, unescape(target))
+        except ValueError:
+            return None
+
+    for batch in batches:
+        targets = [whole(u, t) for u, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(targets, pa.string())], names=["url", "target"])
+
+
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """``(a, b)``: each page's address with the one it redirects to or names as canonical.
 
-    Only absolute targets and such that begin with a slash are read.
+    Targets may be relative to the page and hold HTML entities.
     """
     html = F.col(html_column)
     # The cheap test in front keeps the patterns away from pages without such a tag.
@@ -70,10 +87,8 @@ def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     target = F.concat(target, F.when(F.lower(html).contains("http-equiv"), F.array(F.regexp_extract(html, _REFRESH, 1))).otherwise(F.array()))
     url = F.col(url_column)
     found = pages.select(url.alias("url"), F.explode(target).alias("target")).where("target <> '' and url is not null")
-    site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    scheme = F.substring_index("url", "//", 1)
-    whole = F.when(F.col("target").startswith("//"), F.concat(scheme, "target")).when(F.col("target").startswith("/"), F.concat(site, "target")).otherwise(F.col("target"))
-    return found.select(address_of(F.col("url")).alias("a"), address_of(whole).alias("b")).dropna().where("a <> b")
+    whole = found.mapInArrow(_resolved, "url string, target string")
+    return whole.select(address_of(F.col("url")).alias("a"), address_of(F.col("target")).alias("b")).dropna().where("a <> b")
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule], carry: list[str], redirects: DataFrame | None = None, url_column: str = "url", html_column: str = "html") -> DataFrame:

@@ -232,11 +232,15 @@ def test_blocks_follow_links_and_give_way_to_allow_rules(spark):
         (6, None, canonical),
         (7, "https://fourth.test/", canonical.replace("/a", "/b")),
         (8, "https://fifth.test/", None),
+        (9, "https://www.bad.test/list?a=1&b=2", None),
+        (10, "https://sixth.test/en/x", "<link rel=canonical href='../de/y?a=1&amp;b=2'>"),
+        (11, "https://sixth.test/de/y?a=1&b=2", canonical),
+        (12, "https://sixth.test/de/z", "<link rel=canonical href='y?a=1&amp;b=2'>"),
     ]
     redirects = spark.createDataFrame([("https://fifth.test/", "https://second.test/y")], "a string, b string")
     judged = urls.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules, ["page_id"], redirects)
     found = {r.row.page_id: r.verdict for r in judged.collect()}
-    assert found == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow", 7: "allow", 8: "block"}
+    assert found == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow", 7: "allow", 8: "block", 9: "block", 10: "block", 11: "block", 12: "block"}
 
 
 def test_vector_search_against_brute_force(spark):
