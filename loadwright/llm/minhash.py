@@ -382,6 +382,13 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that repeat another: one of each group stays, with all its columns."""
+    """``docs`` without the documents that repeat another: one of each group stays, with all its columns.
+
+    Rows that repeat both id and text count as one document.
+    """
     dropped = near_duplicates(docs, id_column, **options).where("not kept").select(F.col(id_column)).distinct()
-    return docs.join(dropped, id_column, "left_anti")
+    left = docs.join(dropped, id_column, "left_anti")
+    text = options.get("text_column", "text")
+    again = docs.groupBy(id_column, F.xxhash64(text)).count().where("count > 1").select(id_column).distinct()
+    # Few ids occur twice, so only their rows are dealt out to be compared.
+    return left.join(again, id_column, "left_anti").union(left.join(again, id_column, "left_semi").dropDuplicates([id_column, text]))

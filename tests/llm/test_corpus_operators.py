@@ -114,7 +114,7 @@ def test_near_duplicates_match_all_pairs(spark):
     found = {r.doc_id: r for r in minhash.near_duplicates(docs.union(docs.limit(3))).collect()}
     assert [found[i].component_id for i in range(len(texts))] == group
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
-    kept = minhash.drop_near_duplicates(docs)
+    kept = minhash.drop_near_duplicates(docs.union(docs.limit(3)))
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
