@@ -22,7 +22,7 @@ from loadwright.llm.training import bounded_sample
 
 TRAINING_DOCUMENTS = 500
 MIN_TEMPLATE_SHARE = 0.5
-LINE_GAIN = 0.15
+LINE_GRAMS = 2
 UNKNOWN = "none"
 
 #: Notices by which licence texts and projects state the licence, by family.
@@ -221,9 +221,9 @@ def _best_apart(found: DataFrame) -> DataFrame:
     """Of the runs of a document that share lines, only the best.
 
     That is the one with most of a notice, where each further line must add
-    ``LINE_GAIN`` of it; so a statement takes no line in that is not part of it.
+    more than ``LINE_GRAMS`` n-grams of it; so a statement takes no line in that is not part of it.
     """
-    rank = LINE_GAIN * (F.col("last") - F.col("first")) - F.col("template_share")
+    rank = LINE_GRAMS * F.col("gram") * (F.col("last") - F.col("first")) - F.col("template_share")
     runs = F.array_sort(F.collect_list(F.struct(rank.alias("rank"), "first", "last", "family", "probability", "template_share", "statement")))
     overlap = lambda a, b: (a["first"] <= b["last"]) & (b["first"] <= a["last"])
     add = lambda kept, run: F.when(F.exists(kept, lambda x: overlap(x, run)), kept).otherwise(F.concat(kept, F.array(run)))
@@ -247,12 +247,15 @@ def find_licenses(docs: DataFrame, carry: list[str], text_column: str = "text",
     runs = _line_runs(cued).where(F.lower("statement").rlike(CUES)).withColumn("grams", grams(F.col("statement")))
     notices: dict[str, list[Column]] = {}
     for notice in _notices(docs.sparkSession).select("family", grams(F.col("notice")).alias("grams")).collect():
-        notices.setdefault(notice.family, []).append(F.size(F.array_intersect(F.lit(notice.grams), "grams")) / len(notice.grams))
-    shares = F.array(*(F.struct(F.lit(family).alias("family"), F.greatest(*own).alias("share")) for family, own in notices.items()))
-    shares = F.filter(shares, lambda x: x["share"] >= MIN_TEMPLATE_SHARE).alias("shares")
+        notices.setdefault(notice.family, []).append(
+            F.struct((F.size(F.array_intersect(F.lit(notice.grams), "grams")) / len(notice.grams)).alias("share"), F.lit(1 / len(notice.grams)).alias("gram"))
+        )
+    shares = F.array(*(F.struct(F.lit(family).alias("family"), F.array_max(F.array(*own)).alias("best")) for family, own in notices.items()))
+    shares = F.filter(shares, lambda x: x["best"]["share"] >= MIN_TEMPLATE_SHARE).alias("shares")
     # With the key in the same step, Spark does not compute the n-grams anew for each notice in the filter.
     close = space.keep(runs.select("*", shares, F.monotonically_increasing_id().alias("key")).where(F.size("shares") > 0))
     named = _probabilities(close.select("key", "grams"), ["key"], model).where(F.col("probability") >= model.floor)
     share = F.filter("shares", lambda x: x["family"] == F.col("family"))
-    found = close.join(named, "key").withColumn("template_share", F.get(share, F.lit(0))["share"]).where("template_share is not null")
+    found = close.join(named, "key").withColumn("best", F.get(share, F.lit(0))["best"]).where("best is not null")
+    found = found.select("*", F.col("best.share").alias("template_share"), "best.gram")
     return _best_apart(found).select("row", F.col("first").alias("paragraph"), "family", "probability", "template_share", "statement")

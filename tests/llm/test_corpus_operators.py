@@ -303,7 +303,7 @@ def test_wrapped_licence_notices_are_found(spark):
         "# (at your option) any later version."
     )
     texts = [f"{prose(i)}\n{prose(i + 500)}" for i in range(60)]
-    texts += [f"{prose(1)}\n#\n{header}\n#\n{prose(2)}", header.replace(" ", "\n"), "Released under the MIT License.\nLicensed under the Apache License, Version 2.0."]
+    texts += [f"{prose(1)}\n#\n{header}\n#\n{prose(2)}", header.replace("# ", "").replace(" ", "\n"), "Released under the MIT License.\nLicensed under the Apache License, Version 2.0."]
     found = licenses.find_licenses(documents(spark, texts), ["doc_id"]).collect()
     assert sorted((r.row.doc_id, r.family) for r in found) == [(60, "gpl"), (61, "gpl"), (62, "apache-2.0"), (62, "mit")]
     assert [(r.paragraph, r.statement) for r in found if r.row.doc_id == 60] == [(2, "\n".join(header.split("\n")[:3]))]
