@@ -60,8 +60,8 @@ UTC_NAMES = ("UTC", "GMT")
 @lru_cache(maxsize=None)
 def _date_time(zones: tuple[str, ...]) -> str:
     """'Y-M-D h:m:s' with an optional literal zone from ``zones``, or 'Y-M-D'."""
-    names = "|".join(re.escape(z) for z in zones)
-    return rf"^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}(?: [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}(?: (?:{names}))?)?\z"
+    zone = f"(?: (?:{'|'.join(re.escape(z) for z in zones)}))?" if zones else ""
+    return rf"^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}(?: [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}{zone})?\z"
 
 
 def clean_text(value: Column) -> Column:

@@ -6,9 +6,10 @@ arrival log are small metadata tables that Spark broadcasts by measured size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.functions import coerce, csvline
 from loadwright.operators import audit
 from loadwright.plans import expected_sql as rs
 from loadwright.session import run_database
@@ -98,6 +99,32 @@ def missing_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of each registered table: lines, empty, distinct, integer, float and timestamp values.
+
+    The cells of all columns are counted by value in one aggregation, combined
+    within each task first, so types are tested once per distinct value and a
+    frequent value is no hot key.
+    """
+    accepted = registered_lines(spark, folder).where(F.col("reason").isNull())
+    cells = accepted.select("table_name", F.posexplode(F.arrays_zip("declared", "tokens")).alias("at", "cell"))
+    value = csvline.unquote(F.col("cell.tokens"))
+    counted = cells.groupBy("table_name", "at", F.col("cell.declared.key").alias("column_name"), value.alias("value")).agg(F.count("*").alias("n"))
+
+    def held(test: Column) -> Column:
+        return F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0)).cast("bigint")
+
+    filled = F.col("value") != ""
+    return counted.groupBy("table_name", (F.col("at") + 1).cast("bigint").alias("position"), "column_name").agg(
+        F.sum("n").cast("bigint").alias("lines"),
+        held(~filled).alias("empty"),
+        F.count("*").alias("distinct_values"),
+        held(filled & coerce.parse_integer(F.col("value")).isNotNull()).alias("integers"),
+        held(filled & coerce.parse_float(F.col("value")).isNotNull()).alias("floats"),
+        held(filled & coerce.parse_timestamp(F.col("value")).isNotNull()).alias("timestamps"),
+    )
+
+
 def unregistered_files(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct files whose routed table has no registry entry."""
     files = landing.for_tables(lines.select("file_name").distinct(), None)
@@ -153,6 +180,14 @@ def late_arrivals(spark: SparkSession, folder: str, min_months: int = 2) -> Data
 
 # --- Expected results as DuckDB SQL, one constant per job above ---------------
 
+COLUMN_PROFILES_SQL = (
+    f"WITH {rs.registered_parsed()}, numbered AS (SELECT *, unnest(range(1, len(k) + 1)) AS position FROM parsed WHERE reason IS NULL), "
+    f"cells AS (SELECT table_name, position, k[position] AS column_name, {rs.unquote('t[position]')} AS value FROM numbered) "
+    "SELECT table_name, position, column_name, count(*) AS lines, count(*) FILTER (WHERE value = '') AS empty, "
+    "count(DISTINCT value) AS distinct_values, "
+    + ", ".join(f"count(*) FILTER (WHERE NOT ({rs.defaulted('value', t)})) AS {t.lower()}s" for t in ("INTEGER", "FLOAT", "TIMESTAMP"))
+    + " FROM cells GROUP BY ALL"
+)
 REJECTS_AND_DEFAULTS_BY_COLUMN_SQL = (
     f"WITH {rs.registered_parsed()}, {rs.cell_issues()} "
     "SELECT table_name, CAST(NULL AS VARCHAR) AS column_name, reason, count(*) AS n FROM parsed "

@@ -8,10 +8,10 @@ repeats first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadwright.functions import csvline
+from loadwright.functions import coerce, csvline
 from loadwright.operators import joins, profile
 from loadwright.plans import expected_sql as rs
 from loadwright.plans.layouts import LAYOUTS, NAME_FIELD, kind_records, name_records, sampled_hot_names
@@ -111,6 +111,18 @@ def unnest_cogroup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def top_names_by_region(spark: SparkSession, folder: str, ranks: int = 10) -> DataFrame:
+    """The most given names of each region from the birth-count files, all ties included.
+
+    Spark keeps only the leading names of each task before it gathers a region.
+    """
+    codes = landing.read_table(spark, folder, "region_codes")
+    births = joins.lookup(_births(spark, folder), codes, key="state", value="full_name", into="region_name", table_key="code", on_missing="null")
+    totals = births.groupBy("region_name", "name").agg(F.sum(coerce.to_integer(F.col("number"))).alias("births"))
+    most = Window.partitionBy("region_name").orderBy(F.desc("births"))
+    return totals.withColumn("rank", F.rank().over(most)).where(F.col("rank") <= ranks).withColumn("rank", F.col("rank").cast("bigint"))
+
+
 def consumption_with_continent(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted consumption line with the first continent of its country."""
     consumption = kind_records(spark, folder, "consumption")
@@ -200,6 +212,12 @@ def _kinds_name_value(kinds: list[str]) -> str:
     )
 
 
+MOST_GIVEN_NAMES_PER_REGION_SQL = (
+    f"WITH {rs.accepted('births', list(LAYOUTS['births']))}, "
+    f"totals AS (SELECT c.full_name AS region_name, acc.name, sum({rs.integer('acc.number')})::BIGINT AS births "
+    "FROM acc LEFT JOIN region_codes c ON acc.state = c.code GROUP BY ALL) "
+    "SELECT *, rank() OVER (PARTITION BY region_name ORDER BY births DESC) AS rank FROM totals QUALIFY rank <= 10"
+)
 PEOPLE_WITH_FIRST_EMAIL_SQL = (
     f"WITH {rs.accepted('contacts', ['name', 'email'])}, "
     f"firsts AS (SELECT name, {_NULL_FIRST_MIN.format(v='email')} AS email FROM acc GROUP BY name) "

@@ -5,7 +5,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["landing_lines", "file_arrivals", "person_jobs", "table_registry", "region_codes", "country_continents"]
+TABLES = ["landing_lines", "file_arrivals", "person_jobs", "table_registry", "region_codes", "country_continents", "line_feed"]
 
 
 def norm(v):

@@ -2,12 +2,17 @@
 
 import pytest
 
-from loadwright.plans import audits, conversions, enrichment, loads, parsing
+from loadwright.plans import audits, conversions, enrichment, loads, parsing, people_feed
 from loadwright.streaming import landing as streams
+from loadwright.streaming import people_feed as feed_streams
 
 from helpers import assert_same
 
 CASES = [
+    (people_feed.contact_history, people_feed.EMAIL_PERIODS_SQL),
+    (feed_streams.stream_transfer_sessions, feed_streams.TRANSFERS_BY_PAUSES_SQL),
+    (audits.profile_columns, audits.COLUMN_PROFILES_SQL),
+    (enrichment.top_names_by_region, enrichment.MOST_GIVEN_NAMES_PER_REGION_SQL),
     (enrichment.left_join_first, enrichment.PEOPLE_WITH_FIRST_EMAIL_SQL),
     (enrichment.lookup_enrich, enrichment.BIRTH_LINES_WITH_REGION_SQL),
     (enrichment.merge_by_key, enrichment.SMALLEST_CONTACT_VALUES_PER_NAME_SQL),
