@@ -2,7 +2,7 @@
 
 ``folder`` holds ``documents`` (doc_id, text, lang, source), ``labels``
 (doc_id, quality), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
-embedding) as ``<folder>/<name>.parquet``.
+embedding) and ``benchmark`` (item_id, text) as ``<folder>/<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import archive, language, licenses, line_rules, minhash, mixing, packing, quality, urls, vectors
+from loadwright.llm import archive, language, licenses, line_rules, minhash, mixing, packing, quality, ranked_search, urls, vectors, whitening
 from loadwright.llm.storage import Workspace, table, text_remainder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -83,3 +83,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = text_remainder(F.col("doc_id"), 4) == 2
     found = language.identify(docs, language.train_on(docs, ~held_out), ["doc_id"]).select("row.doc_id", "lang_pred", "score")
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    found = ranked_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every vector."""
+    white = whitening.whiten(table(spark, folder, "embeddings"), ["vec_id"])
+    return white.select("row.vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")

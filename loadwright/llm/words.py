@@ -69,8 +69,9 @@ class Slice:
         np.cumsum(codes[self.data] * up[: len(self.data)], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
-    def words(self, fold_case: bool = False) -> Words:
-        inside = ~_BLANK[self.data]
+    def words(self, fold_case: bool = False, apart: np.ndarray = _BLANK) -> Words:
+        """The runs of bytes that are not marked in ``apart``, a flag for each byte value."""
+        inside = ~apart[self.data]
         before = np.zeros(len(self.data), bool)
         before[1:] = inside[:-1]
         heads = self.bounds[:-1][np.diff(self.bounds) > 0]
@@ -125,6 +126,24 @@ def slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[Slice]:
         first = last
 
 
+def blocks(part: Slice, apart: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[Slice]:
+    """A slice as it is or, where one long text makes it longer than twice ``budget``, in blocks that cut no word of that text."""
+    if part.count > 1 or len(part.data) <= 2 * budget:
+        yield part
+        return
+    begin = 0
+    while begin < len(part.data):
+        end = begin + budget
+        while end < len(part.data):
+            gaps = np.flatnonzero(apart[part.data[end : end + budget]])
+            end += int(gaps[0]) if len(gaps) else budget
+            if len(gaps):
+                break
+        end = min(end, len(part.data))
+        yield Slice(part.first, part.data[begin:end], np.array([0, end - begin]))
+        begin = end
+
+
 def of_schema(batch: pa.RecordBatch, columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
     """``batch`` with further columns behind its own."""
     arrays = [*batch.columns, *(x if isinstance(x, pa.Array | pa.ChunkedArray) else pa.array(x) for x in columns.values())]
