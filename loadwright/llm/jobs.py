@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import archive, language, licenses, line_rules, minhash, mixing, packing, quality, ranked_search, urls, vectors, whitening
+from loadwright.llm import archive, language, licenses, line_rules, minhash, mixing, packing, quality, ranked_search, repeated_spans, urls, vectors, whitening
 from loadwright.llm.storage import Workspace, table, text_remainder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -85,6 +85,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur anywhere else."""
+    left = repeated_spans.remove_repeats(table(spark, folder, "documents"), ["doc_id"])
+    return left.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that best match the words of each benchmark item."""
     found = ranked_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
