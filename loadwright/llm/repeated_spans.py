@@ -1,7 +1,8 @@
 """Remove long passages that occur more than once, by merging the Burrows-Wheeler transforms of shards.
 
 Texts are cut into phrases at places that depend on a few bytes around them
-only, so equal passages have equal phrases.  Each task sorts the suffixes of its
+only, so equal passages have equal phrases.  Phrases overlap: each takes in some
+bytes of the next.  Each task sorts the suffixes of its
 own texts, as sequences of phrases, and writes their Burrows-Wheeler transform:
 for each suffix in order, the phrase before it and the place of the suffix that
 begins there.
@@ -35,6 +36,8 @@ from loadwright.llm.storage import Workspace
 from loadwright.llm.words import Slice, mix, slices
 
 PASSAGE_BYTES = 400
+#: Bits that mark phrases found more than once; the table of marks is broadcast, so its size is fixed.
+MARKS = 1 << 24
 #: A cut is the least of the hashes of ``GRAM`` bytes in some window of so many places.
 WINDOW = 128
 GRAM = 8
@@ -62,6 +65,11 @@ class Cuts:
     whole: np.ndarray
 
 
+def overlap_of(length: int, window: int) -> int:
+    """The bytes that neighbouring phrases share: two thirds of what a passage has between its first and last window."""
+    return 2 * (length - 2 * window) // 3
+
+
 def _cuts(part: Slice, length: int, window: int) -> Cuts:
     """The cuts of a slice of less than ``2**_PLACES`` bytes; a passage takes the least hash in its first window, the last of equal ones."""
     places = len(part.data) - GRAM + 1
@@ -82,9 +90,10 @@ def _cuts(part: Slice, length: int, window: int) -> Cuts:
     # The last start of a cut comes before the first of the next, and leaves room for the passage.
     last = np.minimum(np.append(starts[new[1:] - 1], starts[-1:]) if len(new) else first, part.bounds[text + 1] - length)
     used = first <= last
-    follows = np.append(text[1:] == text[:-1], False) if len(text) else used
+    after = np.append(cut[1:], 0) + overlap_of(length, window)
+    follows = np.append(text[1:] == text[:-1], False) & (after <= part.bounds[text + 1]) if len(text) else used
     phrase, core, whole = (np.zeros(len(cut), np.uint64) for _ in range(3))
-    phrase[follows] = part.range_hashes(cut[follows], np.append(cut[1:], 0)[follows])
+    phrase[follows] = part.range_hashes(cut[follows], after[follows])
     # Every passage of a cut holds these bytes after it.
     core[used] = part.range_hashes(cut[used], cut[used] + length + 1 - window)
     whole[used] = mix(part.range_hashes(first[used], last[used] + length) + (cut - first)[used].astype(np.uint64))
@@ -129,6 +138,16 @@ def suffix_places(phrases: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return places
 
 
+def _phrases(length: int, window: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                phrases = find_cuts(part, length, window).phrase
+                yield pa.RecordBatch.from_arrays([pa.array(phrases[phrases != 0].view(np.int64))], names=["own"])
+
+    return run
+
+
 def _transforms(length: int, window: int):
     """The Burrows-Wheeler transform of each shard, a row per suffix in sorted order."""
 
@@ -136,7 +155,8 @@ def _transforms(length: int, window: int):
         shift = np.cumsum([0, *(len(k) for k in keys)])
         text = np.concatenate([p.text + s for p, s in zip(parts, shift, strict=False)])
         cut, first, last, phrase, core, whole = (np.concatenate([getattr(p, x) for p in parts]) for x in ("cut", "first", "last", "phrase", "core", "whole"))
-        ends = np.append(text[1:] != text[:-1], True)
+        # Without a phrase of its own, a suffix is the end of its text.
+        ends = phrase == 0
         begins = np.append(True, ends[:-1])
         place = suffix_places(phrase, ends)
         span = np.where(ends, 0, np.append(cut[1:], 0) - cut).astype(np.int32)
@@ -172,6 +192,15 @@ def _shared(blocks: DataFrame, space: Workspace) -> DataFrame:
     return blocks.join(sizes, "block")
 
 
+def _marked(rows: DataFrame, wanted: DataFrame, space: Workspace) -> DataFrame:
+    """The rows whose phrase is in ``wanted``, and a few others, without a shuffle of all rows."""
+    place = F.pmod(F.col("own"), F.lit(MARKS))
+    word, bit = F.floor(place / 64), (place % 64).cast("int")
+    marks = space.keep(wanted.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")))
+    placed = rows.withColumn("word", word).withColumn("bit", bit)
+    return placed.join(F.broadcast(marks), "word").where("(bits & shiftleft(1L, bit)) <> 0").drop("word", "bit", "bits")
+
+
 def repeated_suffixes(transforms: DataFrame, needed: int, space: Workspace) -> DataFrame:
     """``(shard, place)`` of the suffixes that agree with another one in the first phrases that make ``needed`` bytes.
 
@@ -230,9 +259,12 @@ def _key(text: Column) -> Column:
 
 def repeated_starts(texts: DataFrame, length: int, window: int, space: Workspace) -> DataFrame:
     """``(key, first, last)``: from where to where the passages of ``(key, text)`` start that occur more than once."""
-    transforms = space.keep(texts.where(F.octet_length("text") >= length).mapInArrow(_transforms(length, window), _TRANSFORM))
-    # Any passage holds complete phrases of so many bytes between the cuts of its first and its last window.
-    repeated = repeated_suffixes(transforms, length + 2 - 2 * window - GRAM, space)
+    long = texts.where(F.octet_length("text") >= length)
+    phrases = long.mapInArrow(_phrases(length, window), "own long").groupBy("own").agg(F.count("*").alias("n")).where("n > 1")
+    # A suffix whose first phrase occurs nowhere else repeats nothing and takes no part in the merge.
+    transforms = space.keep(_marked(long.mapInArrow(_transforms(length, window), _TRANSFORM), phrases, space))
+    # Any passage holds complete phrases of so many bytes behind the cut of its first window.
+    repeated = repeated_suffixes(transforms, length + 2 - 2 * window - overlap_of(length, window), space)
     spots = space.keep(transforms.join(repeated, ["shard", "place"]).where("first <= last").select("key", "first", "last", "core", "whole"))
     space.drop(transforms)
     alike = space.keep(spots.groupBy("core", "whole").agg(F.count("*").alias("times"), F.min(F.struct("key", "first", "last")).alias("spot")))
@@ -292,8 +324,8 @@ def remove_repeats(docs: DataFrame, carry: list[str], text_column: str = "text",
     overlapping each other.  Passages never reach over the end of a text.
     Repeated rows repeat their texts.
     """
-    if length + 2 - 2 * window - GRAM < 1:
-        raise ValueError("passages must be longer than two windows")
+    if overlap_of(length, window) < GRAM:
+        raise ValueError("passages must be longer than two windows and some bytes between them")
     space = Workspace(docs.sparkSession, "repeats")
     text = F.coalesce(F.col(text_column), F.lit(""))
     starts = repeated_starts(docs.select(_key(text).alias("key"), text.alias("text")), length, window, space)
