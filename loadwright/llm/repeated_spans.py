@@ -43,7 +43,7 @@ WINDOW = 128
 GRAM = 8
 SHARD_CUTS = 1_000_000
 #: Beginnings that are still shorter than needed then, as in long runs of one character, are looked up by hash at once.
-ROUNDS = 12
+ROUNDS = 5
 
 _PLACES = 20
 _TRANSFORM = (
@@ -189,16 +189,25 @@ def _shared(blocks: DataFrame, space: Workspace) -> DataFrame:
     """The rows of blocks that hold more than one suffix."""
     # Both sides are plain tables, so Spark can split a block that holds a large share of the rows.
     sizes = space.keep(blocks.groupBy("block").agg(F.count("*").alias("size")).where("size > 1").select("block"))
-    return blocks.join(sizes, "block")
+    shared = space.keep(blocks.join(sizes, "block"))
+    space.drop(sizes)
+    return shared
 
 
-def _marked(rows: DataFrame, wanted: DataFrame, space: Workspace) -> DataFrame:
-    """The rows whose phrase is in ``wanted``, and a few others, without a shuffle of all rows."""
-    place = F.pmod(F.col("own"), F.lit(MARKS))
+def _with_mark(rows: DataFrame, on: list[str], wanted: DataFrame, space: Workspace) -> DataFrame:
+    """Add whether the values of ``on`` may be among those of ``wanted``, without a shuffle of all rows.
+
+    Each value sets one bit of a table of fixed size, so those in ``wanted`` are always marked, and a few others.
+    """
+    place = F.pmod(F.xxhash64(*on), F.lit(MARKS))
     word, bit = F.floor(place / 64), (place % 64).cast("int")
     marks = space.keep(wanted.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")))
-    placed = rows.withColumn("word", word).withColumn("bit", bit)
-    return placed.join(F.broadcast(marks), "word").where("(bits & shiftleft(1L, bit)) <> 0").drop("word", "bit", "bits")
+    placed = rows.withColumn("word", word).withColumn("bit", bit).join(F.broadcast(marks), "word", "left")
+    return placed.withColumn("marked", F.expr("coalesce(bits & shiftleft(1L, bit), 0L) <> 0")).drop("word", "bit", "bits")
+
+
+def _marked(rows: DataFrame, on: list[str], wanted: DataFrame, space: Workspace) -> DataFrame:
+    return _with_mark(rows, on, wanted, space).where("marked").drop("marked")
 
 
 def repeated_suffixes(transforms: DataFrame, needed: int, space: Workspace) -> DataFrame:
@@ -207,7 +216,7 @@ def repeated_suffixes(transforms: DataFrame, needed: int, space: Workspace) -> D
     ``length`` is that of a suffix's beginning, and ``shorter`` that without its last phrase.
     """
     started = transforms.where("span > 0").select("shard", "place", F.col("own").alias("block"), F.col("span").alias("length"), F.lit(0).alias("shorter"))
-    live = space.keep(_shared(started, space))
+    live = _shared(started, space)
     found = live.where(F.col("length") >= needed).select("shard", "place")
     steps = transforms.where("former >= 0").select("shard", "place", "former", "before", "step")
     for _ in range(ROUNDS):
@@ -216,7 +225,9 @@ def repeated_suffixes(transforms: DataFrame, needed: int, space: Workspace) -> D
             "shard", F.col("former").alias("place"), F.xxhash64("before", "block").alias("block"),
             (F.col("length") + F.col("step")).alias("length"), (F.col("shorter") + F.col("step")).alias("shorter"),
         )
-        live = space.keep(_shared(space.keep(longer), space))
+        longer = space.keep(longer)
+        live = _shared(longer, space)
+        space.drop(longer)
         if live.isEmpty():
             return found
         found = found.union(live.where(F.col("length") >= needed).select("shard", "place"))
@@ -262,7 +273,7 @@ def repeated_starts(texts: DataFrame, length: int, window: int, space: Workspace
     long = texts.where(F.octet_length("text") >= length)
     phrases = long.mapInArrow(_phrases(length, window), "own long").groupBy("own").agg(F.count("*").alias("n")).where("n > 1")
     # A suffix whose first phrase occurs nowhere else repeats nothing and takes no part in the merge.
-    transforms = space.keep(_marked(long.mapInArrow(_transforms(length, window), _TRANSFORM), phrases, space))
+    transforms = space.keep(_marked(long.mapInArrow(_transforms(length, window), _TRANSFORM), ["own"], phrases, space))
     # Any passage holds complete phrases of so many bytes behind the cut of its first window.
     repeated = repeated_suffixes(transforms, length + 2 - 2 * window - overlap_of(length, window), space)
     spots = space.keep(transforms.join(repeated, ["shard", "place"]).where("first <= last").select("key", "first", "last", "core", "whole"))
@@ -272,11 +283,12 @@ def repeated_starts(texts: DataFrame, length: int, window: int, space: Workspace
     partly = alike.groupBy("core").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).where("kinds > 1 and least = 1")
     partly = space.keep(partly.select("core"))
     listed = alike.join(partly, "core").groupBy("spot.key").agg(F.collect_list(F.struct("core", "whole", "spot.first", "spot.last")).alias("spots"))
-    listed = texts.join(space.keep(listed), "key").select(F.col("text").cast("binary").alias("text"), "spots")
+    listed = space.keep(listed)
+    listed = _marked(texts, ["key"], listed, space).join(listed, "key").select(F.col("text").cast("binary").alias("text"), "spots")
     passages = space.keep(listed.mapInArrow(_listed(length), "core long, whole long, nth int, hash long"))
     again = space.keep(passages.groupBy("core", "hash").agg(F.count("*").alias("n")).where("n > 1").select("core", "hash"))
     single = alike.where("times = 1").select("core", "whole", "spot.*")
-    ends = passages.join(again, ["core", "hash"]).select("core", "whole", "nth").join(single, ["core", "whole"])
+    ends = _marked(passages, ["core", "hash"], again, space).join(again, ["core", "hash"]).select("core", "whole", "nth").join(single, ["core", "whole"])
     ends = ends.select("key", (F.col("first") + F.col("nth")).alias("first"), (F.col("first") + F.col("nth")).alias("last"))
     whole = spots.join(alike.where("times > 1").select("core", "whole"), ["core", "whole"]).select("key", "first", "last")
     return whole.union(ends).distinct()
@@ -330,8 +342,11 @@ def remove_repeats(docs: DataFrame, carry: list[str], text_column: str = "text",
     text = F.coalesce(F.col(text_column), F.lit(""))
     starts = repeated_starts(docs.select(_key(text).alias("key"), text.alias("text")), length, window, space)
     of_text = space.keep(starts.groupBy(F.col("key").alias("of")).agg(F.collect_list(F.struct("first", "last")).alias("starts")))
-    joined = docs.select(F.struct(*carry).alias("row"), text.alias("text"), _key(text).alias("key")).join(of_text, F.col("key") == F.col("of"), "left")
-    joined = joined.select("row", F.col("text").cast("binary").alias("text"), "starts")
+    rows = docs.select(F.struct(*carry).alias("row"), text.alias("text"), _key(text).alias("key"))
+    rows = _with_mark(rows, ["key"], of_text.select(F.col("of").alias("key")), space)
+    # Only texts that may lose something are shuffled.
+    joined = rows.where("marked").join(of_text, F.col("key") == F.col("of"), "left").select("row", "text", "starts")
+    joined = joined.union(rows.where("not marked").select("row", "text", F.lit(None))).withColumn("text", F.col("text").cast("binary"))
     fields = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<start: long, end: long>>" + (", kept binary" if with_kept else "")
     schema = T.StructType([joined.schema["row"], *T._parse_datatype_string(fields)])
     return joined.mapInArrow(_measured(schema, length, with_kept), schema)
