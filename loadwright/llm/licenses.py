@@ -1,19 +1,23 @@
 """Find licence statements in documents with a trained paragraph classifier, in DataFrame operations only.
 
 A sparse logistic regression over word n-grams names the licence family of a
-paragraph, or none.  It learns from notices of each family and from paragraphs
-of the corpus.  A family is believed only above a probability that held-out
-paragraphs without a licence do not reach, and when the paragraph shares enough
-n-grams with a notice of that family.
+paragraph, or none.  It learns from notices of each family, from the same notices
+denied, and from paragraphs of the corpus that share words with notices but are
+far from each of them.  A family is believed only above a probability that
+held-out paragraphs of that kind do not reach, and when the paragraph shares
+enough n-grams with a notice of that family.
+
+The classifier is fitted on the driver from a sample of bounded size; finding
+and scoring paragraphs is left to Spark.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,8 @@ from loadwright.llm.storage import Workspace
 from loadwright.llm.training import bounded_sample
 
 TRAINING_DOCUMENTS = 500
+TRAINING_PARAGRAPHS = 2_000
+VOCABULARY = 8_000
 MIN_TEMPLATE_SHARE = 0.5
 LINE_GRAMS = 2
 UNKNOWN = "none"
@@ -33,6 +39,11 @@ NOTICES = {
         "This project is released under the Apache 2.0 license.",
         "SPDX-License-Identifier: Apache-2.0",
     ],
+    "apache-1.1": [
+        "Licensed under the Apache License, Version 1.1.",
+        "This software is released under the Apache Software License 1.1.",
+        "SPDX-License-Identifier: Apache-1.1",
+    ],
     "mit": [
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
@@ -47,6 +58,18 @@ NOTICES = {
         "Released under GPLv2 terms.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "lgpl": [
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "Licensed under the GNU LGPL v2.1 or later.",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ],
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "Licensed under the GNU AGPL v3 or later.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Licensed under the 3-clause BSD license.",
@@ -119,6 +142,9 @@ def _cues() -> str:
 CUES = _cues()
 
 
+#: Reserved rights, at the end of a sentence or a line.
+RESERVED = r"\brights\s+reserved\s*(?:[^\p{L}\p{N}\s]|\n|\z)"
+
 #: So many words of a notice stand at most between its first line and its last when it is wrapped.
 INNER_WORDS = max(len(x.split()) for texts in NOTICES.values() for x in texts) - 2
 
@@ -152,47 +178,114 @@ def _probabilities(rows: DataFrame, key: list[str], model: LicenseModel) -> Data
     one = rows.select(*key, F.explode_outer("grams").alias("gram"))
     known = one.join(F.broadcast(model.weights), "gram", "left")
     sums = known.groupBy(*key).agg(*(F.coalesce(F.sum(f"w{i}"), F.lit(0.0)).alias(f"w{i}") for i in range(len(model.families))))
-    logits = [F.col(f"w{i}") + F.lit(b) for i, b in enumerate(model.intercepts)]
-    top = F.greatest(*logits)
-    total = sum((F.exp(x - top) for x in logits), F.lit(0.0))
-    named = [F.struct((F.exp(x - top) / total).alias("probability"), F.lit(f).alias("family")) for x, f in zip(logits, model.families, strict=True) if f != UNKNOWN]
-    return sums.select(*key, F.array_max(F.array(*named)).alias("best")).select(*key, "best.*")
+    licences = len(model.families) - 1
+
+    def best(logits: Column) -> Column:
+        # The classes are elements of one array, so that more of them make no more code.
+        top = F.array_max(logits)
+        total = F.aggregate(logits, F.lit(0.0), lambda sum_, x: sum_ + F.exp(x - top))
+        named = F.zip_with(F.slice(logits, 1, licences), F.lit(model.families[:licences]), lambda x, f: F.struct((F.exp(x - top) / total).alias("probability"), f.alias("family")))
+        return F.array_max(named)
 
+    logits = F.array(*(F.col(f"w{i}") + F.lit(b) for i, b in enumerate(model.intercepts)))
+    return sums.select(*key, F.get(F.transform(F.array(logits), best), F.lit(0)).alias("best")).select(*key, "best.*")
+
+
+def _shares(notices: list) -> Column:
+    """For each notice, its ``family`` and as ``best`` the ``share`` of its n-grams that the column ``grams`` has, and what one ``gram`` adds to it.
+
+    Only the n-grams of any notice at all are compared with each, and the
+    notices are data of one expression, so that more of them make no more code.
+    """
+    every = sorted({gram for notice in notices for gram in notice.grams})
+    held = F.array(*(F.struct(F.lit(n.family).alias("family"), F.lit(n.grams).alias("grams")) for n in notices))
 
-def train(docs: DataFrame, space: Workspace, text_column: str = "text", id_column: str = "doc_id", size: int = TRAINING_DOCUMENTS) -> LicenseModel:
-    """Fit the classifier, every class with equal weight, to the notices and to the paragraphs of about ``size`` documents of the corpus.
+    def share(notice: Column, own: Column) -> Column:
+        size = F.size(notice["grams"])
+        best = F.struct((F.size(F.array_intersect(notice["grams"], own)) / size).alias("share"), (1 / size).alias("gram"))
+        return F.struct(notice["family"].alias("family"), best.alias("best"))
+
+    # Passed on as an element, the shared n-grams are computed once and not for each notice.
+    return F.get(F.transform(F.array(F.array_intersect("grams", F.lit(every))), lambda own: F.transform(held, lambda notice: share(notice, own))), F.lit(0))
+
+
+def denied(notice: str) -> str | None:
+    """The opposite of a notice that says what something is licensed or released under."""
+    told = re.sub(r"(?i)\b(licensed|released|governed)\b", r"not \1", notice, count=1)
+    return None if told == notice else told
+
+
+def fit_sparse(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, classes: int, penalty: float = 2e-4, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+    """Multinomial logistic regression whose absolute weights are penalised: ``(weights, intercepts)``.
+
+    Accelerated gradient steps, each followed by moving all weights towards zero.
+    """
+    x = np.hstack([features, np.ones((len(features), 1), features.dtype)])
+    share = (weights / weights.sum()).astype(x.dtype)
+    direction = np.ones(x.shape[1], x.dtype)
+    for _ in range(20):
+        direction = x.T @ (share * (x @ direction))
+        size = np.linalg.norm(direction)
+        direction /= size
+    rate, wanted = 1.5 / size, np.eye(classes, dtype=x.dtype)[labels]
+    now = ahead = np.zeros((x.shape[1], classes), x.dtype)
+    pace = 1.0
+    for _ in range(steps):
+        logits = x @ ahead
+        chances = np.exp(logits - logits.max(axis=1, keepdims=True))
+        chances /= chances.sum(axis=1, keepdims=True)
+        new = ahead - rate * (x.T @ (share[:, None] * (chances - wanted)))
+        new[:-1] = np.sign(new[:-1]) * np.maximum(np.abs(new[:-1]) - rate * penalty, 0)
+        next_pace = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
+        ahead = new + (pace - 1) / next_pace * (new - now)
+        now, pace = new, next_pace
+    return now[:-1], now[-1]
+
+
+def train(docs: DataFrame, text_column: str = "text", id_column: str = "doc_id", size: int = TRAINING_DOCUMENTS) -> LicenseModel:
+    """Fit the classifier, every class with equal weight, to the notices and to paragraphs of about ``size`` documents of the corpus.
 
     Notices are learned whole and without their first or last words, as they
-    are often embedded.  Paragraphs of the corpus with a cue are left out, for
-    they may state a licence.
+    are often embedded.  Of the corpus, at most ``TRAINING_PARAGRAPHS`` lines
+    are learned: those that have a cue but less than ``MIN_TEMPLATE_SHARE`` of
+    any notice.  A quarter of them is held out and sets the floor.
     """
     spark = docs.sparkSession
-    words = F.split("notice", " ")
-    cut = F.explode(F.array(words, F.slice(words, 2, 1000), F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(1))), F.concat(F.array(F.lit("see")), words)))
-    stated = _notices(spark).select("family", cut.alias("words")).select("family", F.array_join("words", " ").alias("text"))
-    misses = spark.createDataFrame([(UNKNOWN, x) for x in NEAR_MISSES], "family string, text string")
+    stated = []
+    for family, texts in NOTICES.items():
+        for words in (text.split(" ") for text in texts):
+            stated += [(family, " ".join(x)) for x in (words, words[1:], words[:-1] or words, ["see", *words])]
+        stated += [(UNKNOWN, text) for text in map(denied, texts) if text]
+    stated += [(UNKNOWN, text) for text in NEAR_MISSES]
+    known = spark.createDataFrame(stated, "family string, text string").select("family", grams(F.col("text")).alias("grams")).collect()
+    notices = _notices(spark).select("family", grams(F.col("notice")).alias("grams")).collect()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    corpus = bounded_sample(texts, "id", size).select(F.lit(UNKNOWN).alias("family"), F.explode(F.split("text", "\n")).alias("text"))
-    corpus = corpus.where("trim(text) <> ''").where(~F.lower("text").rlike(CUES))
-    rows = stated.union(misses).union(corpus).select("family", grams(F.col("text")).alias("grams"), F.pmod(F.xxhash64("text"), F.lit(4)).alias("fold"))
-    # The sample is small: few partitions keep the many passes of the fit short.
-    rows = space.keep(rows.repartition(2))
+    lines = bounded_sample(texts, "id", size).select(F.explode(F.split("text", "\n")).alias("text")).distinct()
+    lines = lines.where(F.lower("text").rlike(CUES)).orderBy(F.xxhash64("text")).limit(TRAINING_PARAGRAPHS)
+    far = lines.select(grams(F.col("text")).alias("grams")).where(~F.exists(_shares(notices), lambda x: x["best"]["share"] >= MIN_TEMPLATE_SHARE))
+    others = [r.grams for r in far.collect()]
+
     families = [*NOTICES, UNKNOWN]
-    number = F.array_position(F.array(*(F.lit(f) for f in families)), F.col("family")) - 1
-    fitting = rows.where((F.col("family") != UNKNOWN) | (F.col("fold") > 0))
-    counter = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=2, vocabSize=20_000).fit(fitting)
-    sizes = {r.family: r["count"] for r in fitting.groupBy("family").count().collect()}
-    even = F.element_at(F.create_map(*(F.lit(x) for f, n in sizes.items() for x in (f, 1.0 / n))), F.col("family"))
-    labelled = counter.transform(fitting).select("features", number.cast("double").alias("label"), even.alias("weight"))
-    fitted = LogisticRegression(regParam=0.0005, elasticNetParam=0.5, maxIter=40, family="multinomial", standardization=False, weightCol="weight").fit(labelled)
-    matrix = fitted.coefficientMatrix.toArray()
-    used = [(gram, *map(float, matrix[:, i])) for i, gram in enumerate(counter.vocabulary) if matrix[:, i].any()]
+    number = {f: i for i, f in enumerate(families)}
+    held_out = others[::4]
+    fitting = [(number[r.family], r.grams) for r in known] + [(number[UNKNOWN], x) for i, x in enumerate(others) if i % 4]
+    counts = Counter(gram for _, own in fitting for gram in own)
+    vocabulary = {gram: i for i, (gram, n) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:VOCABULARY]) if n > 1}
+
+    def features(rows: list[list[str]]) -> np.ndarray:
+        x = np.zeros((len(rows), len(vocabulary)), np.float32)
+        for i, own in enumerate(rows):
+            x[i, [vocabulary[gram] for gram in own if gram in vocabulary]] = 1
+        return x
+
+    labels = np.array([label for label, _ in fitting])
+    matrix, intercepts = fit_sparse(features([own for _, own in fitting]), labels, 1 / np.bincount(labels, minlength=len(families))[labels], len(families))
+    used = [(gram, *map(float, matrix[i])) for gram, i in vocabulary.items() if matrix[i].any()]
     weights = spark.createDataFrame(used, "gram string, " + ", ".join(f"w{i} double" for i in range(len(families))))
-    model = LicenseModel(families, [float(x) for x in fitted.interceptVector], weights, 0.5)
-    held_out = rows.where((F.col("family") == UNKNOWN) & (F.col("fold") == 0)).withColumn("key", F.monotonically_increasing_id())
-    highest = _probabilities(held_out.select("key", "grams"), ["key"], model).agg(F.max("probability")).first()[0]
-    model.floor = min(max(0.5, highest or 0.0), 0.8)
-    return model
+    logits = features(held_out) @ matrix + intercepts
+    chances = np.exp(logits - logits.max(axis=1, keepdims=True))
+    floor = float((chances / chances.sum(axis=1, keepdims=True))[:, :-1].max(initial=0.5))
+    return LicenseModel(families, [float(x) for x in intercepts], weights, floor)
 
 
 def _line_runs(texts: DataFrame) -> DataFrame:
@@ -242,20 +335,17 @@ def find_licenses(docs: DataFrame, carry: list[str], text_column: str = "text",
     empty state nothing.
     """
     space = Workspace(docs.sparkSession, "licenses")
-    model = train(docs, space, text_column, id_column, size)
+    model = train(docs, text_column, id_column, size)
     cued = docs.where(F.lower(text_column).rlike(CUES)).select(F.monotonically_increasing_id().alias("uid"), F.struct(*carry).alias("row"), F.col(text_column).alias("text"))
     runs = _line_runs(cued).where(F.lower("statement").rlike(CUES)).withColumn("grams", grams(F.col("statement")))
-    notices: dict[str, list[Column]] = {}
-    for notice in _notices(docs.sparkSession).select("family", grams(F.col("notice")).alias("grams")).collect():
-        notices.setdefault(notice.family, []).append(
-            F.struct((F.size(F.array_intersect(F.lit(notice.grams), "grams")) / len(notice.grams)).alias("share"), F.lit(1 / len(notice.grams)).alias("gram"))
-        )
-    shares = F.array(*(F.struct(F.lit(family).alias("family"), F.array_max(F.array(*own)).alias("best")) for family, own in notices.items()))
-    shares = F.filter(shares, lambda x: x["best"]["share"] >= MIN_TEMPLATE_SHARE).alias("shares")
+    notices = _notices(docs.sparkSession).select("family", grams(F.col("notice")).alias("grams")).collect()
+    shares = F.filter(_shares(notices), lambda x: x["best"]["share"] >= MIN_TEMPLATE_SHARE).alias("shares")
+    # A notice that is one short phrase counts only where its sentence ends.
+    ends = F.when(F.col("family") == "all-rights-reserved", F.lower("statement").rlike(RESERVED)).otherwise(F.lit(True))
     # With the key in the same step, Spark does not compute the n-grams anew for each notice in the filter.
     close = space.keep(runs.select("*", shares, F.monotonically_increasing_id().alias("key")).where(F.size("shares") > 0))
     named = _probabilities(close.select("key", "grams"), ["key"], model).where(F.col("probability") >= model.floor)
-    share = F.filter("shares", lambda x: x["family"] == F.col("family"))
-    found = close.join(named, "key").withColumn("best", F.get(share, F.lit(0))["best"]).where("best is not null")
+    share = F.array_max(F.transform(F.filter("shares", lambda x: x["family"] == F.col("family")), lambda x: x["best"]))
+    found = close.join(named, "key").withColumn("best", share).where("best is not null").where(ends)
     found = found.select("*", F.col("best.share").alias("template_share"), "best.gram")
     return _best_apart(found).select("row", F.col("first").alias("paragraph"), "family", "probability", "template_share", "statement")

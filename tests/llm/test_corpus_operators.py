@@ -288,6 +288,25 @@ def test_licence_statements_are_named(spark):
     assert found == {60: (1, "mit"), 61: (0, "apache-2.0")}
 
 
+def test_licence_families_that_share_most_words_are_told_apart(spark):
+    named = {
+        "Distributed under the GNU Lesser General Public License, version 3.": "lgpl",
+        "Released under the GNU Affero General Public License, version 3.": "agpl",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+        "Licensed under the Apache License, Version 1.1.": "apache-1.1",
+        "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+        "This project is not licensed under the terms of the MIT license.": None,
+        "All rights reserved seats were sold.": None,
+        "Copyright by the makers. All rights reserved.": "all-rights-reserved",
+    }
+    found = {r.row.doc_id: r.family for r in licenses.find_licenses(documents(spark, list(named)), ["doc_id"]).collect()}
+    assert [found.get(i) for i in range(len(named))] == list(named.values())
+
+
+def test_no_documents_state_no_licence(spark):
+    assert licenses.find_licenses(documents(spark, []), ["doc_id"]).collect() == []
+
+
 def test_licences_are_found_without_the_word_licence(spark):
     texts = [f"{prose(i)}\n{prose(i + 500)}" for i in range(60)]
     texts += ["Distributed under the GNU GPL v2 or later.", "Released under GPLv3", "CC BY 4.0", f"{prose(1)}\nAll rights reserved.", "The album was released under the name of a friend."]
