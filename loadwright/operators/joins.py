@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -267,3 +267,26 @@ def unnest_cogroup(grouped: DataFrame, source: str, join: str, key: str) -> Data
             out.append(F.col("_s").getField(f).alias(f))
     out += [F.col("_j").getField(f).alias(f) for f in join_fields if f not in src_fields]
     return exploded.select(*out)
+
+
+def record_parts(records: DataFrame, key: str, order_by: Sequence[str], size: int, block: Column) -> DataFrame:
+    """The records of each key in order, cut into parts: ``(key, part, records)``.
+
+    ``records`` lists the other columns of at most ``size`` rows; only a key's
+    last part may hold fewer, and parts count from 1.  No row of ``records``
+    is dropped, and no output row grows with the number of a key's rows.
+
+    ``block`` never decreases along ``order_by``.  Rows are numbered within
+    their block and blocks by their counts, so many tasks share a frequent key.
+    """
+    placed = records.withColumn("_block", block)
+    counts = placed.groupBy(key, "_block").agg(F.count("*").alias("_rows"))
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(F.col(key).alias("_key"), F.col("_block").alias("_of"), F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy(key, "_block").orderBy(*order_by))
+    joined = placed.withColumn("_place", inside).join(starts, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_block") == F.col("_of")))
+    part = (F.floor((F.col("_start") + F.col("_place") - 1) / size) + 1).cast("bigint").alias("part")
+    row = F.struct(*[F.col(c) for c in records.columns if c != key]).alias("_row")
+    order = F.struct(*[F.col(c) for c in order_by]).alias("_order")
+    listed = joined.select(key, part, F.struct(order, row).alias("_row")).groupBy(key, "part").agg(F.sort_array(F.collect_list("_row")).alias("_rows"))
+    return listed.select(key, "part", F.transform("_rows", lambda x: x["_row"]).alias("records"))

@@ -86,6 +86,12 @@ def cogroup_named(spark: SparkSession, folder: str) -> DataFrame:
     return joins.cogroup(inputs, "name", block=_by_file_block)
 
 
+def person_records(spark: SparkSession, folder: str, part_size: int = 100) -> DataFrame:
+    """Every record held about each name across all files, in order, in parts of at most ``part_size`` records."""
+    held = name_records(spark, folder, list(NAME_FIELD), keep=("line",)).select("name", *landing.LINE_KEY, "line")
+    return joins.record_parts(held, "name", landing.LINE_KEY, part_size, _by_file_block(held))
+
+
 def cogroup_positional(spark: SparkSession, folder: str) -> DataFrame:
     """One row per name with its email, phone and address values as positional sorted lists."""
     inputs = [
@@ -212,6 +218,14 @@ def _kinds_name_value(kinds: list[str]) -> str:
     )
 
 
+_WIDTH = "CASE table_name WHEN 'staff' THEN 3 WHEN 'signups' THEN 9 ELSE 2 END"
+RECORDS_PER_NAME_IN_PARTS_SQL = (
+    f"WITH {rs.parsed_lines(list(NAME_FIELD), _WIDTH)}, "
+    f"held AS (SELECT file_name, line_no, line, CASE WHEN table_name IN ('staff', 'signups') THEN {rs.field(2)} ELSE {rs.field(1)} END AS name "
+    "FROM parsed WHERE reason IS NULL), "
+    "placed AS (SELECT *, (row_number() OVER (PARTITION BY name ORDER BY file_name, line_no) - 1) // 100 + 1 AS part FROM held) "
+    "SELECT name, part, list(struct_pack(file_name, line_no, line) ORDER BY file_name, line_no) AS records FROM placed GROUP BY name, part"
+)
 MOST_GIVEN_NAMES_PER_REGION_SQL = (
     f"WITH {rs.accepted('births', list(LAYOUTS['births']))}, "
     f"totals AS (SELECT c.full_name AS region_name, acc.name, sum({rs.integer('acc.number')})::BIGINT AS births "

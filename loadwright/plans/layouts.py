@@ -46,8 +46,8 @@ def kind_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return landing.landed_lines(spark, folder, [kind]).select(*landing.LINE_KEY, "line")
 
 
-def name_records(spark: SparkSession, folder: str, kinds: list[str], dedupe: bool = True) -> DataFrame:
-    """Accepted lines of several kinds in one pass: ``(file_name, line_no, table_name, name)``.
+def name_records(spark: SparkSession, folder: str, kinds: list[str], dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted lines of several kinds in one pass: ``(file_name, line_no, table_name, *keep, name)``.
 
     Each kind is accepted with its own field count and its name taken from its
     own position, so one scan and one de-duplication serve all of them.
@@ -62,9 +62,9 @@ def name_records(spark: SparkSession, folder: str, kinds: list[str], dedupe: boo
         p = F.lit(LAYOUTS[kind].index(NAME_FIELD[kind]))
         accepted = ok if accepted is None else accepted | ok
         position = F.when(is_kind, p) if position is None else position.when(is_kind, p)
-    kept = lines.where(accepted).select(*landing.LINE_KEY, "table_name", csvline.csv_tokens(text).alias("tokens"))
+    kept = lines.where(accepted).select(*landing.LINE_KEY, "table_name", *keep, csvline.csv_tokens(text).alias("tokens"))
     return kept.select(
-        *landing.LINE_KEY, "table_name", csvline.unquote(F.get(F.col("tokens"), position)).alias("name")
+        *landing.LINE_KEY, "table_name", *keep, csvline.unquote(F.get(F.col("tokens"), position)).alias("name")
     )
 
 

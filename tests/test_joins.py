@@ -131,3 +131,12 @@ def test_frequent_keys_stay_bounded(spark):
     assert len(hot) <= 50 and set(hot) <= {str(i) for i in range(40)}
     empty = spark.createDataFrame([], "k string")
     assert joins.frequent_keys(empty, "k") == []
+
+
+def test_records_are_cut_into_full_parts_over_many_blocks(spark):
+    rows = [("hot", f"f{i % 3}", i, "x") for i in range(25)] + [("", "f0", 1, "y"), (None, "f0", 2, "z")]
+    df = spark.createDataFrame(rows, "name string, file_name string, line_no long, line string").repartition(4)
+    block = F.struct("file_name", F.floor(F.col("line_no") / 4))
+    got = {(r.name, r.part): [(x.file_name, x.line_no) for x in r.records] for r in joins.record_parts(df, "name", ["file_name", "line_no"], 10, block).collect()}
+    ordered = sorted((f, i) for n, f, i, _ in rows if n == "hot")
+    assert got == {("hot", 1): ordered[:10], ("hot", 2): ordered[10:20], ("hot", 3): ordered[20:], ("", 1): [("f0", 1)], (None, 1): [("f0", 2)]}

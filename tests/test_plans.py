@@ -9,6 +9,7 @@ from loadwright.streaming import people_feed as feed_streams
 from helpers import assert_same
 
 CASES = [
+    (enrichment.person_records, enrichment.RECORDS_PER_NAME_IN_PARTS_SQL),
     (people_feed.contact_history, people_feed.EMAIL_PERIODS_SQL),
     (feed_streams.stream_transfer_sessions, feed_streams.TRANSFERS_BY_PAUSES_SQL),
     (audits.profile_columns, audits.COLUMN_PROFILES_SQL),
