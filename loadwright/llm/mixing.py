@@ -2,16 +2,16 @@
 
 A source that should give 1.7 times its words takes every document once and
 each once more with a probability of 0.7.  Drawing these independently would
-miss the target; here the fractional parts are paired.  Of two documents one
-gains what the other loses, by chance and in proportion to their sizes, until
-the part of one is zero or one.  The other meets the next document.  The words
-taken stay constant in every step, so a source misses its target by less than
-one document.
-
-Documents are paired within small blocks.  Long ones come first, so
-the one document that a block leaves open is short as a rule.  It goes on to
-the next level, a tree that ends in one document per source, which is rounded
-to the nearer side.  No task and no source is ever gathered whole.
+miss the target; here the fractional parts are paired.  One side gains what
+the other loses, by chance and in proportion to their sizes, until the part
+of one is zero or one.  The words taken stay constant in every step, so a
+source misses its target by less than one document.
+
+Documents are rounded within small blocks, the longest first.  A long document
+meets all shorter ones of its block at once, which share one part, so that it
+settles while they stay open.  The one that a block leaves open is short, as a rule.  It
+goes on to the next level, a tree that ends in one document per source, which
+is rounded to the nearer side.  No task and no source is ever gathered whole.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ MAX_COPIES = 3
 WORD = r"[^ \x09-\x0D]+"
 
 _STATE = "struct<open: struct<weight: double, key: bigint, part: double>, settled: array<struct<key: bigint, up: boolean>>>"
+_SHARED_STATE = _STATE[:-1] + ", part: double, rest: double>"
 
 
 def cyclic_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -57,7 +58,7 @@ def source_targets(sizes: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
     levels = sizes.select("*", level.alias("level"), F.row_number().over(ordered).alias("place"))
     reached = F.min(F.when(F.col("level") * F.col("weight") <= limit, F.struct("place", "level"))).over(Window.partitionBy())
     common = F.coalesce(reached.getField("level") * F.col("weight"), limit)
-    return levels.select("source", "source_size", F.least(common, limit).alias("target"))
+    return levels.select(*sizes.drop("weight").columns, F.least(common, limit).alias("target"))
 
 
 def _chance(*of: Column) -> Column:
@@ -91,27 +92,65 @@ def _meet(state: Column, item: Column) -> Column:
     )
 
 
+def _meet_rest(state: Column, item: Column) -> Column:
+    """One step within a block: the longest document left and all shorter ones, which share one part, exchange parts.
+
+    The document rises with the probability of its part.  Where the others have no room
+    for one outcome, it takes the other; where they have room for neither, they are
+    settled and the document stays open.  That happens among the last and shortest
+    documents of a block, which make up for what is still missing or too much.
+    """
+    part, settled = state.getField("part"), state.getField("settled")
+    weight, rest = item.getField("weight"), state.getField("rest") - item.getField("weight")
+    rest = F.when(rest > 0.5, rest).otherwise(0.0)  # weights are whole numbers
+    gain, loss = (1 - part) * weight, part * weight
+    may_rise, may_fall = gain <= part * rest, loss <= (1 - part) * rest
+    rises = F.when(may_rise & may_fall, _chance(item.getField("key")) < part).otherwise(may_rise)
+    shared = F.when(rest > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), part + F.when(rises, -gain).otherwise(loss) / rest))).otherwise(part)
+    # What the document keeps when the others all fall or all rise; the nearer to a whole one is taken.
+    all_fall, all_rise = part + part * rest / weight, part - (1 - part) * rest / weight
+    others_fall = 1 - all_fall <= all_rise
+
+    def after(open_item: Column, settled: Column, part: Column) -> Column:
+        return F.struct(open_item.alias("open"), settled.alias("settled"), part.alias("part"), rest.alias("rest"))
+
+    def settle(up: Column) -> Column:
+        return F.concat(settled, F.array(F.struct(item.getField("key").alias("key"), up.alias("up"))))
+
+    left = F.struct(weight.alias("weight"), item.getField("key").alias("key"), F.when(others_fall, all_fall).otherwise(all_rise).alias("part"))
+    return (
+        F.when(state.getField("open").isNotNull(), after(state.getField("open"), settle(part > 0.5), part))
+        .when(may_rise | may_fall, after(state.getField("open"), settle(rises), shared))
+        .otherwise(after(left, settled, F.when(others_fall, 0.0).otherwise(1.0)))
+    )
+
+
 def round_parts(items: DataFrame, space: Workspace, block: int = BLOCK) -> DataFrame:
-    """Round the parts of ``(source, key, weight, part)`` to zero or one: ``(source, key, up)``.
+    """Round the parts of ``(source, key, weight, part, documents)`` to zero or one: ``(source, key, up)``.
 
-    Keys are unique within a source and weights above zero.  The weighted sum
-    of each source changes by at most half an item, and all but the last item rise
-    with the probability of their parts.  Equal input gives equal output.
+    ``part`` and ``documents``, the number of its items, are the same for all of a
+    source.  Keys are unique within a source and weights are whole numbers above zero.
+    The weighted sum of each source changes by at most half an item.  Equal
+    input gives equal output.
     """
-    blocks = max(1, -(-items.count() // block))
-    level = items.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
-    start = F.from_json(F.lit('{"settled": []}'), _STATE)
+    level = items.withColumn("blocks", F.ceil(F.col("documents") / block)).withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
+    blocks = level.agg(F.max("blocks")).first()[0] or 1
+    shared = F.from_json(F.lit('{"settled": []}'), _SHARED_STATE).withField("part", F.col("part")).withField("rest", F.col("rest"))
+    fold = F.aggregate("items", shared, _meet_rest)
     decisions = []
     while True:
-        gathered = level.groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("weight", "key", "part")), asc=False).alias("items"))
-        met = space.keep(gathered.select("source", "block", F.aggregate("items", start, _meet).alias("end")))
+        listed = F.sort_array(F.collect_list(F.struct("weight", "key", "part")), asc=False).alias("items")
+        gathered = level.groupBy("source", "block").agg(listed, F.first("part").alias("part"), F.sum("weight").alias("rest"))
+        met = space.keep(gathered.select("source", "block", fold.alias("end")))
         decisions.append(met.select("source", F.explode("end.settled").alias("one")).select("source", "one.key", "one.up"))
-        left = met.select("source", "block", "end.open.*")
+        left = met.where("end.open is not null").select("source", "block", "end.open.*")
         if blocks == 1:
             decisions.append(left.select("source", "key", (F.col("part") >= 0.5).alias("up")))
             break
         blocks = -(-blocks // block)
         level = left.withColumn("block", F.floor(F.col("block") / block))
+        # The parts of documents from different blocks differ, so these meet one by one.
+        fold = F.aggregate("items", F.from_json(F.lit('{"settled": []}'), _STATE), _meet)
     rounded = decisions[0]
     for more in decisions[1:]:
         rounded = rounded.union(more)
@@ -143,13 +182,13 @@ def mix_documents(
         F.struct(*carry).alias("row"), source.alias("source"), size.alias("size"), F.xxhash64(F.col(id_column).cast("string"), source, size).alias("key")
     )
     items = space.keep(sized.groupBy("source", "key").agg(F.sum("size").alias("size")))
-    sizes = items.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = items.groupBy("source").agg(F.sum("size").alias("source_size"), F.count_if(F.col("size") > 0).alias("documents"))
     targets = space.keep(source_targets(cyclic_weights(sizes, weights).join(sizes.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")))
     ratio = F.col("target") / F.col("source_size")
     open_items = (
         items.where("size > 0")
         .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .select("source", "key", F.col("size").cast("double").alias("weight"), (ratio - F.floor(ratio)).alias("part"))
+        .select("source", "key", F.col("size").cast("double").alias("weight"), (ratio - F.floor(ratio)).alias("part"), "documents")
     )
     rounded = space.keep(round_parts(open_items, space).where("up").select(F.col("key").alias("up_key")).distinct())
     copies = F.floor(ratio) + F.when(F.col("up_key").isNotNull(), 1).otherwise(0)
