@@ -2,7 +2,7 @@
 
 A blocked page often stays reachable under other addresses that redirect to it
 or name it as their canonical address.  Addresses joined by such links form one
-group; a block on one of them holds for all, unless a rule allows an address.
+group; a block on one of them holds for all but those that a rule allows.
 """
 
 from __future__ import annotations
@@ -95,8 +95,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], carry: list[str], redir
     """Judge every page: the columns ``carry`` as the struct ``row``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     The longest rule that fits a page's own address decides.  Without one, the
-    page follows the addresses it is linked with: allowed if a rule allows any
-    of them, else blocked if a rule blocks any, else allowed.  Links come from
+    page is blocked if a rule blocks any address it is linked with, else
+    allowed.  An allow rule protects only what it fits.  Links come from
     the pages and from ``redirects``, a table ``(a, b)`` of addresses such as a
     crawler records.  A null url has no host, no links and is allowed.
     """
@@ -106,8 +106,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], carry: list[str], redir
         links = links.union(redirects.select(address_of(F.col("a")).alias("a"), address_of(F.col("b")).alias("b")).dropna())
     groups = space.keep(connected_components(space.keep(links), space))
     decided = best_rule(host_of(F.col("node")), path_of(F.col("node")), rules).getField("verdict")
-    spread = groups.groupBy("component").agg(F.min(decided).alias("group_verdict"))
-    linked = space.keep(groups.join(spread.where("group_verdict is not null"), "component").select(F.col("node").alias("address"), "group_verdict"))
+    blocked = groups.where(decided == "block").select("component").distinct()
+    linked = space.keep(groups.join(blocked, "component").select(F.col("node").alias("address"), F.lit("block").alias("group_verdict")))
     url = F.col(url_column)
     judged = pages.select(F.struct(*carry).alias("row"), host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("address"))
     own = best_rule(F.col("host"), F.col("path"), rules)
