@@ -134,7 +134,9 @@ def _rank(nearest: int):
                 asked = _matrix(some["vector"].combine_chunks())
                 products = asked @ vectors.T
                 least = np.partition(products, max(0, len(ids) - nearest), axis=1)[:, max(0, len(ids) - nearest)]
-                row, at = np.nonzero(products >= least[:, None] - 1e-9)
+                # Rounding errors grow with the lengths of both vectors.
+                margin = 1e-12 * np.linalg.norm(asked, axis=1) * np.linalg.norm(vectors, axis=1).max()
+                row, at = np.nonzero(products >= (least - margin)[:, None])
                 # Summed again in one fixed order, so that equal vectors tie exactly.
                 score = (asked[row] * vectors[at]).sum(axis=1)
                 order = np.lexsort((ids[at], -score, row))
