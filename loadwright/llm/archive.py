@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.storage import Workspace
 
-SHARD_BYTES = 256 << 20
+SHARD_BYTES = 32 << 20
+MAX_SHARDS = 8192
 FILE_BYTES = 64 << 20
 MIN_REVISIT_BYTES = 1000
 
@@ -118,9 +119,9 @@ def _writer(folder: str, limit: int, date: str):
 def shard_cuts(pages: DataFrame, shards: int, id_column: str) -> list[int]:
     """The page ids at which shards begin, from a sample that depends on the ids alone.
 
-    The sample has about 200 ids a shard, however large the table is.
+    The sample has about 100 ids a shard, however large the table is.
     """
-    share = min(1.0, 200 * shards / max(pages.count(), 1))
+    share = min(1.0, 100 * shards / max(pages.count(), 1))
     place = F.pmod(F.xxhash64(F.col(id_column), F.lit("cut")), F.lit(1 << 30))
     ids = sorted(r[0] for r in pages.where(F.col(id_column).isNotNull() & (place < int(share * (1 << 30)))).select(id_column).distinct().collect())
     return sorted({ids[len(ids) * i // shards] for i in range(1, shards)} if ids else set())
@@ -141,7 +142,9 @@ def write_archives(
     Of records with equal payloads of at least ``MIN_REVISIT_BYTES`` the one
     with the largest page id is the response and the others revisit it.  Rows
     that repeat that page are responses too.  A null payload is empty; rows
-    without a page id stand at the front of the first shard.
+    without a page id stand at the front of the first shard.  The number of
+    shards follows from the total size alone, so equal pages give equal files
+    however they are partitioned; beyond ``MAX_SHARDS`` the shards grow.
     """
     space = Workspace(pages.sparkSession, "archive")
     html = F.coalesce(F.col(html_column).cast("string"), F.lit(""))
@@ -152,7 +155,7 @@ def write_archives(
     shared = space.keep(large.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies"))
     revisits = space.keep(large.join(shared, "digest").where("id <> refers_to").select("id", "digest", "refers_to").distinct())
     total = facts.agg(F.sum("size")).first()[0] or 0
-    shards = max(1, -(-total // shard_bytes), min(facts.rdd.getNumPartitions() if total > shard_bytes // 8 else 1, 64))
+    shards = min(max(1, -(-total // shard_bytes)), MAX_SHARDS)
     cuts = F.array(*(F.lit(c).cast("long") for c in shard_cuts(facts, shards, "id"))) if shards > 1 else F.array().cast("array<bigint>")
     steps = F.array(*(F.lit(1 << i) for i in reversed(range(shards.bit_length()))))
     # The number of cuts at or below the id, by halving.
