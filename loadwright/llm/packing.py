@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -31,6 +32,10 @@ FAN_IN = 8
 #: How the vocabulary's tokenizer splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space that are too long for the pattern's backtracking.
+LONG_BLANK = 100_000
+_LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_BLANK)
+
 _PLACED = "item long, bin long, place long, used long, parts int"
 
 
@@ -63,15 +68,26 @@ class Tokenizer:
 
     def __init__(self, path: str):
         self.ranks, self.added = load_ranks(path)
-        self._encoding: tiktoken.Encoding | None = None
+        self._encodings: dict[str, tiktoken.Encoding] = {}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_encoding": None}
+        return self.__dict__ | {"_encodings": {}}
+
+    def _encode(self, text: str, pattern: str) -> np.ndarray:
+        if pattern not in self._encodings:
+            self._encodings[pattern] = tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens=self.added)
+        return self._encodings[pattern].encode_to_numpy(text, allowed_special="all").astype("<u4")
 
     def encode(self, text: str) -> np.ndarray:
-        if self._encoding is None:
-            self._encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens=self.added)
-        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4")
+        if len(text) < LONG_BLANK:
+            return self._encode(text, PATTERN)
+        parts, begin = [], 0
+        for run in _LONG_BLANK.finditer(text):
+            # The pattern leaves the last blank to what follows, unless that is an added token, which is cut out first.
+            end = run.end() - (run.end() < len(text) and not text.startswith(tuple(self.added), run.end()))
+            parts += [self._encode(text[begin : run.start()], PATTERN), self._encode(text[run.start() : end], r"\s+")]
+            begin = end
+        return np.concatenate([*parts, self._encode(text[begin:], PATTERN)])
 
 
 def _pieces(tokenizer: Tokenizer, end_id: int, capacity: int):
