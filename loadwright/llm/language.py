@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadwright.llm.training import bounded_sample, sigmoid
-from loadwright.llm.words import Slice, slices
+from loadwright.llm.words import SLICE_BYTES, Slice, slices
 
 TRAINING_DOCUMENTS = 1000
 BUCKETS = 4096
+SLICE_TEXTS = 1000
 
 #: Families of common languages; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -45,12 +46,12 @@ def family_of(language: str) -> str:
 def features(part: Slice) -> np.ndarray:
     """Hashed frequencies of the two- and three-byte sequences of each text, signs and digits read as blanks."""
     out = np.zeros((part.count, BUCKETS), np.float32)
-    letters = _FOLD[part.data]
-    text = part.text_of_bytes()
-    for width in (2, 3):
-        if len(letters) < width:
+    for begin, width in product(range(0, len(part.data), SLICE_BYTES), (2, 3)):
+        end = min(begin + SLICE_BYTES + width - 1, len(part.data))
+        last = end - begin - width + 1
+        if last < 1:
             continue
-        last = len(letters) - width + 1
+        letters, text = _FOLD[part.data[begin:end]], part.text_of_bytes(begin, end)
         key = np.full(last, width, np.uint32)
         for i in range(width):
             key = key * np.uint32(257) + letters[i : i + last]
@@ -121,7 +122,7 @@ def train(x: np.ndarray, languages: np.ndarray) -> LanguageModel:
 
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch.column(2)):
+        for part in slices(batch.column(2), most=SLICE_TEXTS):
             rows = pa.array([x.tobytes() for x in features(part).astype(np.float16)], pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(part.first, part.count) for i in range(2)), rows], names=["key", "lang", "x"])
 
@@ -148,7 +149,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, carry: list[str], tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), most=SLICE_TEXTS):
                 lettered = batch.column(2).slice(part.first, part.count).to_numpy(zero_copy_only=False)
                 found, scores = model.predict(part) if model else (["und"] * part.count, np.zeros(part.count))
                 languages = [language if known else "und" for language, known in zip(found, lettered, strict=True)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadwright.llm.storage import Workspace
-from loadwright.llm.words import Slice, mix, slices
+from loadwright.llm.words import BLANK, Slice, mix, slices
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -64,13 +64,8 @@ def _repeats(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
 def measure(part: Slice) -> list[pa.Array]:
     """The columns of ``_MEASURES`` for the texts of a slice."""
     words = part.words()
-    folded = part.words(fold_case=True)
+    folded = part.range_hashes(words.starts, words.ends, fold_case=True)
     n_words = words.per_text()
-    counted = lambda marks: np.bincount(part.text_of_bytes()[marks], minlength=part.count)
-    inside = np.zeros(len(part.data) + 1, np.int64)
-    inside[words.starts] += 1
-    inside[words.ends] -= 1
-    characters = _STARTS_CHARACTER[part.data] & (np.cumsum(inside[:-1]) > 0)
 
     first, windows = words.windows(REPEAT_WINDOW)
     several, _ = _repeats(words.text[first], windows)
@@ -89,18 +84,17 @@ def measure(part: Slice) -> list[pa.Array]:
     ends = np.append(line_starts[1:], len(part.data))
     ends = ends - ((part.data[ends - 1] == 10) if len(part.data) else 0)
     _, later = _repeats(text, part.range_hashes(line_starts[lines], ends[lines]))
-    before = np.append(0, np.cumsum(part.data == 10))
-    place = before[line_starts[lines]] - before[part.bounds[text]]
+    place = np.searchsorted(feeds, line_starts[lines]) - np.searchsorted(feeds, part.bounds[text])
     sizes = np.diff(np.append(heads, len(words.text)))
     owners = np.flatnonzero(np.append(True, words.text[1:] != words.text[:-1])) if len(words.text) else heads
     content = np.zeros(part.count, np.uint64)
-    content[words.text[owners]] = _sequence_hashes(folded.hashes, owners)
+    content[words.text[owners]] = _sequence_hashes(folded, owners)
     entries = pa.StructArray.from_arrays(
-        [pa.array(place.astype(np.int32)), pa.array(_sequence_hashes(folded.hashes, heads).view(np.int64)), pa.array(sizes.astype(np.int64))],
+        [pa.array(place.astype(np.int32)), pa.array(_sequence_hashes(folded, heads).view(np.int64)), pa.array(sizes.astype(np.int64))],
         names=["at", "hash", "words"],
     )
     of_text = pa.array(np.append(0, np.cumsum(np.bincount(text, minlength=part.count))).astype(np.int32))
-    counts = [n_words, counted(characters), counted(_IS_SYMBOL[part.data]), np.bincount(text[later], minlength=part.count), repeated]
+    counts = [n_words, part.count_bytes(_STARTS_CHARACTER & ~BLANK), part.count_bytes(_IS_SYMBOL), np.bincount(text[later], minlength=part.count), repeated]
     return [*(pa.array(x.astype(np.int64)) for x in counts), pa.array(content.view(np.int64)), pa.ListArray.from_arrays(of_text, entries)]
 
 
@@ -135,7 +129,8 @@ def judge_documents(
     documents: short lines also repeat by chance, the more the larger the host.
     Lines are compared by their words
     with A-Z in lower case; copies of one text count as one document.  The
-    first document with a line keeps it, so nothing vanishes from the corpus.
+    text with the smallest hash keeps the line, so nothing vanishes from the
+    corpus and the order of the rows does not matter.
     A document left with less than ``min_share_left`` of its words is rejected.
 
     A null text is empty and fails; documents without a host form one group.
@@ -157,8 +152,8 @@ def judge_documents(
     )
     measured = space.keep(prepared.mapInArrow(_measured, schema))
     lines = measured.select("uid", "host", "content", F.explode("lines").alias("line")).select("uid", "host", "content", "line.*")
-    spread = lines.groupBy("host", "hash", "content").agg(F.min("uid").alias("uid"), F.max("words").alias("words")).groupBy("host", "hash")
-    spread = spread.agg(F.count(F.lit(1)).alias("documents"), F.min_by("content", "uid").alias("first_content"), F.max("words").alias("words"))
+    spread = lines.groupBy("host", "hash", "content").agg(F.max("words").alias("words")).groupBy("host", "hash")
+    spread = spread.agg(F.count(F.lit(1)).alias("documents"), F.min("content").alias("first_content"), F.max("words").alias("words"))
     hosts = measured.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
     frequent = space.keep(
         spread.where(F.col("documents") > min_documents)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadwright.llm.training import Adam, bounded_sample, sigmoid
-from loadwright.llm.words import Slice, slices
+from loadwright.llm.words import SLICE_BYTES, Slice, slices
 
 TRAINING_DOCUMENTS = 6000
 PASSAGE_BYTES = 512
@@ -52,14 +52,17 @@ def passages(part: Slice, most: int | None = None) -> tuple[np.ndarray, np.ndarr
     counts = np.maximum(1, -(-lengths // widths))
     first = np.append(0, np.cumsum(counts))
     owner = np.repeat(np.arange(part.count), counts)
-    text = part.text_of_bytes()
-    passage = first[text] + (np.arange(len(part.data)) - part.bounds[text]) // widths[text]
-    classes = _CLASS[part.data]
-    pairs = passage[1:] * (_CLASSES * _CLASSES) + classes[:-1] * _CLASSES + classes[1:]
-    inside = passage[1:] == passage[:-1]
-    found = np.bincount(pairs[inside], minlength=len(owner) * _CLASSES * _CLASSES).reshape(len(owner), -1)
+    passage_at = lambda text, at: first[text] + (at - part.bounds[text]) // widths[text]
+    found = np.zeros((len(owner), _CLASSES * _CLASSES), np.int32)
+    for begin in range(0, len(part.data), SLICE_BYTES):
+        end = min(begin + SLICE_BYTES + 1, len(part.data))  # the next block's first byte ends this one's last pair
+        passage = passage_at(part.text_of_bytes(begin, end), np.arange(begin, end))
+        classes = _CLASS[part.data[begin:end]]
+        pairs = (passage[1:] - passage[0]) * (_CLASSES * _CLASSES) + classes[:-1] * _CLASSES + classes[1:]
+        touched = found[passage[0] : passage[-1] + 1]
+        touched += np.bincount(pairs[passage[1:] == passage[:-1]], minlength=touched.size).reshape(touched.shape)
     words = part.words(fold_case=True)
-    of_word = passage[words.starts] if len(words.starts) else np.zeros(0, np.int64)
+    of_word = passage_at(words.text, words.starts)
     order = np.lexsort((words.hashes, of_word))
     again = (of_word[order][1:] == of_word[order][:-1]) & (words.hashes[order][1:] == words.hashes[order][:-1])
     repeated = np.bincount(of_word[order][1:][again], minlength=len(owner)) / np.maximum(1, np.bincount(of_word, minlength=len(owner)))

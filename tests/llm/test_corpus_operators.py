@@ -34,6 +34,7 @@ def prose(seed, words=60, letters="abcdefghij"):
     return " ".join("".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(words))
 
 
+@settings(deadline=None)  # the first call builds a table
 @given(TEXTS)
 def test_words_match_a_plain_split(texts):
     for budget in (1, 1 << 20):
@@ -63,21 +64,48 @@ def test_measures_match_plain_counts(texts):
     assert [list(row) for row in zip(*found, strict=True)] == [plain_measures(t) for t in texts]
 
 
+def test_a_text_of_many_blocks_is_measured_like_a_short_one():
+    text = "\n".join(prose(i % 5000, 9) for i in range(70_000)) + " é" + "x" * 3_000_000
+    part = next(slices(pa.array([text])))
+    assert [column[0].as_py() for column in line_rules.measure(part)[:5]] == plain_measures(text)
+    words = part.words()
+    again = next(slices(pa.array([text[:3000]]))).words()
+    assert np.array_equal(words.hashes[: len(again.hashes) - 1], again.hashes[:-1])
+    ranges = part.range_hashes(words.starts, words.ends)
+    assert np.array_equal(ranges, words.hashes)
+
+
+def test_features_do_not_depend_on_the_blocks_they_are_counted_in(monkeypatch):
+    part = next(slices(pa.array([prose(1, 900), None, "a", prose(2, 5), prose(3, 400)])))
+    whole = [*quality.passages(part), language.features(part)]
+    monkeypatch.setattr(quality, "SLICE_BYTES", 100)
+    monkeypatch.setattr(language, "SLICE_BYTES", 100)
+    assert all(np.allclose(a, b, atol=1e-6) for a, b in zip(whole, [*quality.passages(part), language.features(part)], strict=True))
+
+
 def test_lines_that_a_host_repeats_are_removed(spark):
     footer = prose(777, 50)
     texts = [f"{prose(i)}\n{footer}" for i in range(14)] + [f"{prose(99, 3)}\n{footer}", None, ""]
     cleaned = {r.doc_id: r for r in line_rules.clean_documents(documents(spark, texts)).collect()}
-    assert sorted(cleaned) == list(range(14))  # the document with little but the footer is depleted
-    assert cleaned[0].text == texts[0]  # the first document with a line keeps it
-    assert all(cleaned[i].text == prose(i) for i in range(1, 14))
+    assert set(cleaned) >= set(range(14))
+    kept = [i for i, r in cleaned.items() if footer in r.text]
+    assert len(kept) == 1 and (14 not in cleaned or kept == [14])  # one document keeps the line; one with little else is depleted
+    assert all(cleaned[i].text == prose(i) for i in range(14) if i not in kept)
     assert line_rules.clean_documents(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_which_document_keeps_a_line_does_not_depend_on_the_order_of_rows(spark):
+    docs = documents(spark, [f"{prose(i)}\n{prose(777, 50)}" for i in range(30)])
+    one, other = ({(r.doc_id, r.text) for r in line_rules.clean_documents(x).collect()} for x in (docs.coalesce(1), docs.orderBy(F.desc("doc_id")).repartition(7)))
+    assert one == other and len(one) == 30
+
+
 def test_long_lines_are_removed_from_large_hosts_too(spark):
     footer, short = prose(777, 9), prose(778, 3)
     texts = [prose(i) + (f"\n{footer}\n{short}" if i < 12 else "") for i in range(300)]
     cleaned = {r.doc_id: r.text for r in line_rules.clean_documents(documents(spark, texts)).collect()}
-    assert cleaned == {i: t.replace(f"\n{footer}", "") if i else t for i, t in enumerate(texts)}
+    kept = [i for i in range(12) if footer in cleaned[i]]
+    assert len(kept) == 1 and cleaned == {i: t if i in kept else t.replace(f"\n{footer}", "") for i, t in enumerate(texts)}
 
 
 def test_components_match_a_search(spark):
@@ -158,6 +186,33 @@ def test_the_mix_comes_near_its_targets(spark):
     assert mixing.mixed_documents(docs.limit(0), (5, 2, 1)).count() == 0
 
 
+def test_small_sources_with_some_long_documents_come_near_their_targets(spark):
+    chance = random.Random(2)
+    rows = [(s * 100 + i, "w " * int(chance.lognormvariate(5, 1.2) + 1), f"s{s:02d}") for s in range(24) for i in range(50)]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), (5, 2, 1), ["doc_id", "source"]).collect()
+    for source in {r.row.source for r in mixed}:
+        own = [r for r in mixed if r.row.source == source]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= sorted(r.size for r in own)[25]
+
+
+def test_sources_of_many_blocks_are_rounded_without_loss(spark):
+    items = spark.range(3000).selectExpr("'a' source", "id key", "double(1 + id * id % 97) weight", "0.3D part", "3000L documents")
+    rows = mixing.round_parts(items, Workspace(spark, "test"), block=64).collect()
+    weights = {i: 1 + i * i % 97 for i in range(3000)}
+    assert sorted(r.key for r in rows) == list(range(3000))
+    assert abs(sum(weights[r.key] for r in rows if r.up) - 0.3 * sum(weights.values())) <= 49
+    # Documents of every length rise about as often as their part says.
+    assert all(abs(np.mean([r.up for r in rows if weights[r.key] // 33 == third]) - 0.3) < 0.06 for third in range(3))
+
+
+def test_long_runs_of_blanks_are_tokenized():
+    own, plain = packing.Tokenizer(packing.default_tokenizer()), Tokenizer.from_file(packing.default_tokenizer())
+    for blanks in (" " * 150_001, "\n" * 150_000 + " ", " \n\t\u3000" * 40_000):
+        for text in (blanks, f"a{blanks}b", f"{blanks}<|endoftext|>{blanks}!", f"a {blanks[:-1]}\nb"):
+            assert own.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(own.encode(" " * 2_000_000 + "a")) > 1
+
+
 def test_packing_keeps_every_token(spark):
     texts = [prose(i, random.Random(i).randint(1, 900)) for i in range(40)] + [None, "", "é <|endoftext|>  \n\n  x", "see <|endoftext|> here", "y" * 5000]
     packed = packing.pack_documents(documents(spark, texts), ["doc_id"])
@@ -240,7 +295,26 @@ def test_blocks_follow_links_and_give_way_to_allow_rules(spark):
     redirects = spark.createDataFrame([("https://fifth.test/", "https://second.test/y")], "a string, b string")
     judged = urls.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules, ["page_id"], redirects)
     found = {r.row.page_id: r.verdict for r in judged.collect()}
-    assert found == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow", 7: "allow", 8: "block", 9: "block", 10: "block", 11: "block", 12: "block"}
+    assert found == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow", 7: "block", 8: "block", 9: "block", 10: "block", 11: "block", 12: "block"}
+
+
+def test_verdicts_match_a_search_over_random_links(spark):
+    chance = random.Random(8)
+    hosts = ["bad.test", "www.bad.test", "good.test", *(f"h{i}.test" for i in range(40))]
+    rules = [urls.Rule("block", "bad.test"), urls.Rule("allow", "www.bad.test", "/1"), urls.Rule("allow", "good.test")]
+    pages = [f"https://{host}/{i}" for host in hosts for i in range(3)]
+    links = [tuple(chance.sample(pages, 2)) for _ in range(45)]
+    own = {p: "allow" if "good" in p or "www.bad.test/1" in p else "block" if "bad" in p else None for p in pages}
+    expected = {}
+    for page in pages:
+        reached = {page}
+        for _ in pages:
+            reached |= {b for link in links for b in link if reached & set(link)}
+        expected[page] = own[page] or ("block" if "block" in map(own.get, reached) else "allow")
+    rows = spark.createDataFrame([(p, None, 1) for p in pages], "url string, html string, host int")
+    found = urls.judge_pages(rows, rules, ["url"], spark.createDataFrame(links, "a string, b string")).collect()
+    assert {r.row.url: r.verdict for r in found} == expected
+    assert urls.judge_pages(rows.limit(0), rules, ["url"]).count() == 0
 
 
 def test_vector_search_against_brute_force(spark):
@@ -266,8 +340,8 @@ def test_archives_return_what_was_written(spark, scratch_dir):
     pages = [(3, "https://a.test/", body), (9, "https://b.test/", body), (4, None, None), (5, "https://c.test/", "short"), (6, "u", "short"), (9, "https://b.test/", body)]
     pages = spark.createDataFrame(pages + [(i, "https://d.test/", prose(i, 300)) for i in range(20, 60)], "page_id long, url string, html string")
     sums = []
-    for name in ("one", "two"):
-        manifest = archive.write_archives(pages, f"file://{scratch_dir}/{name}", shard_bytes=20_000, file_bytes=5_000)
+    for name, partitions in (("one", 2), ("two", 7)):
+        manifest = archive.write_archives(pages.repartition(partitions), f"file://{scratch_dir}/{name}", shard_bytes=20_000, file_bytes=5_000)
         sums.append(archive.crc_of_files(manifest))
         assert manifest.count() > 3 and manifest.agg(F.sum("records")).first()[0] == 46
     assert sums[0] == sums[1]
