@@ -70,21 +70,28 @@ def overlap_of(length: int, window: int) -> int:
     return 2 * (length - 2 * window) // 3
 
 
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes at each place, read as one number."""
+    grams = np.zeros(max(0, len(data) - GRAM + 1), np.uint64)
+    for shift in range(min(GRAM, len(grams))):
+        grams[shift::GRAM] = np.frombuffer(data[shift:], "<u8", len(grams[shift::GRAM]))
+    return mix(grams)
+
+
 def _cuts(part: Slice, length: int, window: int) -> Cuts:
     """The cuts of a slice of less than ``2**_PLACES`` bytes; a passage takes the least hash in its first window, the last of equal ones."""
-    places = len(part.data) - GRAM + 1
-    at = np.arange(max(places, 0))
-    least = (part.range_hashes(at, at + GRAM) >> np.uint64(_PLACES + 1)).astype(np.int64) << _PLACES | ((1 << _PLACES) - 1 - at)
+    least = _gram_hashes(part.data)
+    least = (least >> np.uint64(_PLACES + 1)).astype(np.int64) << _PLACES | ((1 << _PLACES) - 1 - np.arange(len(least)))
     size = 1
     while size < window and len(least):
         step = min(size, window - size)
         least = np.minimum(least[:-step], least[step:])
         size += step
     starts = np.arange(len(least))
-    ends = np.repeat(part.bounds[1:], np.diff(part.bounds))[: len(least)]
-    starts = starts[starts + window + GRAM - 1 <= ends]
+    text = part.text_of_bytes()[: len(least)]
+    starts = starts[starts + window + GRAM - 1 <= part.bounds[1:][text]]
     cut = (1 << _PLACES) - 1 - (least[starts] & ((1 << _PLACES) - 1))
-    text = np.searchsorted(part.bounds, starts, side="right") - 1
+    text = text[starts]
     new = np.flatnonzero(np.append(True, (np.diff(cut) != 0) | (np.diff(text) != 0))) if len(cut) else np.zeros(0, np.int64)
     text, first, cut = text[new], starts[new], cut[new]
     # The last start of a cut comes before the first of the next, and leaves room for the passage.

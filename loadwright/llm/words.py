@@ -12,7 +12,7 @@ its bytes, take arrays of 64-bit numbers.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -54,6 +54,7 @@ class Slice:
     first: int
     data: np.ndarray
     bounds: np.ndarray
+    _sums: dict[bool, np.ndarray] = field(default_factory=dict, repr=False)
 
     @property
     def count(self) -> int:
@@ -76,8 +77,10 @@ class Slice:
         up, down = _powers()
         codes = _BYTE_CODES[_LOWER] if fold_case else _BYTE_CODES
         if len(self.data) < len(up):
-            sums = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum(codes[self.data] * up[: len(self.data)], out=sums[1:])
+            if fold_case not in self._sums:
+                self._sums[fold_case] = np.zeros(len(self.data) + 1, np.uint64)
+                np.cumsum(codes[self.data] * up[: len(self.data)], out=self._sums[fold_case][1:])
+            sums = self._sums[fold_case]
             return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
         block = len(up)
         blocks = len(self.data) // block + 1
