@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadwright.operators.asof import join_as_of
 from loadwright.operators.linking import linked_groups, shared_value_links
 from loadwright.plans import expected_sql as rs
 from loadwright.plans.layouts import LAYOUTS
@@ -99,6 +100,15 @@ def link_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return groups.join(sizes, "group_name").select("name", "group_name", "group_size")
 
 
+def enrich_contacts_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contact line with the job that its person had when it arrived, and since when."""
+    feed = landing.read_table(spark, folder, "line_feed")
+    contacts, jobs = feed_records(feed, "contacts").distinct(), feed_records(feed, "jobs")
+    joined = join_as_of(contacts, jobs, "name", "arrived_at", ["file_name", "line_no"])
+    own = [F.col("row").getField(c).alias(c) for c in ("file_name", "line_no", "name", "email", "arrived_at")]
+    return joined.select(*own, F.col("found.job").alias("job"), F.col("found.arrived_at").alias("job_since"))
+
+
 # --- Expected results as DuckDB SQL ----------
 
 EMAIL_PERIODS_SQL = (

@@ -1,15 +1,19 @@
 """Structured Streaming jobs over lines that carry the time of their arrival.
 
-Both jobs keep their progress in a checkpoint folder and can be stopped and
+The jobs keep their progress in a checkpoint folder and can be stopped and
 restarted at any point, also with further files arriving in between.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loadwright.functions import csvline
 from loadwright.session import run_folder
@@ -22,6 +26,9 @@ VALUES = {"contacts": "email", "phones": "phone", "addresses": "address"}
 TRANSFERS = "file_name STRING, started_at TIMESTAMP, ended_at TIMESTAMP, lines BIGINT"
 # Lines may arrive so much out of order.
 DELAY = dt.timedelta(minutes=1)
+# A large file is shared by so many tasks, which take turns after so many lines.
+SLOTS = 16
+SLOT_LINES = 10_000
 
 
 def feed_stream(spark: SparkSession, source: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -117,8 +124,60 @@ def stream_transfer_sessions(spark: SparkSession, folder: str, out: str | None =
     return ended_transfers(spark, out)
 
 
+def _unseen(_key: tuple, pages: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The rows whose place was not seen before; the state holds the seen places as ranges."""
+    starts, ends = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
+    for rows in pages:
+        place = rows["place"].to_numpy()
+        range_of = np.searchsorted(starts, place, side="right") - 1
+        seen = (range_of >= 0) & (place < np.append(ends, 0)[range_of])
+        new = rows[~seen].drop_duplicates("place")
+        starts, ends = np.append(starts, new["place"]), np.append(ends, new["place"] + 1)
+        order = np.argsort(starts)
+        starts, ends = starts[order], ends[order]
+        apart = starts[1:] != ends[:-1]
+        starts, ends = starts[np.append(True, apart)[: len(starts)]], ends[np.append(apart, True)[: len(ends)]]
+        yield new[["file_name", "line_no", "line", "arrived_us"]]
+    state.update((starts.tolist(), ends.tolist()))
+
+
+def pass_on_once(stream: DataFrame, out: str, restarts: int = 0, slots: int = SLOTS, block: int = SLOT_LINES) -> None:
+    """Append each line of the feed to ``<out>/lines`` once, however often and late its copies arrive.
+
+    Copies share file name and line number, which are never null.  Remembered are ranges of line
+    numbers, so a file whose lines arrive in order takes the same room at any length.
+
+    A file's lines are dealt over ``slots`` in blocks, for several tasks to share a large file.  Within
+    its slot a line has a place that skips the other slots' blocks, which keeps the ranges whole.
+    """
+    use_rocksdb_state(stream.sparkSession)
+    number = F.col("line_no")
+    nth = F.floor(number / block)
+    placed = stream.select(
+        "file_name", "line_no", "line", F.unix_micros("arrived_at").alias("arrived_us"),
+        F.pmod(nth, F.lit(slots)).alias("slot"), (F.floor(nth / slots) * block + F.pmod(number, F.lit(block))).alias("place"),
+    )
+    schema = "file_name STRING, line_no BIGINT, line STRING, arrived_us BIGINT"
+    once = placed.groupBy("file_name", "slot").applyInPandasWithState(_unseen, schema, "starts ARRAY<BIGINT>, ends ARRAY<BIGINT>", "append", GroupStateTimeout.NoTimeout)
+    lines = once.select("file_name", "line_no", "line", F.timestamp_micros("arrived_us").alias("arrived_at"))
+    _run(lambda: lines.writeStream.format("parquet").option("path", f"{out}/lines").outputMode("append"), f"{out}/_checkpoint", restarts)
+
+
+def distinct_lines(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(FEED_SCHEMA).parquet(f"{out}/lines")
+
+
+def stream_distinct_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every line of the feed exactly once, passed on while the feed streams in."""
+    out = out or run_folder(spark, "stream_distinct_feed")
+    pass_on_once(feed_stream(spark, _feed_glob(folder)), out, restarts=1)
+    return distinct_lines(spark, out)
+
+
 # --- Expected final results of the streams as DuckDB SQL ----------
 
+FEED_LINES_ONCE_SQL = "SELECT DISTINCT file_name, line_no, line, arrived_at FROM line_feed"
+
 TRANSFERS_BY_PAUSES_SQL = (
     "WITH once AS (SELECT DISTINCT file_name, line_no, arrived_at FROM line_feed), "
     "steps AS (SELECT *, coalesce(arrived_at - lag(arrived_at) OVER w > INTERVAL 30 MINUTE, true) AS begins "

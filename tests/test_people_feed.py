@@ -150,3 +150,29 @@ def test_transfers_end_after_the_gap_and_leave_nothing_behind(spark, scratch_dir
     follow(complete_until=at(300))
     assert sorted(tuple(r) for r in streams.ended_transfers(spark, f"{scratch_dir}/out").collect()) == [*ended, ("b.csv", at(200), at(200), 1)]
     assert _state_rows(spark, f"{scratch_dir}/out") == 0
+
+
+def test_lines_pass_once_in_any_order_and_over_restarts(spark, scratch_dir):
+    rows = [(name, n, f"{name} {n}" if n % 7 else "", at(n)) for name in ("a.csv", "b.csv") for n in range(1, 60)]
+    shuffled = random.Random(4).sample(rows * 2, 2 * len(rows))
+    for turn, order in enumerate([rows, shuffled]):
+        folder, out = f"{scratch_dir}/in_{turn}", f"{scratch_dir}/out_{turn}"
+        for part in range(3):
+            stored(spark, folder, order[part::3] if turn else order[: 40 * (part + 1)], part)
+            streams.pass_on_once(streams.feed_stream(spark, f"{folder}/line_feed*.parquet"), out, slots=2, block=5)
+        assert sorted(tuple(r) for r in streams.distinct_lines(spark, out).collect()) == rows
+        state = spark.read.format("statestore").load(f"{out}/_checkpoint").select("value.*").collect()
+        assert len(state) == 4 and all(len(r.groupState.starts) == 1 for r in state)
+
+
+def test_contacts_get_the_job_known_when_they_arrived(spark, scratch_dir):
+    chance = random.Random(6)
+    jobs = [(f"jobs_{i % 3}.csv", i + 2, f"{chance.choice('ABC')},{chance.choice(['', 'cook', 'smith'])}", at(chance.randrange(0, 400, 20))) for i in range(40)]
+    contacts = [("contacts_1.csv", i + 2, f"{chance.choice('ABCD')},m{i}", at(chance.randrange(0, 500, 20))) for i in range(60)]
+    got = people_feed.enrich_contacts_as_of(spark, stored(spark, scratch_dir, jobs + contacts + contacts[:9])).collect()
+    expected = []
+    for file, n, line, when in contacts:
+        name, email = line.split(",")
+        known = max(((t, f, k, text.split(",")[1]) for f, k, text, t in jobs if text.split(",")[0] == name and t <= when), default=None)
+        expected.append((file, n, name, email, when, known and known[3], known and known[0]))
+    assert sorted(map(tuple, got)) == sorted(expected)
