@@ -17,10 +17,8 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,45 +90,18 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     return retired
 
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-_MODE_LOCK = threading.Lock()
-_STANDALONE_LOCK = threading.Lock()
-
-
-@contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Make overwriting inserts replace only the partitions they write, for the block's duration.
-
-    Inserts into catalog tables take the overwrite mode from the session, not
-    from writer options.  Concurrent writers of one load run inside a single
-    such block, so no writer can see the mode switched back under it.
-    """
-    with _MODE_LOCK:
-        previous = spark.conf.get(_OVERWRITE_MODE)
-        spark.conf.set(_OVERWRITE_MODE, "dynamic")
-    try:
-        yield
-    finally:
-        with _MODE_LOCK:
-            spark.conf.set(_OVERWRITE_MODE, previous)
-
-
 def replace_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
     """Overwrite just the partitions that ``df`` holds rows for; create the table if missing.
 
-    Inside ``dynamic_partition_overwrite`` many calls may run at once.  Outside
-    it, each call switches the session's mode for its own insert, and such
-    calls run one at a time.
+    The overwrite mode belongs to the table, not to the session, so any number
+    of loads may run at once without changing what the others' inserts do.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
         create_table(df, name, partition_by)
+    spark.sql(f"ALTER TABLE {quote_name(name)} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
     ordered = df.select(*(F.col(quote_name_part(c)) for c in spark.table(quote_name(name)).columns))
-    if spark.conf.get(_OVERWRITE_MODE).lower() == "dynamic":
-        ordered.write.insertInto(quote_name(name), overwrite=True)
-        return
-    with _STANDALONE_LOCK, dynamic_partition_overwrite(spark):
-        ordered.write.insertInto(quote_name(name), overwrite=True)
+    ordered.write.insertInto(quote_name(name), overwrite=True)
 
 
 def rewrite_table(spark: SparkSession, name: str, transform) -> str | None:
