@@ -197,11 +197,11 @@ def test_small_sources_with_some_long_documents_come_near_their_targets(spark):
 
 def test_sources_of_many_blocks_are_rounded_without_loss(spark):
     items = spark.range(3000).selectExpr("'a' source", "id key", "double(1 + id * id % 97) weight", "0.3D part", "3000L documents")
-    rows = mixing.round_parts(items, Workspace(spark, "test"), block=64).collect()
+    rows = mixing.round_parts(items, Workspace(spark, "test")).collect()
     weights = {i: 1 + i * i % 97 for i in range(3000)}
     assert sorted(r.key for r in rows) == list(range(3000))
     assert abs(sum(weights[r.key] for r in rows if r.up) - 0.3 * sum(weights.values())) <= 49
-    # Documents of every length rise about as often as their part says.
+    # Documents of every length rise about as often as their part says; the smaller the blocks, the more the short ones stray.
     assert all(abs(np.mean([r.up for r in rows if weights[r.key] // 33 == third]) - 0.3) < 0.06 for third in range(3))
 
 
