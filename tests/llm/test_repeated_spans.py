@@ -5,9 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from loadwright.llm import repeated_spans
-from loadwright.llm.words import Slice
+from loadwright.llm.words import SLICE_BYTES, Slice, slices
 from pyspark.sql import functions as F
 
 
@@ -75,6 +76,18 @@ def test_a_long_text_has_the_cuts_of_its_parts():
     assert (in_blocks.first[1:] == in_blocks.last[:-1] + 1)[:-10].all()
 
 
+def test_texts_that_fill_a_slice_to_the_last_byte_keep_their_own_cuts():
+    letters = np.random.default_rng(6).integers(97, 123, SLICE_BYTES).astype(np.uint8).tobytes().decode()
+    texts = [letters[:300_000], letters[300_000:300_500], letters[300_500:]]
+    (part,) = slices(pa.array(texts))
+    together = repeated_spans.find_cuts(part, 400, 128)
+    for place, text in enumerate(texts):
+        (alone,) = slices(pa.array([text]))
+        alone = repeated_spans.find_cuts(alone, 400, 128)
+        own = together.text == place
+        assert len(alone.cut) and all((getattr(together, x)[own] == getattr(alone, x)).all() for x in ("cut", "first", "last", "phrase", "core", "whole"))
+
+
 def test_suffixes_are_sorted():
     chance = random.Random(8)
     sequences = [[chance.randrange(1, 4) for _ in range(chance.randrange(12))] for _ in range(50)]
