@@ -269,24 +269,52 @@ def unnest_cogroup(grouped: DataFrame, source: str, join: str, key: str) -> Data
     return exploded.select(*out)
 
 
-def record_parts(records: DataFrame, key: str, order_by: Sequence[str], size: int, block: Column) -> DataFrame:
+def record_parts(records: DataFrame, key: str, order_by: Sequence[str], size: int, block: Column,
+                 hot_keys: Sequence | None = None, copies: bool = False) -> DataFrame:
     """The records of each key in order, cut into parts: ``(key, part, records)``.
 
     ``records`` lists the other columns of at most ``size`` rows; only a key's
     last part may hold fewer, and parts count from 1.  No row of ``records``
-    is dropped, and no output row grows with the number of a key's rows.
+    is dropped, and no output row grows with the number of a key's rows.  With
+    ``copies``, rows of a key that agree in ``order_by`` are copies of one row
+    and count once.
 
     ``block`` never decreases along ``order_by``.  Rows are numbered within
     their block and blocks by their counts, so many tasks share a frequent key.
+    With ``hot_keys`` (see ``frequent_keys``) only those keys are worked through
+    in blocks; the rows of all others are shuffled just once, by key.  The
+    result does not depend on which keys are listed.
     """
+    if hot_keys is None:
+        return _parts_by_block(records, key, order_by, size, block, copies)
+    is_hot = F.coalesce(F.col(key).isin(list(hot_keys)), F.lit(False))
+    rest = records.where(~is_hot)
+    if copies:
+        rest = rest.repartition(key).dropDuplicates([key, *order_by])
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order_by))
+    parts = _listed_parts(rest.withColumn("_place", place), records.columns, key, order_by, size)
+    return parts.union(_parts_by_block(records.where(is_hot), key, order_by, size, block, copies)) if hot_keys else parts
+
+
+def _parts_by_block(records: DataFrame, key: str, order_by: Sequence[str], size: int, block: Column, copies: bool) -> DataFrame:
     placed = records.withColumn("_block", block)
+    if copies:
+        placed = placed.repartition(key, "_block").dropDuplicates([key, "_block", *order_by])
     counts = placed.groupBy(key, "_block").agg(F.count("*").alias("_rows"))
     earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(F.col(key).alias("_key"), F.col("_block").alias("_of"), F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
     inside = F.row_number().over(Window.partitionBy(key, "_block").orderBy(*order_by))
     joined = placed.withColumn("_place", inside).join(starts, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_block") == F.col("_of")))
-    part = (F.floor((F.col("_start") + F.col("_place") - 1) / size) + 1).cast("bigint").alias("part")
-    row = F.struct(*[F.col(c) for c in records.columns if c != key]).alias("_row")
-    order = F.struct(*[F.col(c) for c in order_by]).alias("_order")
-    listed = joined.select(key, part, F.struct(order, row).alias("_row")).groupBy(key, "part").agg(F.sort_array(F.collect_list("_row")).alias("_rows"))
-    return listed.select(key, "part", F.transform("_rows", lambda x: x["_row"]).alias("records"))
+    return _listed_parts(joined.withColumn("_place", F.col("_start") + F.col("_place")), records.columns, key, order_by, size)
+
+
+def _listed_parts(placed: DataFrame, columns: Sequence[str], key: str, order_by: Sequence[str], size: int) -> DataFrame:
+    """The rows of each key as lists of ``size``, by their ``_place`` in its order from 1."""
+    part = (F.floor((F.col("_place") - 1) / size) + 1).cast("bigint").alias("part")
+    fields = [c for c in columns if c != key]
+    sorted_first = [*order_by, *(c for c in fields if c not in order_by)]
+    rows = F.sort_array(F.collect_list(F.struct(*sorted_first)))
+    listed = placed.select(key, part, *fields).groupBy(key, "part").agg(rows.alias("records"))
+    if sorted_first == fields:
+        return listed
+    return listed.withColumn("records", F.transform("records", lambda x: F.struct(*[x[c].alias(c) for c in fields])))

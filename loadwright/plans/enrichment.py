@@ -88,8 +88,13 @@ def cogroup_named(spark: SparkSession, folder: str) -> DataFrame:
 
 def person_records(spark: SparkSession, folder: str, part_size: int = 100) -> DataFrame:
     """Every record held about each name across all files, in order, in parts of at most ``part_size`` records."""
-    held = name_records(spark, folder, list(NAME_FIELD), keep=("line",)).select("name", *landing.LINE_KEY, "line")
-    return joins.record_parts(held, "name", landing.LINE_KEY, part_size, _by_file_block(held))
+    held = name_records(spark, folder, list(NAME_FIELD), dedupe=False, keep=("line",))
+    # Taken from an array, a name is read from its line once and not again for every test of it.
+    held = held.select(F.explode(F.array("name")).alias("name"), *landing.LINE_KEY, "line")
+    # The sample only steers which names are worked through in blocks.
+    sample = name_records(spark, folder, list(NAME_FIELD), dedupe=False, fraction=0.01)
+    hot = joins.frequent_keys(sample, "name", min_share=0.001, fraction=1.0)
+    return joins.record_parts(held, "name", landing.LINE_KEY, part_size, _by_file_block(held), hot, copies=True)
 
 
 def cogroup_positional(spark: SparkSession, folder: str) -> DataFrame:

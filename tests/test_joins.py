@@ -140,3 +140,16 @@ def test_records_are_cut_into_full_parts_over_many_blocks(spark):
     got = {(r.name, r.part): [(x.file_name, x.line_no) for x in r.records] for r in joins.record_parts(df, "name", ["file_name", "line_no"], 10, block).collect()}
     ordered = sorted((f, i) for n, f, i, _ in rows if n == "hot")
     assert got == {("hot", 1): ordered[:10], ("hot", 2): ordered[10:20], ("hot", 3): ordered[20:], ("", 1): [("f0", 1)], (None, 1): [("f0", 2)]}
+
+
+def test_parts_do_not_depend_on_the_listed_hot_keys(spark):
+    rows = [(n, f"f{i % 3}", i, f"{n} {i}") for n, count in (("hot", 25), ("warm", 11), ("", 1), (None, 2)) for i in range(count)]
+    df = spark.createDataFrame(rows + rows[::2], "name string, file_name string, line_no long, line string").repartition(4)
+    block = F.struct("file_name", F.floor(F.col("line_no") / 4))
+    expected = {}
+    for n in ("hot", "warm", "", None):
+        own = sorted((f, i, line) for name, f, i, line in rows if name == n)
+        expected |= {(n, k // 10 + 1): own[k : k + 10] for k in range(0, len(own), 10)}
+    for hot in (None, [], ["hot"], ["hot", "warm", "absent"]):
+        parts = joins.record_parts(df, "name", ["file_name", "line_no"], 10, block, hot, copies=True)
+        assert {(r.name, r.part): [tuple(x) for x in r.records] for r in parts.collect()} == expected
