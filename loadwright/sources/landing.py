@@ -136,9 +136,13 @@ def scan_lines(lines: DataFrame, skip_header: bool = True) -> DataFrame:
 
 
 def route_files(lines: DataFrame) -> DataFrame:
-    """One row per landed file: its target table and its distinct line count, header included."""
-    per_line = lines.select(*LINE_KEY).distinct()
-    return per_line.groupBy("file_name").agg(F.count("*").alias("lines")).select(
+    """One row per landed file: its target table and its distinct line count, header included.
+
+    The line numbers of a file are marked as bits, 64 to a row, so tasks hold far fewer rows than there are lines.
+    """
+    bit = F.expr("shiftleft(1L, cast(pmod(line_no, 64) AS int))")
+    marked = lines.groupBy("file_name", F.floor(F.col("line_no") / 64).alias("of")).agg(F.bit_or(bit).alias("bits"))
+    return marked.groupBy("file_name").agg(F.sum(F.coalesce(F.bit_count("bits"), F.lit(1))).alias("lines")).select(
         "file_name", route_table(F.col("file_name")).alias("table_name"), "lines"
     )
 

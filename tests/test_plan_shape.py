@@ -3,8 +3,11 @@
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
+from loadwright.operators import joins
 from loadwright.plans import audits, conversions, enrichment, parsing
+from loadwright.sources import landing
 
 
 def plan(df) -> str:
@@ -68,3 +71,21 @@ def test_every_read_only_job_stays_in_the_jvm(spark, sf001, job):
     text = plan(job(spark, sf001))
     for node in ("EvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas", "MapInArrow"):
         assert node not in text
+
+
+def test_lines_of_files_are_counted_before_the_shuffle(spark):
+    rows = [("jobs_1.csv", i) for i in [*range(1, 200), 5, 5, 64, 128, 10_000_000_000]] + [("phones", 1)]
+    counted = landing.route_files(spark.createDataFrame(rows, "file_name string, line_no long").repartition(3))
+    assert "partial_bit_or" in plan(counted)
+    assert sorted(map(tuple, counted.collect())) == [("jobs_1.csv", "jobs", 200), ("phones", "phones", 1)]
+
+
+def test_records_are_shuffled_once_to_be_cut_into_parts(spark):
+    df = spark.range(10).selectExpr("cast(id % 3 as string) as name", "'f' as file_name", "id as line_no", "'x' as line")
+    block = F.struct("file_name", F.floor(F.col("line_no") / 4))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(joins.record_parts(df, "name", ["file_name", "line_no"], 2, block, hot_keys=[], copies=True))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert text.count("Exchange") == 1
