@@ -204,14 +204,18 @@ def stage_lines(lines: DataFrame, schemas: dict[str, list[tuple[str, str]]], fol
 
     Accepted lines keep their tokens, rejected lines their raw text and reason,
     so the stored data is what the typed writes and the quarantine need.
+
+    Lines are dealt out in the order of their files.  That brings copies
+    together, and each task has the lines of few files and so of few tables,
+    here and in the typed writes, which need no shuffle of their own.
     """
-    classified = audit.classify_by_schema(landing.distinct_lines(lines), schemas)
+    dealt = lines.repartitionByRange(*landing.LINE_KEY)
+    classified = audit.classify_by_schema(landing.distinct_lines(dealt), schemas)
     staged = classified.select(
         "table_name", "file_name", "line_no",
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "tokens", "reason",
     )
-    # Rows of one table meet in few tasks, large tables split again, so tasks do not each write a file per table.
-    staged.hint("rebalance", F.col("table_name")).write.partitionBy("table_name").parquet(folder)
+    staged.write.partitionBy("table_name").parquet(folder)
     return staged.sparkSession.read.parquet(folder)
 
 
@@ -241,7 +245,7 @@ def load_staged(
         if mode == "replace_files":
             typed = audit.typed(part, columns, keep=[F.col("file_name").alias(SOURCE_FILE)], on_unknown=on_unknown, timestamp_layout=timestamp_layout)
             rows = stamp(typed, at, LOAD_TIME).select(*names, LOAD_TIME, SOURCE_FILE)
-            return lambda: replace_partitions(rows.hint("rebalance", F.col(SOURCE_FILE)), name, [SOURCE_FILE])
+            return lambda: replace_partitions(rows, name, [SOURCE_FILE])
         typed = audit.typed(part, columns, keep=[], on_unknown=on_unknown, timestamp_layout=timestamp_layout)
         return lambda: append_table(stamp(typed, at, LOAD_TIME), name)
 
@@ -272,23 +276,34 @@ def load_files(
     mode: str = "append",
     on_unknown: str = "blank",
     timestamp_layout: str | None = None,
+    registered_only: bool = False,
 ) -> DataFrame:
     """Load landing rows of registered tables into one typed table each; return per-table counts.
 
     Every file's route is checked against the registry before anything is
-    written: an unregistered table aborts the load with no table touched.
+    written: an unregistered table aborts the load with no table touched, or,
+    with ``registered_only``, its files are left out.
     The distinct files (one small row each, from the dictionary-encoded file
-    name column) serve the check, the list of tables to write and the file
-    counts.  TIMESTAMP cells are tried with ``timestamp_layout`` first, if given.
+    name column) are stored once; they serve the check, the list of tables to
+    write, the file counts and the routes of the lines.  TIMESTAMP cells are
+    tried with ``timestamp_layout`` first, if given.
     """
+    declared = declared_columns(registry)
     files = landing.for_tables(lines.select("file_name").distinct(), None)
-    offenders = files.join(registry.select("table_name"), "table_name", "left_anti").limit(20).collect()
+    if registered_only:
+        files = files.join(registry.select("table_name"), "table_name", "left_semi")
+    stored = run_folder(spark, "loaded_files")
+    files.select("file_name", "table_name").write.parquet(stored)
+    files = spark.read.schema("file_name STRING, table_name STRING").parquet(stored)
+    # One row per table, unregistered ones first.
+    registered = F.coalesce(F.col("table_name").isin(list(declared)), F.lit(False))
+    found = files.groupBy("table_name").agg(F.min("file_name").alias("file_name")).orderBy(registered, "table_name").limit(len(declared) + 20).collect()
+    offenders = [f"{r.file_name} -> {r.table_name}" for r in found if r.table_name not in declared]
     if offenders:
-        sample = [f"{r.file_name} -> {r.table_name}" for r in offenders]
-        raise ValueError(f"files route to unregistered tables, nothing loaded: {sample}")
+        raise ValueError(f"files route to unregistered tables, nothing loaded: {offenders[:20]}")
     at = load_time(at)
-    present = {r.table_name for r in registry.join(files, "table_name", "left_semi").select("table_name").collect()}
-    schemas = {t: c for t, c in declared_columns(registry).items() if t in present}
+    present = {r.table_name for r in found}
+    schemas = {t: c for t, c in declared.items() if t in present}
     if not schemas:
         return spark.createDataFrame([], LOAD_COUNTS_SCHEMA)
     unfit = [t for t in schemas if not re.fullmatch(r"[A-Za-z0-9_]+", t)]
@@ -297,7 +312,7 @@ def load_files(
     unknown = [f"{t}.{n}: {ty}" for t, cols in schemas.items() for n, ty in cols if ty not in coerce.KNOWN_TYPES]
     if unknown and on_unknown == "error":
         raise ValueError(f"unknown declared type in {unknown}, nothing loaded")
-    data = landing.skip_headers(landing.for_tables(lines, None))
+    data = landing.skip_headers(lines).join(files, "file_name")
     staged = stage_lines(data, schemas, run_folder(spark, "staged_lines"))
     load_staged(staged, schemas, database, at, mode, on_unknown=on_unknown, timestamp_layout=timestamp_layout)
     counts = load_counts(files, staged)
@@ -309,15 +324,12 @@ def load_many(spark: SparkSession, folder: str, database: str | None = None,
               timestamp_layout: str | None = None) -> DataFrame:
     """Load every landed file of a registered table into one typed table each; per-table counts.
 
-    Files are selected by their routed table's registry entry, then passed to
-    ``load_files``, whose preflight check rejects the whole load if any file
-    it is given routes to an unregistered table.
+    Files of unregistered tables are left out.
     """
     database = database or run_database(spark, "load_many")
     registry = landing.read_table(spark, folder, "table_registry")
-    lines = landing.for_tables(landing.read_table(spark, folder, "landing_lines"), None)
-    lines = lines.join(registry.select("table_name"), "table_name", "left_semi").select("file_name", "line_no", "line")
-    return load_files(spark, lines, registry, database, at, mode, on_unknown, timestamp_layout)
+    lines = landing.read_table(spark, folder, "landing_lines").select("file_name", "line_no", "line")
+    return load_files(spark, lines, registry, database, at, mode, on_unknown, timestamp_layout, registered_only=True)
 
 
 # Cutoff of the first incremental run: files first delivered after it are new.
@@ -375,9 +387,8 @@ def incremental_load_new_arrivals(
     recorded_at = F.lit(at).cast("timestamp").alias("recorded_at")
     missing = landing.for_tables(new_files, None).join(registry.select("table_name"), "table_name", "left_semi")
     missing = missing.join(landed.select("file_name").distinct(), "file_name", "left_anti").select("file_name", recorded_at)
-    lines = landing.for_tables(landed, None)
-    lines = lines.join(new_files, "file_name", "left_semi").join(registry.select("table_name"), "table_name", "left_semi")
-    counts = load_files(spark, lines.select("file_name", "line_no", "line"), registry, database, at, mode="replace_files")
+    lines = landed.join(new_files, "file_name", "left_semi").select("file_name", "line_no", "line")
+    counts = load_files(spark, lines, registry, database, at, mode="replace_files", registered_only=True)
     append_table(missing, f"{database}.pending_files")
     next_cutoff = arrivals.agg(F.max("arrived_at").alias("cutoff")).select("cutoff", recorded_at)
     append_table(next_cutoff, f"{database}.load_cutoffs")
